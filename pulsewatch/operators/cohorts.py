@@ -120,7 +120,7 @@ def cohort_activity(
         F.bit_or(
             F.when(
                 in_window & (F.floor(back / WORD_BITS) == w),
-                F.shiftleft(F.lit(1).cast("bigint"), (back % WORD_BITS).cast("int")),
+                F.call_function("shiftleft", F.lit(1).cast("bigint"), (back % WORD_BITS).cast("int")),
             )
         ).alias(f"w{w}")
         for w in range(words)
@@ -139,7 +139,7 @@ def cohort_activity(
     )
     k = F.datediff(date_lit(through), F.date_add("cohort_day", F.col("day_offset")))
     word = F.element_at("mask", (F.floor(k / WORD_BITS) + 1).cast("int"))
-    active = F.shiftright(word, (k % WORD_BITS).cast("int")).bitwiseAND(F.lit(1)) == 1
+    active = F.call_function("shiftright", word, (k % WORD_BITS).cast("int")).bitwiseAND(F.lit(1)) == 1
     return offsets.groupBy("service", "cohort_day", "day_offset").agg(
         F.count(F.lit(1)).alias("cohort_size"),
         F.count_if(active).alias("retained"),
