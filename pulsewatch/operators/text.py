@@ -74,49 +74,79 @@ def _comparison_value(col: Column, metric: Column) -> Column:
 def app_report_text(
     total_activity: DataFrame, dau: DataFrame, new_users: DataFrame, comparison: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """``day, text``: the application report for ``D-1`` as plain text."""
-    yesterday = as_of.date() - timedelta(days=1)
-    lines = total_activity.sparkSession.createDataFrame(
-        [(0, f"Application report for {yesterday.strftime('%d-%m-%Y')}"),
-         (4, "Application metrics by service."),
-         (5, "(Values a day / a week ago)"),
-         (6, "DAU - active users"),
-         (10, "New users"),
-         (14, "Average user activity")],
-        "pos int, line string",
-    )
-    lines = lines.unionByName(dau.select(F.lit(1).alias("pos"), F.concat(F.lit("App DAU: "), _int_text(F.col("dau"))).alias("line")))
-    lines = lines.unionByName(
-        new_users.select(F.lit(2).alias("pos"), F.concat(F.lit("New users: "), _int_text(F.col("new_users"))).alias("line"))
-    )
-    lines = lines.unionByName(
-        total_activity.select(F.lit(3).alias("pos"), F.concat(F.lit("Activity: "), _int_text(F.col("activity_sum"))).alias("line"))
+    """``day, text``: the application report for ``D-1`` as plain text.
+
+    Inputs are the one-row headline frames (``activity_sum``, ``dau``, ``new_users``) and the
+    nine-row period comparison of the report time ``as_of``.
+    """
+    report_day = date_lit(as_of.date())
+    headline = (
+        total_activity.select(report_day.alias("report_day"), F.col("activity_sum").alias("activity"))
+        .join(dau.select(report_day.alias("report_day"), "dau"), "report_day")
+        .join(new_users.select(report_day.alias("report_day"), "new_users"), "report_day")
     )
-    metric_base = F.when(F.col("metric") == "dau", F.lit(7)).when(F.col("metric") == "new_users", F.lit(11)).otherwise(F.lit(15))
+    keyed = comparison.withColumn("report_day", report_day)
+    return render_app_reports(headline, keyed).select("day", "text")
+
+
+def render_app_reports(headline: DataFrame, comparison: DataFrame) -> DataFrame:
+    """``report_day, day, text`` for every report day.
+
+    ``headline`` has one row per ``report_day`` with ``activity``, ``dau`` and ``new_users``
+    of the day before; ``comparison`` has the nine ``metric, service, current, prev_day,
+    prev_week`` rows of each report day.
+    """
+    day = F.date_sub("report_day", 1)
+    static = [
+        (4, "Application metrics by service."),
+        (5, "(Values a day / a week ago)"),
+        (6, "DAU - active users"),
+        (10, "New users"),
+        (14, "Average user activity"),
+    ]
+    pieces = [
+        headline.select("report_day", F.lit(0).alias("pos"),
+                        F.concat(F.lit("Application report for "), F.date_format(day, "dd-MM-yyyy")).alias("line")),
+        headline.select("report_day", F.lit(1).alias("pos"), F.concat(F.lit("App DAU: "), _int_text(F.col("dau"))).alias("line")),
+        headline.select("report_day", F.lit(2).alias("pos"), F.concat(F.lit("New users: "), _int_text(F.col("new_users"))).alias("line")),
+        headline.select("report_day", F.lit(3).alias("pos"), F.concat(F.lit("Activity: "), _int_text(F.col("activity"))).alias("line")),
+    ]
+    for pos, line in static:
+        pieces.append(headline.select("report_day", F.lit(pos).alias("pos"), F.lit(line).alias("line")))
+    metric = F.col("metric")
+    metric_base = F.when(metric == "dau", F.lit(7)).when(metric == "new_users", F.lit(11)).otherwise(F.lit(15))
     service_pos = F.array_position(F.array(*[F.lit(s) for s in PERIOD_SERVICES]), F.col("service")).cast("int") - 1
     label = F.when(F.col("service") == "feed", F.lit("Feed")).when(F.col("service") == "msg", F.lit("Msg")).otherwise(F.lit("Both"))
-    metric = F.col("metric")
-    comp_lines = comparison.select(
-        (metric_base + service_pos).alias("pos"),
-        F.concat(
-            label,
-            F.lit(": "),
-            _comparison_value(F.col("current"), metric),
-            F.lit(" ("),
-            _comparison_value(F.col("prev_day"), metric),
-            F.lit(", "),
-            _comparison_value(F.col("prev_week"), metric),
-            F.lit(")"),
-        ).alias("line"),
+    pieces.append(
+        comparison.select(
+            "report_day",
+            (metric_base + service_pos).alias("pos"),
+            F.concat(
+                label,
+                F.lit(": "),
+                _comparison_value(F.col("current"), metric),
+                F.lit(" ("),
+                _comparison_value(F.col("prev_day"), metric),
+                F.lit(", "),
+                _comparison_value(F.col("prev_week"), metric),
+                F.lit(")"),
+            ).alias("line"),
+        )
     )
-    lines = lines.unionByName(comp_lines)
-    return join_lines(lines).select(date_lit(yesterday).alias("day"), "text")
+    lines = pieces[0]
+    for piece in pieces[1:]:
+        lines = lines.unionByName(piece)
+    return join_lines(lines, ["report_day"]).select("report_day", F.date_sub("report_day", 1).alias("day"), "text")
+
 
+def join_lines(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One row per key with ``text``: the ``line`` values ordered by ``pos``, joined by line feeds.
 
-def join_lines(lines: DataFrame) -> DataFrame:
-    """One row with ``text``: the ``line`` values ordered by ``pos``, joined by line feeds."""
+    A message has a fixed, small number of lines, so collecting them per key is bounded.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("pos", "line")))
-    return lines.agg(F.array_join(F.transform(ordered, lambda x: x["line"]), "\n").alias("text"))
+    text = F.array_join(F.transform(ordered, lambda x: x["line"]), "\n").alias("text")
+    return lines.groupBy(*(keys or [])).agg(text)
 
 
 def alert_text(deviations: DataFrame) -> DataFrame:

@@ -225,15 +225,3 @@ def late_arrivals_by_bucket(spark: SparkSession, tables_dir: str, delay_minutes:
     """Rows per service and 15-minute bucket that landed after the bucket closed (plus a delay)."""
     return buckets.late_arrivals_by_bucket(_act(spark, tables_dir), delay_minutes)
 
-
-def alert_series_with_rules(activity: DataFrame, rules: DataFrame, as_of) -> DataFrame:
-    """Smoothed bands and verdicts of every enabled rule's metric over the alert range."""
-    series = buckets.metric_series_long(buckets.app_metrics_15m(activity, as_of))
-    return anomaly.detect_with_rules(series, rules)
-
-
-def last_verdicts(judged: DataFrame) -> DataFrame:
-    """Last bucket of each metric with direction and deviation on alerting rows."""
-    last = anomaly.last_rows(judged).select(*anomaly.FLAG_COLUMNS)
-    return anomaly.with_direction(last, alerts_only=False).orderBy("metric")
-
