@@ -54,12 +54,14 @@ def merge_keyed(spark: SparkSession, rows: DataFrame, root: str, keys: Sequence[
     return read_batches(spark, root, schema)
 
 
-def outbox_messages(kind: str, channel, period, metric, texts: DataFrame) -> DataFrame:
-    """Outbox rows for ``texts`` (which carries a ``text`` column)."""
+def outbox_messages(kind, channel, period, metric, texts: DataFrame) -> DataFrame:
+    """Outbox rows for ``texts`` (which carries a ``text`` column); ``kind``/``channel`` may be text or columns."""
+    kind_col = F.lit(kind) if isinstance(kind, str) else kind
+    channel_col = F.lit(channel) if isinstance(channel, str) else channel
     return texts.select(
-        message_id(F.lit(kind), period, metric).alias("message_id"),
-        (channel if not isinstance(channel, str) else F.lit(channel)).alias("channel"),
-        F.lit(kind).alias("kind"),
+        message_id(kind_col, period, metric).alias("message_id"),
+        channel_col.alias("channel"),
+        kind_col.alias("kind"),
         period.alias("period"),
         metric.cast("string").alias("metric"),
         F.col("text"),
