@@ -64,3 +64,50 @@ def normalise(value):
 def as_multiset(rows) -> list:
     out = [tuple(normalise(v) for v in row) for row in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+FEED_DEFAULTS = {
+    "user_id": 1, "post_id": 1, "action": "view", "time": None, "source": "ads", "os": "iOS",
+    "country": "XX", "city": "Town", "age": 30, "exp_group": 1, "ingested_at": None,
+}
+MSG_DEFAULTS = {
+    "user_id": 1, "receiver_id": 2, "time": None, "source": "ads", "os": "iOS",
+    "country": "XX", "city": "Town", "age": 30, "exp_group": 1, "ingested_at": None,
+}
+RULES = [
+    ("feed_users", 2.0, 7, True, "alerts", "feed users"),
+    ("views", 2.0, 7, True, "alerts", "views"),
+    ("likes", 2.0, 7, True, "alerts", "likes"),
+    ("ctr", 2.0, 7, True, "alerts", "ctr"),
+    ("messages_users", 2.0, 7, True, "alerts", "senders"),
+    ("messages_sent", 2.0, 7, True, "alerts", "messages"),
+]
+
+
+def ts(text: str) -> datetime:
+    return datetime.fromisoformat(text)
+
+
+def write_logs(spark, folder: str, feed: list[dict], msg: list[dict], rules=None) -> str:
+    """Write small logs with the declared schemas as a folder of tables; returns the folder.
+
+    Rows are dicts over the defaults above; ``ingested_at`` defaults to the event time.
+    """
+    from pulsewatch.sources.logs import FEED_ACTIONS_SCHEMA, MESSAGE_ACTIONS_SCHEMA, METRIC_RULES_SCHEMA
+
+    def rows(items, defaults, schema):
+        out = []
+        for item in items:
+            row = {**defaults, **item}
+            for key in ("time", "ingested_at"):
+                if isinstance(row[key], str):
+                    row[key] = ts(row[key])
+            if row["ingested_at"] is None:
+                row["ingested_at"] = row["time"]
+            out.append(tuple(row[f.name] for f in schema.fields))
+        return spark.createDataFrame(out, schema)
+
+    rows(feed, FEED_DEFAULTS, FEED_ACTIONS_SCHEMA).coalesce(1).write.parquet(f"{folder}/feed_actions.parquet")
+    rows(msg, MSG_DEFAULTS, MESSAGE_ACTIONS_SCHEMA).coalesce(1).write.parquet(f"{folder}/message_actions.parquet")
+    spark.createDataFrame(rules or RULES, METRIC_RULES_SCHEMA).coalesce(1).write.parquet(f"{folder}/metric_rules.parquet")
+    return folder
