@@ -92,7 +92,8 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, prefix: s
     paths = committed_batches(spark, root, prefix)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    # Batch folders may hold partition sub-folders; the table root is the base of both.
+    return spark.read.option("basePath", root).schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
 def append_batch(df: DataFrame, root: str, partition_by: list[str] | None = None, batch_id: str | None = None) -> str:
