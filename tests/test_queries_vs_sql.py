@@ -9,7 +9,9 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from pulsewatch.plans import alerts, app_report, feed_report
+import os
+
+from pulsewatch.plans import alerts, app_report, feed_report, ingest
 from tests.conftest import as_multiset
 
 CASES = [
@@ -50,19 +52,37 @@ CASES = [
     ("alert_replay_history", alerts.alert_replay_history, alerts.ALERT_REPLAY_HISTORY_SQL),
     ("alert_counts_daily", alerts.alert_counts_daily, alerts.ALERT_COUNTS_DAILY_SQL),
     ("late_arrivals_by_bucket", alerts.late_arrivals_by_bucket, alerts.LATE_ARRIVALS_BY_BUCKET_SQL),
+    ("activity_quality_report", ingest.activity_quality_report, ingest.ACTIVITY_QUALITY_REPORT_SQL),
 ]
 
 
-@pytest.fixture(scope="module")
-def duck(tables):
+def connect(folder: str):
     con = duckdb.connect()
     for name in ("feed_actions", "message_actions", "metric_rules"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(tables):
+    return connect(tables)
+
+
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, tables, duck, name, query, sql):
+    compare(spark, tables, duck, name, query, sql)
+
+
+ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.mark.skipif(not os.path.isdir(ODD), reason="no copy of the tables with odd rows")
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_sql_on_odd_rows(spark, name, query, sql):
+    compare(spark, ODD, connect(ODD), name, query, sql)
+
+
+def compare(spark, tables, duck, name, query, sql):
     df = query(spark, tables)
     got = df.collect()
     cur = duck.execute(sql)
