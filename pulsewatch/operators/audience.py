@@ -62,7 +62,7 @@ def events_per_user(rows: Column, users: Column) -> Column:
     return round_half_even(safe_div(rows, users), 2)
 
 
-def _stats_for_days(activity: DataFrame, days: Sequence[date]) -> DataFrame:
+def service_stats_for_days(activity: DataFrame, days: Sequence[date]) -> DataFrame:
     """Service stats for exactly ``days`` (zero rows filled in for days without events)."""
     stats = service_day_stats(user_day_events(activity.where(in_days("time", days))))
     grid = days_frame(activity.sparkSession, days)
@@ -74,7 +74,10 @@ def _stats_for_days(activity: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def service_dau(activity: DataFrame, as_of: datetime, offsets: Sequence[int] = DEFAULT_OFFSETS) -> DataFrame:
     """``day, feed, msg, both``: distinct users per service on each ``D-k``; ``both`` is the intersection."""
-    stats = _stats_for_days(activity, offset_days(as_of, offsets))
+    return dau_from_stats(service_stats_for_days(activity, offset_days(as_of, offsets)))
+
+
+def dau_from_stats(stats: DataFrame) -> DataFrame:
     return stats.select(
         "day",
         F.col("feed_users").alias("feed"),
@@ -87,7 +90,10 @@ def service_activity_per_user(
     activity: DataFrame, as_of: datetime, offsets: Sequence[int] = DEFAULT_OFFSETS
 ) -> DataFrame:
     """``day, feed, msg, both``: events per active user; ``both`` is all events over the union."""
-    stats = _stats_for_days(activity, offset_days(as_of, offsets))
+    return per_user_from_stats(service_stats_for_days(activity, offset_days(as_of, offsets)))
+
+
+def per_user_from_stats(stats: DataFrame) -> DataFrame:
     return stats.select(
         "day",
         events_per_user(F.col("feed_rows"), F.col("feed_users")).alias("feed"),

@@ -86,11 +86,13 @@ def app_new_users(activity: DataFrame, as_of: datetime) -> DataFrame:
 
 def service_new_users(activity: DataFrame, as_of: datetime, offsets: Sequence[int] = DEFAULT_OFFSETS) -> DataFrame:
     """``day, feed, msg, both``: users new to each service on each ``D-k`` (0 when none)."""
-    days = offset_days(as_of, offsets)
-    counts = new_users_by_day(user_first_days_wide(activity, as_of)).where(
-        F.col("day").isin([date_lit(d) for d in days])
-    )
-    grid = activity.sparkSession.createDataFrame([(d,) for d in days], "day date")
+    return new_users_for_days(new_users_by_day(user_first_days_wide(activity, as_of)), offset_days(as_of, offsets))
+
+
+def new_users_for_days(new_by_day: DataFrame, days: Sequence[date]) -> DataFrame:
+    """``day, feed, msg, both`` of :func:`new_users_by_day` for exactly ``days`` (0 when none)."""
+    counts = new_by_day.where(F.col("day").isin([date_lit(d) for d in days]))
+    grid = new_by_day.sparkSession.createDataFrame([(d,) for d in days], "day date")
     # At most one aggregate row per requested day.
     out = grid.join(F.broadcast(counts), "day", "left")
     return out.select(
@@ -102,20 +104,20 @@ def service_new_users(activity: DataFrame, as_of: datetime, offsets: Sequence[in
     ).orderBy(F.col("day").desc())
 
 
-def cohort_activity(
-    activity: DataFrame, as_of: datetime, first_from: date, first_to: date, through: date
+def activity_profile(
+    activity: DataFrame, as_of: datetime, window_from: date, window_to: date, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``service, cohort_day, day_offset, cohort_size, retained`` for cohorts first seen in a range.
+    """``service, *by, user_id, first_time, w0..``: one row per user, the whole history in one pass.
 
-    A cohort is the users of a service whose first day is ``cohort_day``. For every offset
-    from 0 to ``through - cohort_day``, ``retained`` counts the cohort users active in that
-    service on ``cohort_day + day_offset``. Empty cohorts have no rows.
+    ``first_time`` is the user's earliest event before ``as_of``; the words ``w0, w1, ..``
+    are a bit mask of the days in ``[window_from, window_to]`` with an event: bit ``j`` of
+    word ``w`` stands for the day ``window_to - (63*w + j)``. Minima and bit-ors merge, so a
+    profile by source rolls up to one by user with :func:`merge_profiles`.
     """
-    span = (through - first_from).days + 1
+    span = (window_to - window_from).days + 1
     words = (span + WORD_BITS - 1) // WORD_BITS
-    day = F.to_date("time")
-    back = F.datediff(date_lit(through), day)  # 0 for the last day of the window
-    in_window = in_time_range("time", day_start(first_from), day_start(through + timedelta(days=1)))
+    back = F.datediff(date_lit(window_to), F.to_date("time"))  # 0 for the last day of the window
+    in_window = in_time_range("time", day_start(window_from), day_start(window_to + timedelta(days=1)))
     masks = [
         F.bit_or(
             F.when(
@@ -125,19 +127,47 @@ def cohort_activity(
         ).alias(f"w{w}")
         for w in range(words)
     ]
-    per_user = (
-        _known_before(activity, as_of)
-        .groupBy("service", "user_id")
-        .agg(F.to_date(F.min("time")).alias("cohort_day"), *masks)
-        .where(F.col("cohort_day").between(date_lit(first_from), date_lit(first_to)))
+    return _known_before(activity, as_of).groupBy("service", *by, "user_id").agg(F.min("time").alias("first_time"), *masks)
+
+
+def _words(profile: DataFrame) -> list[str]:
+    return sorted((c for c in profile.columns if c[0] == "w" and c[1:].isdigit()), key=lambda c: int(c[1:]))
+
+
+def merge_profiles(profile: DataFrame, keys: Sequence[str] = ("service", "user_id")) -> DataFrame:
+    """Roll a profile up to ``keys``: earliest first time and the union of active days."""
+    return profile.groupBy(*keys).agg(
+        F.min("first_time").alias("first_time"), *[F.bit_or(w).alias(w) for w in _words(profile)]
+    )
+
+
+def first_days_from_profile(profile: DataFrame) -> DataFrame:
+    """``user_id, feed_first, msg_first`` from a per-service user profile."""
+    svc = F.col("service")
+    return profile.groupBy("user_id").agg(
+        F.to_date(F.min(F.when(svc == FEED, F.col("first_time")))).alias("feed_first"),
+        F.to_date(F.min(F.when(svc == MSG, F.col("first_time")))).alias("msg_first"),
     )
-    offsets = per_user.select(
+
+
+def cohort_counts(profile: DataFrame, window_to: date, first_from: date, first_to: date, through: date) -> DataFrame:
+    """``service, cohort_day, day_offset, cohort_size, retained`` from a per-service user profile.
+
+    A cohort is the users of a service whose first day is ``cohort_day`` (between
+    ``first_from`` and ``first_to``). For every offset from 0 to ``through - cohort_day``,
+    ``retained`` counts the cohort users active in that service on ``cohort_day +
+    day_offset``. Empty cohorts have no rows. Days must lie inside the profile's window.
+    """
+    words = _words(profile)
+    cohort_day = F.to_date("first_time")
+    members = profile.where(cohort_day.between(date_lit(first_from), date_lit(first_to)))
+    offsets = members.select(
         "service",
-        "cohort_day",
-        F.array(*[F.coalesce(F.col(f"w{w}"), F.lit(0).cast("bigint")) for w in range(words)]).alias("mask"),
-        F.explode(F.sequence(F.lit(0), F.datediff(date_lit(through), F.col("cohort_day")))).alias("day_offset"),
+        cohort_day.alias("cohort_day"),
+        F.array(*[F.coalesce(F.col(w), F.lit(0).cast("bigint")) for w in words]).alias("mask"),
+        F.explode(F.sequence(F.lit(0), F.datediff(date_lit(through), cohort_day))).alias("day_offset"),
     )
-    k = F.datediff(date_lit(through), F.date_add("cohort_day", F.col("day_offset")))
+    k = F.datediff(date_lit(window_to), F.date_add("cohort_day", F.col("day_offset")))
     word = F.element_at("mask", (F.floor(k / WORD_BITS) + 1).cast("int"))
     active = F.call_function("shiftright", word, (k % WORD_BITS).cast("int")).bitwiseAND(F.lit(1)) == 1
     return offsets.groupBy("service", "cohort_day", "day_offset").agg(
@@ -146,16 +176,31 @@ def cohort_activity(
     )
 
 
+def cohort_activity(
+    activity: DataFrame, as_of: datetime, first_from: date, first_to: date, through: date
+) -> DataFrame:
+    """Cohort counts for cohorts first seen in ``[first_from, first_to]``, followed up to ``through``."""
+    profile = activity_profile(activity, as_of, first_from, through)
+    return cohort_counts(profile, through, first_from, first_to, through)
+
+
+def retention_days(counts: DataFrame) -> DataFrame:
+    """``service, day, retained`` rows of one cohort's counts."""
+    return counts.select(
+        "service", F.date_add("cohort_day", F.col("day_offset")).alias("day"), F.col("retained")
+    ).orderBy("service", "day")
+
+
+def cohort_window(as_of: datetime, cohort_offset: int) -> tuple[date, date]:
+    """Cohort day ``D-cohort_offset`` and the last day of its first week (at most ``D-1``)."""
+    cohort_day = as_of.date() - timedelta(days=cohort_offset)
+    return cohort_day, min(cohort_day + timedelta(days=6), as_of.date() - timedelta(days=1))
+
+
 def cohort_retention(activity: DataFrame, as_of: datetime, cohort_offset: int = 7) -> DataFrame:
     """``service, day, retained`` for the cohort first seen on ``D-cohort_offset``, over its first 7 days."""
-    cohort_day = as_of.date() - timedelta(days=cohort_offset)
-    through = min(cohort_day + timedelta(days=6), as_of.date() - timedelta(days=1))
-    grid = cohort_activity(activity, as_of, cohort_day, cohort_day, through)
-    return grid.select(
-        "service",
-        F.date_add("cohort_day", F.col("day_offset")).alias("day"),
-        F.col("retained"),
-    ).orderBy("service", "day")
+    cohort_day, through = cohort_window(as_of, cohort_offset)
+    return retention_days(cohort_activity(activity, as_of, cohort_day, cohort_day, through))
 
 
 def cohort_retention_matrix(activity: DataFrame, as_of: datetime, cohort_days: int = 28) -> DataFrame:
@@ -220,14 +265,17 @@ def acquisition_label(start_date, as_of: datetime):
 
 def acquisition_by_source(activity: DataFrame, as_of: datetime, offsets: Sequence[int] = DEFAULT_OFFSETS) -> DataFrame:
     """``service, start_date, label, ads, organic`` for each service and ``D-k`` (0 when none)."""
+    counts = first_seen_by_source_counts(user_first_seen(activity, as_of, by=("source",)))
+    return acquisition_for_days(counts, as_of, offsets)
+
+
+def acquisition_for_days(counts: DataFrame, as_of: datetime, offsets: Sequence[int] = DEFAULT_OFFSETS) -> DataFrame:
+    """Rows of :func:`first_seen_by_source_counts` for each service and ``D-k``, labelled."""
     days = offset_days(as_of, offsets)
-    counts = first_seen_by_source_counts(user_first_seen(activity, as_of, by=("source",))).where(
-        F.col("start_date").isin([date_lit(d) for d in days])
-    )
-    spark = activity.sparkSession
-    grid = spark.createDataFrame([(s, d) for s in SERVICES for d in days], "service string, start_date date")
+    wanted = counts.where(F.col("start_date").isin([date_lit(d) for d in days]))
+    grid = counts.sparkSession.createDataFrame([(s, d) for s in SERVICES for d in days], "service string, start_date date")
     # At most one aggregate row per service and requested day.
-    out = grid.join(F.broadcast(counts), ["service", "start_date"], "left")
+    out = grid.join(F.broadcast(wanted), ["service", "start_date"], "left")
     return out.select(
         "service",
         "start_date",
@@ -249,8 +297,7 @@ def cohort_retention_approx(activity: DataFrame, as_of: datetime, cohort_offset:
     Cohort membership is exact; the daily active cohort users are counted with
     HyperLogLog++, as the original report counted them.
     """
-    cohort_day = as_of.date() - timedelta(days=cohort_offset)
-    through = min(cohort_day + timedelta(days=6), as_of.date() - timedelta(days=1))
+    cohort_day, through = cohort_window(as_of, cohort_offset)
     cohort = user_first_seen(activity, as_of).where(F.col("first_day") == date_lit(cohort_day))
     window_rows = activity.where(
         F.col("user_id").isNotNull()

@@ -7,7 +7,7 @@ value is collected to the driver and no frames are cross-joined.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -10,6 +10,8 @@ independent formulation.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -263,6 +265,72 @@ FROM grid g LEFT JOIN hits h USING (service, cohort_day, day_offset)
 # Queries.
 
 
+class AppReportInputs:
+    """Shared aggregates of one application report run, each computed once.
+
+    * ``stats``: per-service users, intersections, unions and events of ``D-1``, ``D-2``
+      and ``D-8`` (one aggregation over three days of rows);
+    * ``profile``: one row per ``(service, source, user)`` over the whole history, with the
+      first event time and the active days of the last two weeks (one aggregation);
+    * ``new_by_day``: new users per day, derived from the profile.
+
+    Every headline number, comparison, cohort curve and acquisition count of the report is
+    derived from these, so the logs are scanned twice per run however many numbers the
+    report holds. The profile is checkpointed into the shared checkpoint folder because
+    several results read it.
+    """
+
+    def __init__(self, act: DataFrame, as_of):
+        d = as_of.date()
+        self.as_of = as_of
+        self.days = audience.offset_days(as_of, audience.DEFAULT_OFFSETS)
+        self.stats = audience.service_stats_for_days(act, self.days).checkpoint()
+        self.profile = cohorts.activity_profile(
+            act, as_of, d - timedelta(days=14), d - timedelta(days=1), by=("source",)
+        ).checkpoint()
+        self.users = cohorts.merge_profiles(self.profile)
+        self.new_by_day = cohorts.new_users_by_day(cohorts.first_days_from_profile(self.users)).checkpoint()
+
+    def comparison(self) -> DataFrame:
+        return text.period_comparison(
+            audience.dau_from_stats(self.stats),
+            cohorts.new_users_for_days(self.new_by_day, self.days),
+            audience.per_user_from_stats(self.stats),
+            self.as_of,
+        )
+
+    def headline(self) -> DataFrame:
+        """One row: ``activity``, ``dau`` and ``new_users`` of ``D-1``."""
+        yesterday = F.lit(self.as_of.date() - timedelta(days=1)).cast("date")
+        new = self.new_by_day.where(F.col("day") == yesterday).select("day", "app_new")
+        # At most one row per side.
+        return (
+            self.stats.where(F.col("day") == yesterday)
+            .join(F.broadcast(new), "day", "left")
+            .select(
+                (F.col("feed_rows") + F.col("msg_rows")).alias("activity"),
+                F.col("either_users").alias("dau"),
+                F.coalesce("app_new", F.lit(0)).cast("bigint").alias("new_users"),
+            )
+        )
+
+    def acquisition(self) -> DataFrame:
+        first_seen = self.profile.withColumn("first_day", F.to_date("first_time"))
+        return cohorts.acquisition_for_days(cohorts.first_seen_by_source_counts(first_seen), self.as_of)
+
+    def week_over_week(self) -> DataFrame:
+        d = self.as_of.date()
+        # Both cohorts (D-14 and D-7) in one aggregation, each followed for seven days.
+        counts = cohorts.cohort_counts(
+            self.users, d - timedelta(days=1), d - timedelta(days=14), d - timedelta(days=7), d - timedelta(days=1)
+        ).where(F.col("cohort_day").isin(F.lit(d - timedelta(days=7)), F.lit(d - timedelta(days=14))) & (F.col("day_offset") <= 6))
+        current = cohorts.retention_days(counts.where(F.col("cohort_day") == F.lit(d - timedelta(days=7))))
+        previous = cohorts.retention_days(counts.where(F.col("cohort_day") == F.lit(d - timedelta(days=14))))
+        return cohorts.retention_week_over_week(current, previous, self.as_of)
+
+
+
+
 def _act(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_activity(spark, tables_dir)
 
@@ -447,10 +515,5 @@ def app_chart_data(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
     """Series of the application report's acquisition, retention and hourly panels."""
     as_of = resolve_as_of(spark, as_of)
     act = _act(spark, tables_dir)
-    return charts.app_chart_data(
-        cohorts.acquisition_by_source(act, as_of),
-        cohorts.retention_week_over_week(
-            cohorts.cohort_retention(act, as_of, 7), cohorts.cohort_retention(act, as_of, 14), as_of
-        ),
-        hourly.hourly_active_by_os(act, as_of),
-    )
+    inputs = AppReportInputs(act, as_of)
+    return charts.app_chart_data(inputs.acquisition(), inputs.week_over_week(), hourly.hourly_active_by_os(act, as_of))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsewatch.functions import resolve_as_of
-from pulsewatch.operators import anomaly, audience, buckets, charts, cohorts, feed, hourly, text
+from pulsewatch.operators import anomaly, buckets, charts, feed, hourly, text
+from pulsewatch.plans.app_report import AppReportInputs
 from pulsewatch.plans.common import load_activity
 from pulsewatch.sources.logs import read_metric_rules
 from pulsewatch.sources.outbox import REPORTS_CHANNEL, merge_keyed, merge_outbox, outbox_messages
@@ -83,27 +84,6 @@ def feed_report_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_roo
 # Application report.
 
 
-def app_report_parts(act: DataFrame, as_of):
-    """Headline frame (one row) and the nine-row comparison, both checkpointed."""
-    comparison = text.period_comparison(
-        audience.service_dau(act, as_of),
-        cohorts.service_new_users(act, as_of),
-        audience.service_activity_per_user(act, as_of),
-        as_of,
-    ).checkpoint()
-    total = audience.app_total_activity(act, as_of)
-    dau = audience.app_dau(act, as_of)
-    new = cohorts.app_new_users(act, as_of)
-    headline = (
-        total.select(F.lit(1).alias("k"), F.col("activity_sum").alias("activity"))
-        .join(dau.select(F.lit(1).alias("k"), "dau"), "k")
-        .join(new.select(F.lit(1).alias("k"), "new_users"), "k")
-        .drop("k")
-        .checkpoint()
-    )
-    return headline, comparison
-
-
 def app_report_messages(headline: DataFrame, comparison: DataFrame, as_of) -> DataFrame:
     report_day = F.lit(as_of.date()).cast("date")
     rendered = text.render_app_reports(headline.withColumn("report_day", report_day), comparison.withColumn("report_day", report_day))
@@ -115,13 +95,12 @@ def app_report_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_root
     as_of = resolve_as_of(spark, as_of)
     outbox_root, charts_root = _roots(spark, tables_dir, outbox_root, charts_root)
     act = load_activity(spark, tables_dir)
-    headline, comparison = app_report_parts(act, as_of)
+    inputs = AppReportInputs(act, as_of)
+    headline, comparison = inputs.headline(), inputs.comparison()
     merge_outbox(spark, app_report_messages(headline, comparison, as_of), outbox_root)
-    chart = charts.app_chart_data(
-        cohorts.acquisition_by_source(act, as_of),
-        cohorts.retention_week_over_week(cohorts.cohort_retention(act, as_of, 7), cohorts.cohort_retention(act, as_of, 14), as_of),
-        hourly.hourly_active_by_os(act, as_of),
-    ).select(F.lit("app_report").alias("report"), F.lit(as_of.date().isoformat()).alias("period"), "panel", "series", "x", "value")
+    chart = charts.app_chart_data(inputs.acquisition(), inputs.week_over_week(), hourly.hourly_active_by_os(act, as_of)).select(
+        F.lit("app_report").alias("report"), F.lit(as_of.date().isoformat()).alias("period"), "panel", "series", "x", "value"
+    )
     _store_charts(spark, chart, charts_root)
     app_rows = headline.unpivot([], ["activity", "dau", "new_users"], "metric", "current").select(
         "metric",
@@ -189,7 +168,8 @@ def notification_outbox_upsert(spark: SparkSession, tables_dir: str, as_of=None,
     act = load_activity(spark, tables_dir)
     rules = read_metric_rules(spark, tables_dir)
     daily = feed.feed_daily_metrics(act, as_of, 1).checkpoint()
-    headline, comparison = app_report_parts(act, as_of)
+    inputs = AppReportInputs(act, as_of)
+    headline, comparison = inputs.headline(), inputs.comparison()
     verdicts = last_verdicts(alert_run(act, rules, as_of))
     messages = (
         feed_report_messages(daily, as_of)

@@ -150,3 +150,26 @@ def test_report_backfill_resumes_and_matches_daily_texts(spark, small, scratch_d
             assert r.text == app_report.app_report_text(spark, small, as_of).collect()[0].text
         else:
             assert r.text == feed_report.feed_report_text(spark, small, as_of).collect()[0].text
+
+
+def test_app_report_job_equals_single_queries(spark, tables, scratch_dir):
+    from pulsewatch.operators import charts, cohorts, hourly
+    from pulsewatch.functions import resolve_as_of
+
+    rows = jobs.app_report_job(spark, tables, outbox_root=f"{scratch_dir}/o", charts_root=f"{scratch_dir}/c").collect()
+    app = {r.metric: r.current for r in rows if r.service == "app"}
+    assert app == {
+        "activity": app_report.app_total_activity(spark, tables).collect()[0].activity_sum,
+        "dau": app_report.app_dau(spark, tables).collect()[0].dau,
+        "new_users": app_report.app_new_users(spark, tables).collect()[0].new_users,
+    }
+    comparison = [tuple(r) for r in rows if r.service != "app"]
+    assert as_multiset(comparison) == as_multiset(app_report.period_comparison(spark, tables).collect())
+    as_of = resolve_as_of(spark, None)
+    act = load_activity(spark, tables)
+    expected = charts.app_chart_data(
+        cohorts.acquisition_by_source(act, as_of),
+        cohorts.retention_week_over_week(cohorts.cohort_retention(act, as_of, 7), cohorts.cohort_retention(act, as_of, 14), as_of),
+        hourly.hourly_active_by_os(act, as_of),
+    ).collect()
+    assert as_multiset(app_report.app_chart_data(spark, tables).collect()) == as_multiset(expected)
