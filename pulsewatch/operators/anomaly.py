@@ -107,7 +107,7 @@ def anomaly_flag(smoothed: DataFrame, metrics: Sequence[str] | None = None, keys
     if metrics is not None:
         judged = judged.where(F.col("metric").isin(list(metrics)))
     extra = [k for k in keys if k != "metric"]
-    return last_rows(judged, keys).select(*extra, *FLAG_COLUMNS).orderBy(*keys)
+    return last_rows(judged, keys).select(*extra, *FLAG_COLUMNS)
 
 
 def with_direction(flags: DataFrame, alerts_only: bool = True) -> DataFrame:
@@ -173,5 +173,4 @@ def daily_alert_counts(verdicts: DataFrame) -> DataFrame:
             F.count_if(is_alert & (F.col("direction") == DIP)).alias("dips"),
             F.count_if(is_alert & (F.col("direction") == FLAT)).alias("flats"),
         )
-        .orderBy("metric", "day")
     )

@@ -83,7 +83,7 @@ def dau_from_stats(stats: DataFrame) -> DataFrame:
         F.col("feed_users").alias("feed"),
         F.col("msg_users").alias("msg"),
         F.col("both_users").alias("both"),
-    ).orderBy(F.col("day").desc())
+    )
 
 
 def service_activity_per_user(
@@ -99,7 +99,7 @@ def per_user_from_stats(stats: DataFrame) -> DataFrame:
         events_per_user(F.col("feed_rows"), F.col("feed_users")).alias("feed"),
         events_per_user(F.col("msg_rows"), F.col("msg_users")).alias("msg"),
         events_per_user(F.col("feed_rows") + F.col("msg_rows"), F.col("either_users")).alias("both"),
-    ).orderBy(F.col("day").desc())
+    )
 
 
 def app_total_activity(activity: DataFrame, as_of: datetime) -> DataFrame:
@@ -159,4 +159,4 @@ def service_dau_approx(
     return out.select(
         "day",
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in ("feed", "msg", "both")],
-    ).orderBy(F.col("day").desc())
+    )

@@ -75,19 +75,19 @@ def join_app_metrics(feed: DataFrame, msg: DataFrame) -> DataFrame:
 
 def feed_metrics_15m(activity: DataFrame, as_of: datetime) -> DataFrame:
     start, end = alert_range(as_of)
-    return feed_bucket_metrics(activity, start, end).orderBy("ts")
+    return feed_bucket_metrics(activity, start, end)
 
 
 def message_metrics_15m(activity: DataFrame, as_of: datetime) -> DataFrame:
     start, end = alert_range(as_of)
-    return message_bucket_metrics(activity, start, end).orderBy("ts")
+    return message_bucket_metrics(activity, start, end)
 
 
 def app_metrics_between(activity: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     """The six app metrics for every bucket in ``[start, end)`` that has a feed row."""
     return join_app_metrics(
         feed_bucket_metrics(activity, start, end), message_bucket_metrics(activity, start, end)
-    ).orderBy("ts")
+    )
 
 
 def app_metrics_15m(activity: DataFrame, as_of: datetime) -> DataFrame:
@@ -128,5 +128,5 @@ def late_arrivals_by_bucket(activity: DataFrame, delay_minutes: int = 15) -> Dat
         "rows",
         "late_rows",
         F.greatest(F.timestamp_diff("SECOND", end, F.col("last_landed")), F.lit(0)).cast("bigint").alias("max_delay_s"),
-    ).orderBy("service", "ts")
+    )
 

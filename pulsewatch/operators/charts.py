@@ -37,9 +37,7 @@ def feed_chart_data(daily: DataFrame) -> DataFrame:
         .otherwise(F.lit(PANEL_HEADROOM["ctr"]))
     )
     y_max = F.max("value").over(Window.partitionBy("panel")) * headroom
-    return long.select("panel", "series", "day", "value", label.alias("label"), y_max.alias("y_max")).orderBy(
-        "panel", "series", "day"
-    )
+    return long.select("panel", "series", "day", "value", label.alias("label"), y_max.alias("y_max"))
 
 
 def app_chart_data(acquisition: DataFrame, week_over_week: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -63,7 +61,7 @@ def app_chart_data(acquisition: DataFrame, week_over_week: DataFrame, hourly: Da
         F.col("active_users").cast("double").alias("value"),
     )
     cols = ["panel", "series", "x", "value"]
-    return acq.select(*cols).unionByName(ret.select(*cols)).unionByName(hours.select(*cols)).orderBy("panel", "series", "x")
+    return acq.select(*cols).unionByName(ret.select(*cols)).unionByName(hours.select(*cols))
 
 
 def alert_chart_data(smoothed: DataFrame, flags: DataFrame) -> DataFrame:
@@ -75,5 +73,4 @@ def alert_chart_data(smoothed: DataFrame, flags: DataFrame) -> DataFrame:
         rows.select("metric", "ts", "value", "high", "low")
         .unpivot(["metric", "ts"], ["value", "high", "low"], "series", "value")
         .select("metric", "series", "ts", "value")
-        .orderBy("metric", "series", "ts")
     )

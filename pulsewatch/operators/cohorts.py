@@ -101,7 +101,7 @@ def new_users_for_days(new_by_day: DataFrame, days: Sequence[date]) -> DataFrame
             F.coalesce(F.col(src), F.lit(0)).cast("bigint").alias(dst)
             for src, dst in (("feed_new", "feed"), ("msg_new", "msg"), ("both_new", "both"))
         ],
-    ).orderBy(F.col("day").desc())
+    )
 
 
 def activity_profile(
@@ -188,7 +188,7 @@ def retention_days(counts: DataFrame) -> DataFrame:
     """``service, day, retained`` rows of one cohort's counts."""
     return counts.select(
         "service", F.date_add("cohort_day", F.col("day_offset")).alias("day"), F.col("retained")
-    ).orderBy("service", "day")
+    )
 
 
 def cohort_window(as_of: datetime, cohort_offset: int) -> tuple[date, date]:
@@ -214,7 +214,7 @@ def cohort_retention_matrix(activity: DataFrame, as_of: datetime, cohort_days: i
         "cohort_size",
         "retained",
         safe_div(F.col("retained"), F.col("cohort_size")).alias("retention"),
-    ).orderBy("service", "cohort_day", "day_offset")
+    )
 
 
 def retention_week_over_week(current: DataFrame, previous: DataFrame, as_of: datetime) -> DataFrame:
@@ -238,7 +238,7 @@ def retention_week_over_week(current: DataFrame, previous: DataFrame, as_of: dat
         F.date_format(F.date_add(label_start, F.col("day_offset")), "dd-MM").alias("short_date"),
         "retained",
         round_half_even(safe_div(F.col("retained"), day0), 4).alias("norm_retention"),
-    ).orderBy("service", "week", "day_offset")
+    )
 
 
 def first_seen_by_source_counts(first_seen: DataFrame) -> DataFrame:
@@ -282,13 +282,13 @@ def acquisition_for_days(counts: DataFrame, as_of: datetime, offsets: Sequence[i
         acquisition_label(F.col("start_date"), as_of).alias("label"),
         F.coalesce("ads", F.lit(0)).cast("bigint").alias("ads"),
         F.coalesce("organic", F.lit(0)).cast("bigint").alias("organic"),
-    ).orderBy("service", F.col("start_date").desc())
+    )
 
 
 def acquisition_history(activity: DataFrame, as_of: datetime) -> DataFrame:
     """``service, start_date, ads, organic`` for every first-seen day before ``D``."""
     counts = first_seen_by_source_counts(user_first_seen(activity, as_of, by=("source",)))
-    return counts.where(F.col("start_date") < date_lit(as_of.date())).orderBy("service", "start_date")
+    return counts.where(F.col("start_date") < date_lit(as_of.date()))
 
 
 def cohort_retention_approx(activity: DataFrame, as_of: datetime, cohort_offset: int = 7, rsd: float = 0.01) -> DataFrame:
@@ -314,7 +314,5 @@ def cohort_retention_approx(activity: DataFrame, as_of: datetime, cohort_offset:
     )
     # The sketch frame holds at most one row per service and day of the window.
     out = grid.join(F.broadcast(sketch), ["service", "day"], "left")
-    return out.select("service", "day", F.coalesce("retained", F.lit(0.0)).alias("retained")).orderBy(
-        "service", "day"
-    )
+    return out.select("service", "day", F.coalesce("retained", F.lit(0.0)).alias("retained"))
 

@@ -34,7 +34,6 @@ def feed_kpis_by_day(feed_rows: DataFrame) -> DataFrame:
         feed_rows.groupBy(day_of("time").alias("day"))
         .agg(*_kpi_aggregates())
         .withColumn("ctr", safe_div(F.col("likes"), F.col("views")))
-        .orderBy("day")
     )
 
 
@@ -73,5 +72,4 @@ def dau_approx(activity: DataFrame, as_of: datetime, days: int = 7, rsd: float =
             F.approx_count_distinct("user_id", rsd).cast("double").alias("dau"),
             F.count_distinct("user_id").alias("dau_exact"),
         )
-        .orderBy("day")
     )

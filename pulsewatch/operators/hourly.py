@@ -22,7 +22,6 @@ def hourly_active_by_os(activity: DataFrame, as_of: datetime) -> DataFrame:
         activity.where(in_days("time", [yesterday]))
         .groupBy("service", "os", F.hour("time").alias("hour"))
         .agg(F.count_distinct("user_id").alias("active_users"))
-        .orderBy("service", "os", "hour")
     )
 
 
@@ -33,7 +32,6 @@ def hourly_active_approx(activity: DataFrame, as_of: datetime, rsd: float = 0.01
         activity.where(in_days("time", [yesterday]))
         .groupBy("service", "os", F.hour("time").alias("hour"))
         .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users"))
-        .orderBy("service", "os", "hour")
     )
 
 
@@ -43,5 +41,4 @@ def hourly_active_history(activity: DataFrame, as_of: datetime) -> DataFrame:
         activity.where(in_time_range("time", None, day_start(as_of.date())))
         .groupBy("service", "os", bucket_start("time", 60).alias("hour_start"))
         .agg(F.count_distinct("user_id").alias("active_users"))
-        .orderBy("service", "os", "hour_start")
     )

@@ -70,6 +70,4 @@ def activity_quality_report(feed_actions: DataFrame, message_actions: DataFrame,
     out = _quality_counts(feed_actions, FEED, delay_minutes).unionByName(
         _quality_counts(message_actions, MSG, delay_minutes)
     )
-    return out.select("service", "landed", *[F.col(c).cast("bigint").alias(c) for c in cols]).orderBy(
-        "service", "landed"
-    )
+    return out.select("service", "landed", *[F.col(c).cast("bigint").alias(c) for c in cols])

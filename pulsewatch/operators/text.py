@@ -62,9 +62,15 @@ def period_comparison(dau: DataFrame, new_users: DataFrame, per_user: DataFrame,
         F.max(F.when(F.col("offset") == 2, F.col("value"))).alias("prev_day"),
         F.max(F.when(F.col("offset") == 8, F.col("value"))).alias("prev_week"),
     )
-    metric_pos = F.array_position(F.array(*[F.lit(m) for m in PERIOD_METRICS]), F.col("metric"))
-    service_pos = F.array_position(F.array(*[F.lit(s) for s in PERIOD_SERVICES]), F.col("service"))
-    return wide.orderBy(metric_pos, service_pos)
+    return wide
+
+
+def comparison_order() -> list[Column]:
+    """Sort keys that list a comparison as dau, new_users, events_per_user; feed, msg, both."""
+    return [
+        F.array_position(F.array(*[F.lit(m) for m in PERIOD_METRICS]), F.col("metric")),
+        F.array_position(F.array(*[F.lit(s) for s in PERIOD_SERVICES]), F.col("service")),
+    ]
 
 
 def _comparison_value(col: Column, metric: Column) -> Column:
@@ -97,45 +103,38 @@ def render_app_reports(headline: DataFrame, comparison: DataFrame) -> DataFrame:
     prev_week`` rows of each report day.
     """
     day = F.date_sub("report_day", 1)
-    static = [
-        (4, "Application metrics by service."),
-        (5, "(Values a day / a week ago)"),
-        (6, "DAU - active users"),
-        (10, "New users"),
-        (14, "Average user activity"),
+    head_lines = [
+        F.concat(F.lit("Application report for "), F.date_format(day, "dd-MM-yyyy")),
+        F.concat(F.lit("App DAU: "), _int_text(F.col("dau"))),
+        F.concat(F.lit("New users: "), _int_text(F.col("new_users"))),
+        F.concat(F.lit("Activity: "), _int_text(F.col("activity"))),
+        F.lit("Application metrics by service."),
+        F.lit("(Values a day / a week ago)"),
+        F.lit("DAU - active users"),
     ]
-    pieces = [
-        headline.select("report_day", F.lit(0).alias("pos"),
-                        F.concat(F.lit("Application report for "), F.date_format(day, "dd-MM-yyyy")).alias("line")),
-        headline.select("report_day", F.lit(1).alias("pos"), F.concat(F.lit("App DAU: "), _int_text(F.col("dau"))).alias("line")),
-        headline.select("report_day", F.lit(2).alias("pos"), F.concat(F.lit("New users: "), _int_text(F.col("new_users"))).alias("line")),
-        headline.select("report_day", F.lit(3).alias("pos"), F.concat(F.lit("Activity: "), _int_text(F.col("activity"))).alias("line")),
-    ]
-    for pos, line in static:
-        pieces.append(headline.select("report_day", F.lit(pos).alias("pos"), F.lit(line).alias("line")))
+    headings = [(10, "New users"), (14, "Average user activity")]
+    entries = [F.struct(F.lit(i).alias("pos"), line.alias("line")) for i, line in enumerate(head_lines)]
+    entries += [F.struct(F.lit(pos).alias("pos"), F.lit(line).alias("line")) for pos, line in headings]
+    head = headline.select("report_day", F.inline(F.array(*entries)))
     metric = F.col("metric")
     metric_base = F.when(metric == "dau", F.lit(7)).when(metric == "new_users", F.lit(11)).otherwise(F.lit(15))
     service_pos = F.array_position(F.array(*[F.lit(s) for s in PERIOD_SERVICES]), F.col("service")).cast("int") - 1
     label = F.when(F.col("service") == "feed", F.lit("Feed")).when(F.col("service") == "msg", F.lit("Msg")).otherwise(F.lit("Both"))
-    pieces.append(
-        comparison.select(
-            "report_day",
-            (metric_base + service_pos).alias("pos"),
-            F.concat(
-                label,
-                F.lit(": "),
-                _comparison_value(F.col("current"), metric),
-                F.lit(" ("),
-                _comparison_value(F.col("prev_day"), metric),
-                F.lit(", "),
-                _comparison_value(F.col("prev_week"), metric),
-                F.lit(")"),
-            ).alias("line"),
-        )
+    body = comparison.select(
+        "report_day",
+        (metric_base + service_pos).alias("pos"),
+        F.concat(
+            label,
+            F.lit(": "),
+            _comparison_value(F.col("current"), metric),
+            F.lit(" ("),
+            _comparison_value(F.col("prev_day"), metric),
+            F.lit(", "),
+            _comparison_value(F.col("prev_week"), metric),
+            F.lit(")"),
+        ).alias("line"),
     )
-    lines = pieces[0]
-    for piece in pieces[1:]:
-        lines = lines.unionByName(piece)
+    lines = head.unionByName(body)
     return join_lines(lines, ["report_day"]).select("report_day", F.date_sub("report_day", 1).alias("day"), "text")
 
 

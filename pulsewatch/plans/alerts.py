@@ -146,22 +146,22 @@ def _act(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_metrics_15m(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Exact feed metrics per closed 15-minute bucket since yesterday's midnight."""
-    return buckets.feed_metrics_15m(_act(spark, tables_dir), resolve_as_of(spark, as_of))
+    return buckets.feed_metrics_15m(_act(spark, tables_dir), resolve_as_of(spark, as_of)).orderBy("ts")
 
 
 def message_metrics_15m(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Exact messenger metrics per closed 15-minute bucket since yesterday's midnight."""
-    return buckets.message_metrics_15m(_act(spark, tables_dir), resolve_as_of(spark, as_of))
+    return buckets.message_metrics_15m(_act(spark, tables_dir), resolve_as_of(spark, as_of)).orderBy("ts")
 
 
 def app_metrics_15m(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The six alert metrics per closed 15-minute bucket since yesterday's midnight."""
-    return buckets.app_metrics_15m(_act(spark, tables_dir), resolve_as_of(spark, as_of))
+    return buckets.app_metrics_15m(_act(spark, tables_dir), resolve_as_of(spark, as_of)).orderBy("ts")
 
 
 def metric_series_long(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The 15-minute app metrics as one long ``(metric, ts, value)`` series per metric."""
-    return buckets.metric_series_long(app_metrics_15m(spark, tables_dir, as_of))
+    return buckets.metric_series_long(buckets.app_metrics_15m(_act(spark, tables_dir), resolve_as_of(spark, as_of)))
 
 
 def iqr_bands(spark: SparkSession, tables_dir: str, as_of=None, a: float = DEFAULT_A, n: int = DEFAULT_N) -> DataFrame:
@@ -184,44 +184,50 @@ def anomaly_flag(
     spark: SparkSession, tables_dir: str, as_of=None, a: float = DEFAULT_A, n: int = DEFAULT_N, metrics=APP_METRICS
 ) -> DataFrame:
     """Verdict per metric for the last closed bucket."""
-    return anomaly.anomaly_flag(_smoothed(spark, tables_dir, as_of, a, n), metrics)
+    return anomaly.anomaly_flag(_smoothed(spark, tables_dir, as_of, a, n), metrics).orderBy("metric")
 
 
 def alert_deviation(spark: SparkSession, tables_dir: str, as_of=None, a: float = DEFAULT_A, n: int = DEFAULT_N) -> DataFrame:
     """Alerting metrics of the last closed bucket with direction and relative deviation."""
-    return anomaly.alert_deviation(anomaly_flag(spark, tables_dir, as_of, a, n))
+    flags = anomaly.anomaly_flag(_smoothed(spark, tables_dir, as_of, a, n), APP_METRICS)
+    return anomaly.alert_deviation(flags).orderBy("metric")
 
 
 def alert_text(spark: SparkSession, tables_dir: str, as_of=None, a: float = DEFAULT_A, n: int = DEFAULT_N) -> DataFrame:
     """Alert messages of the last closed bucket."""
-    return text.alert_text(alert_deviation(spark, tables_dir, as_of, a, n))
+    flags = anomaly.anomaly_flag(_smoothed(spark, tables_dir, as_of, a, n), APP_METRICS)
+    return text.alert_text(anomaly.alert_deviation(flags)).orderBy("metric")
 
 
 def alert_chart_data(spark: SparkSession, tables_dir: str, as_of=None, a: float = DEFAULT_A, n: int = DEFAULT_N) -> DataFrame:
     """Value, high and low lines of every alerting metric over the checked range."""
     smoothed = _smoothed(spark, tables_dir, as_of, a, n)
-    return charts.alert_chart_data(smoothed, anomaly.anomaly_flag(smoothed, APP_METRICS))
+    return charts.alert_chart_data(smoothed, anomaly.anomaly_flag(smoothed, APP_METRICS)).orderBy("metric", "series", "ts")
 
 
 def metrics_15m_history(spark: SparkSession, tables_dir: str, as_of=None, history_start=HISTORY_START) -> DataFrame:
     """The six app metrics for every closed 15-minute bucket of the whole log."""
-    return buckets.metrics_15m_history(_act(spark, tables_dir), resolve_as_of(spark, as_of), to_datetime(history_start))
+    return buckets.metrics_15m_history(
+        _act(spark, tables_dir), resolve_as_of(spark, as_of), to_datetime(history_start)
+    ).orderBy("ts")
 
 
 def alert_replay_history(
     spark: SparkSession, tables_dir: str, as_of=None, a: float = DEFAULT_A, n: int = DEFAULT_N, history_start=HISTORY_START
 ) -> DataFrame:
     """Every closed bucket of the whole log judged as if it were the latest."""
-    series = buckets.metric_series_long(metrics_15m_history(spark, tables_dir, as_of, history_start))
-    return anomaly.replay_verdicts(series, a, n).orderBy("metric", "ts")
+    history = buckets.metrics_15m_history(_act(spark, tables_dir), resolve_as_of(spark, as_of), to_datetime(history_start))
+    return anomaly.replay_verdicts(buckets.metric_series_long(history), a, n).orderBy("metric", "ts")
 
 
 def alert_counts_daily(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Buckets judged, alerts and alerts by direction per metric and day of the replayed history."""
-    return anomaly.daily_alert_counts(alert_replay_history(spark, tables_dir, as_of))
+    history = buckets.metrics_15m_history(_act(spark, tables_dir), resolve_as_of(spark, as_of), to_datetime(HISTORY_START))
+    verdicts = anomaly.replay_verdicts(buckets.metric_series_long(history))
+    return anomaly.daily_alert_counts(verdicts).orderBy("metric", "day")
 
 
 def late_arrivals_by_bucket(spark: SparkSession, tables_dir: str, delay_minutes: int = 15) -> DataFrame:
     """Rows per service and 15-minute bucket that landed after the bucket closed (plus a delay)."""
-    return buckets.late_arrivals_by_bucket(_act(spark, tables_dir), delay_minutes)
+    return buckets.late_arrivals_by_bucket(_act(spark, tables_dir), delay_minutes).orderBy("service", "ts")
 

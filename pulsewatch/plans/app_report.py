@@ -357,17 +357,19 @@ def app_new_users(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
 
 def service_dau(spark: SparkSession, tables_dir: str, as_of=None, offsets=audience.DEFAULT_OFFSETS) -> DataFrame:
     """Per-service DAU and users active in both, for yesterday, the day before and a week before."""
-    return audience.service_dau(_act(spark, tables_dir), resolve_as_of(spark, as_of), offsets)
+    return audience.service_dau(_act(spark, tables_dir), resolve_as_of(spark, as_of), offsets).orderBy(F.col("day").desc())
 
 
 def service_activity_per_user(spark: SparkSession, tables_dir: str, as_of=None, offsets=audience.DEFAULT_OFFSETS) -> DataFrame:
     """Events per active user per service for the three comparison days."""
-    return audience.service_activity_per_user(_act(spark, tables_dir), resolve_as_of(spark, as_of), offsets)
+    return audience.service_activity_per_user(_act(spark, tables_dir), resolve_as_of(spark, as_of), offsets).orderBy(
+        F.col("day").desc()
+    )
 
 
 def service_new_users(spark: SparkSession, tables_dir: str, as_of=None, offsets=audience.DEFAULT_OFFSETS) -> DataFrame:
     """New users per service, and users new to both, for the three comparison days."""
-    return cohorts.service_new_users(_act(spark, tables_dir), resolve_as_of(spark, as_of), offsets)
+    return cohorts.service_new_users(_act(spark, tables_dir), resolve_as_of(spark, as_of), offsets).orderBy(F.col("day").desc())
 
 
 def period_comparison(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -379,7 +381,7 @@ def period_comparison(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
         cohorts.service_new_users(act, as_of),
         audience.service_activity_per_user(act, as_of),
         as_of,
-    )
+    ).orderBy(*text.comparison_order())
 
 
 def app_report_text(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -442,7 +444,7 @@ def service_metrics_history(spark: SparkSession, tables_dir: str, as_of=None) ->
 
 def service_dau_approx(spark: SparkSession, tables_dir: str, as_of=None, offsets=audience.DEFAULT_OFFSETS) -> DataFrame:
     """Sketch-estimated per-service DAU for the three comparison days."""
-    return audience.service_dau_approx(_act(spark, tables_dir), resolve_as_of(spark, as_of), offsets)
+    return audience.service_dau_approx(_act(spark, tables_dir), resolve_as_of(spark, as_of), offsets).orderBy(F.col("day").desc())
 
 
 def user_first_seen(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -459,12 +461,12 @@ def user_first_seen_by_source(spark: SparkSession, tables_dir: str, as_of=None)
 
 def cohort_retention_current(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Daily retention of the users first seen seven days ago, up to yesterday."""
-    return cohorts.cohort_retention(_act(spark, tables_dir), resolve_as_of(spark, as_of), 7)
+    return cohorts.cohort_retention(_act(spark, tables_dir), resolve_as_of(spark, as_of), 7).orderBy("service", "day")
 
 
 def cohort_retention_previous(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Daily retention of the users first seen fourteen days ago, over their first week."""
-    return cohorts.cohort_retention(_act(spark, tables_dir), resolve_as_of(spark, as_of), 14)
+    return cohorts.cohort_retention(_act(spark, tables_dir), resolve_as_of(spark, as_of), 14).orderBy("service", "day")
 
 
 def retention_week_over_week(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -473,42 +475,48 @@ def retention_week_over_week(spark: SparkSession, tables_dir: str, as_of=None) -
     act = _act(spark, tables_dir)
     return cohorts.retention_week_over_week(
         cohorts.cohort_retention(act, as_of, 7), cohorts.cohort_retention(act, as_of, 14), as_of
-    )
+    ).orderBy("service", "week", "day_offset")
 
 
 def acquisition_by_source(spark: SparkSession, tables_dir: str, as_of=None, offsets=audience.DEFAULT_OFFSETS) -> DataFrame:
     """New users per service by acquisition source for the three comparison days."""
-    return cohorts.acquisition_by_source(_act(spark, tables_dir), resolve_as_of(spark, as_of), offsets)
+    return cohorts.acquisition_by_source(_act(spark, tables_dir), resolve_as_of(spark, as_of), offsets).orderBy(
+        "service", F.col("start_date").desc()
+    )
 
 
 def hourly_active_by_os(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Active users per hour of yesterday, per service and operating system."""
-    return hourly.hourly_active_by_os(_act(spark, tables_dir), resolve_as_of(spark, as_of))
+    return hourly.hourly_active_by_os(_act(spark, tables_dir), resolve_as_of(spark, as_of)).orderBy("service", "os", "hour")
 
 
 def cohort_retention_matrix(spark: SparkSession, tables_dir: str, as_of=None, cohort_days: int = 28) -> DataFrame:
     """Retention of every daily cohort of recent weeks at every day since its first day."""
-    return cohorts.cohort_retention_matrix(_act(spark, tables_dir), resolve_as_of(spark, as_of), cohort_days)
+    return cohorts.cohort_retention_matrix(_act(spark, tables_dir), resolve_as_of(spark, as_of), cohort_days).orderBy(
+        "service", "cohort_day", "day_offset"
+    )
 
 
 def acquisition_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """New users per service and acquisition source for every first-seen day before the report day."""
-    return cohorts.acquisition_history(_act(spark, tables_dir), resolve_as_of(spark, as_of))
+    return cohorts.acquisition_history(_act(spark, tables_dir), resolve_as_of(spark, as_of)).orderBy("service", "start_date")
 
 
 def hourly_active_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Active users per hour, service and operating system over the whole log before the report day."""
-    return hourly.hourly_active_history(_act(spark, tables_dir), resolve_as_of(spark, as_of))
+    return hourly.hourly_active_history(_act(spark, tables_dir), resolve_as_of(spark, as_of)).orderBy(
+        "service", "os", "hour_start"
+    )
 
 
 def cohort_retention_approx(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """This week's cohort retention with sketch-estimated daily counts."""
-    return cohorts.cohort_retention_approx(_act(spark, tables_dir), resolve_as_of(spark, as_of))
+    return cohorts.cohort_retention_approx(_act(spark, tables_dir), resolve_as_of(spark, as_of)).orderBy("service", "day")
 
 
 def hourly_active_approx(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Sketch-estimated hourly active users of yesterday per service and operating system."""
-    return hourly.hourly_active_approx(_act(spark, tables_dir), resolve_as_of(spark, as_of))
+    return hourly.hourly_active_approx(_act(spark, tables_dir), resolve_as_of(spark, as_of)).orderBy("service", "os", "hour")
 
 
 def app_chart_data(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -516,4 +524,6 @@ def app_chart_data(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
     as_of = resolve_as_of(spark, as_of)
     act = _act(spark, tables_dir)
     inputs = AppReportInputs(act, as_of)
-    return charts.app_chart_data(inputs.acquisition(), inputs.week_over_week(), hourly.hourly_active_by_os(act, as_of))
+    return charts.app_chart_data(inputs.acquisition(), inputs.week_over_week(), hourly.hourly_active_by_os(act, as_of)).orderBy(
+        "panel", "series", "x"
+    )

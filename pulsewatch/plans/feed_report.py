@@ -51,7 +51,7 @@ def _activity(spark: SparkSession, tables_dir: str):
 
 def feed_daily_metrics(spark: SparkSession, tables_dir: str, as_of=None, days: int = 7) -> DataFrame:
     """Feed DAU, views, likes and CTR for each of the ``days`` days before the report day."""
-    return feed.feed_daily_metrics(_activity(spark, tables_dir), resolve_as_of(spark, as_of), days)
+    return feed.feed_daily_metrics(_activity(spark, tables_dir), resolve_as_of(spark, as_of), days).orderBy("day")
 
 
 def feed_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -67,14 +67,15 @@ def feed_report_text(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
 def feed_chart_data(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Series, labels and axis limits of the three feed report panels."""
-    return charts.feed_chart_data(feed_daily_metrics(spark, tables_dir, as_of))
+    daily = feed.feed_daily_metrics(_activity(spark, tables_dir), resolve_as_of(spark, as_of))
+    return charts.feed_chart_data(daily).orderBy("panel", "series", "day")
 
 
 def feed_metrics_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Feed KPIs for every logged day before the report day."""
-    return feed.feed_metrics_history(_activity(spark, tables_dir), resolve_as_of(spark, as_of))
+    return feed.feed_metrics_history(_activity(spark, tables_dir), resolve_as_of(spark, as_of)).orderBy("day")
 
 
 def dau_approx(spark: SparkSession, tables_dir: str, as_of=None, days: int = 7) -> DataFrame:
     """Sketch-estimated feed DAU next to the exact count for the days before the report day."""
-    return feed.dau_approx(_activity(spark, tables_dir), resolve_as_of(spark, as_of), days)
+    return feed.dau_approx(_activity(spark, tables_dir), resolve_as_of(spark, as_of), days).orderBy("day")

@@ -48,7 +48,7 @@ def activity_quality_report(spark: SparkSession, tables_dir: str, delay_minutes:
     """Daily quality counts per log: missing users, bad actions and clocks, repeats, late rows."""
     return quality.activity_quality_report(
         read_feed_actions(spark, tables_dir), read_message_actions(spark, tables_dir), delay_minutes
-    )
+    ).orderBy("service", "landed")
 
 
 def tagged_for_storage(feed_actions: DataFrame, message_actions: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def feed_report_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_roo
         "y_max",
     )
     _store_charts(spark, chart, charts_root)
-    return daily
+    return daily.orderBy("day")
 
 
 # ---------------------------------------------------------------------------------------
@@ -109,7 +109,7 @@ def app_report_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_root
         F.lit(None).cast("double").alias("prev_day"),
         F.lit(None).cast("double").alias("prev_week"),
     )
-    return app_rows.unionByName(comparison)
+    return app_rows.unionByName(comparison.orderBy(*text.comparison_order()))
 
 
 # ---------------------------------------------------------------------------------------

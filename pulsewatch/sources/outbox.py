@@ -49,8 +49,13 @@ def merge_keyed(spark: SparkSession, rows: DataFrame, root: str, keys: Sequence[
             "left_anti",
         )
     )
-    if not fresh.isEmpty():
-        append_batch(fresh, root)
+    # Cached so the emptiness check and the write share one computation.
+    fresh = fresh.cache()
+    try:
+        if not fresh.isEmpty():
+            append_batch(fresh, root)
+    finally:
+        fresh.unpersist()
     return read_batches(spark, root, schema)
 
 
