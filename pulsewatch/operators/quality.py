@@ -8,10 +8,12 @@ kept: nothing tells a client retry from a real repeat.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsewatch.functions import ts_lit
+from pulsewatch.functions import day_start, in_time_range, ts_lit
 from pulsewatch.operators.activity import FEED, MSG
 
 VALID_ACTIONS = ("view", "like")
@@ -64,10 +66,23 @@ def _quality_counts(raw: DataFrame, service: str, delay_minutes: int) -> DataFra
     ).select(F.lit(service).alias("service"), "*")
 
 
-def activity_quality_report(feed_actions: DataFrame, message_actions: DataFrame, delay_minutes: int = 15) -> DataFrame:
-    """``service, landed, rows, null_user, bad_action, bad_time, repeats, late, null_source, null_os``."""
+def activity_quality_report(
+    feed_actions: DataFrame,
+    message_actions: DataFrame,
+    delay_minutes: int = 15,
+    landed_from: date | None = None,
+    landed_to: date | None = None,
+) -> DataFrame:
+    """``service, landed, rows, null_user, bad_action, bad_time, repeats, late, null_source, null_os``.
+
+    Exact copies share ``ingested_at``, so each landed day can be checked on its own: a
+    daily run passes ``landed_from``/``landed_to`` and reads only the rows that landed in
+    that range (the filter reaches the scan), instead of re-grouping the whole history.
+    """
     cols = ["rows", "null_user", "bad_action", "bad_time", "repeats", "late", "null_source", "null_os"]
-    out = _quality_counts(feed_actions, FEED, delay_minutes).unionByName(
-        _quality_counts(message_actions, MSG, delay_minutes)
-    )
+    start = day_start(landed_from) if landed_from else None
+    end = day_start(landed_to + timedelta(days=1)) if landed_to else None
+    feed = feed_actions.where(in_time_range("ingested_at", start, end))
+    msg = message_actions.where(in_time_range("ingested_at", start, end))
+    out = _quality_counts(feed, FEED, delay_minutes).unionByName(_quality_counts(msg, MSG, delay_minutes))
     return out.select("service", "landed", *[F.col(c).cast("bigint").alias(c) for c in cols])

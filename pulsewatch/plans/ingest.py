@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsewatch.functions import to_datetime
 from pulsewatch.operators import quality
 from pulsewatch.sources.logs import read_feed_actions, read_message_actions, table_path
 from pulsewatch.sources.storage import committed_snapshot, fingerprint, job_root, new_snapshot_path
@@ -44,10 +45,19 @@ FROM m GROUP BY 2
 """
 
 
-def activity_quality_report(spark: SparkSession, tables_dir: str, delay_minutes: int = 15) -> DataFrame:
-    """Daily quality counts per log: missing users, bad actions and clocks, repeats, late rows."""
+def activity_quality_report(
+    spark: SparkSession, tables_dir: str, delay_minutes: int = 15, landed_from=None, landed_to=None
+) -> DataFrame:
+    """Daily quality counts per log: missing users, bad actions and clocks, repeats, late rows.
+
+    Without a landed range every landed day is reported; a daily run passes its day.
+    """
     return quality.activity_quality_report(
-        read_feed_actions(spark, tables_dir), read_message_actions(spark, tables_dir), delay_minutes
+        read_feed_actions(spark, tables_dir),
+        read_message_actions(spark, tables_dir),
+        delay_minutes,
+        to_datetime(landed_from).date() if landed_from else None,
+        to_datetime(landed_to).date() if landed_to else None,
     ).orderBy("service", "landed")
 
 

@@ -173,3 +173,10 @@ def test_app_report_job_equals_single_queries(spark, tables, scratch_dir):
         hourly.hourly_active_by_os(act, as_of),
     ).collect()
     assert as_multiset(app_report.app_chart_data(spark, tables).collect()) == as_multiset(expected)
+
+
+def test_quality_report_by_landed_day_equals_full_report(spark, small):
+    full = {(r.service, r.landed): r for r in ingest.activity_quality_report(spark, small).collect()}
+    day = ingest.activity_quality_report(spark, small, landed_from="2026-12-20", landed_to="2026-12-21").collect()
+    assert day and all(full[(r.service, r.landed)] == r for r in day)
+    assert {str(r.landed) for r in day} <= {"2026-12-20", "2026-12-21"}
