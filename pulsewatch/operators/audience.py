@@ -146,8 +146,11 @@ def service_dau_approx(
     rows = activity.where(in_days("time", days) & F.col("user_id").isNotNull()).withColumn(
         "day", day_of("time")
     )
+    # Distinct (day, user) pairs first: partial aggregation collapses a very active account
+    # before the shuffle, so the join never sees its raw rows.
     feed_users = rows.where(F.col("service") == FEED).select("day", "user_id").distinct()
-    both_rows = rows.where(F.col("service") == MSG).join(feed_users, ["day", "user_id"], "left_semi")
+    senders = rows.where(F.col("service") == MSG).select("day", "user_id").distinct()
+    both_rows = senders.join(feed_users, ["day", "user_id"], "left_semi")
     sketches = rows.groupBy("day").agg(
         F.approx_count_distinct(F.when(F.col("service") == FEED, F.col("user_id")), rsd).alias("feed"),
         F.approx_count_distinct(F.when(F.col("service") == MSG, F.col("user_id")), rsd).alias("msg"),

@@ -303,8 +303,11 @@ def cohort_retention_approx(activity: DataFrame, as_of: datetime, cohort_offset:
         F.col("user_id").isNotNull()
         & in_time_range("time", day_start(cohort_day), day_start(through + timedelta(days=1)))
     )
-    active = window_rows.join(cohort.select("service", "user_id"), ["service", "user_id"], "left_semi")
-    sketch = active.groupBy("service", F.to_date("time").alias("day")).agg(
+    # Distinct (service, user, day) first, so a very active account reaches the join as a
+    # handful of rows rather than all of its events.
+    active_days = window_rows.select("service", "user_id", F.to_date("time").alias("day")).distinct()
+    active = active_days.join(cohort.select("service", "user_id"), ["service", "user_id"], "left_semi")
+    sketch = active.groupBy("service", "day").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("retained")
     )
     services = cohort.select("service").distinct()
