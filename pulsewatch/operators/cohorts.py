@@ -18,7 +18,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsewatch.functions import date_lit, day_start, in_time_range, round_half_even, safe_div
+from pulsewatch.functions import date_lit, day_start, in_time_range, round_half_even, safe_div, ts_lit
 from pulsewatch.operators.activity import FEED, MSG, SERVICES
 from pulsewatch.operators.audience import DEFAULT_OFFSETS, offset_days
 
@@ -130,6 +130,33 @@ def activity_profile(
     return _known_before(activity, as_of).groupBy("service", *by, "user_id").agg(F.min("time").alias("first_time"), *masks)
 
 
+def profile_with_stored_first_seen(
+    stored: DataFrame,
+    activity: DataFrame,
+    as_of: datetime,
+    window_from: date,
+    window_to: date,
+    open_from: datetime,
+) -> DataFrame:
+    """The result of :func:`activity_profile` by source, without scanning the whole history.
+
+    ``stored`` holds ``service, source, user_id, first_time`` over every row that landed
+    before ``open_from``. Only rows that landed since then, or whose event time falls in the
+    mask window, are read from ``activity`` (the filter reaches the scan). First times
+    combine by minimum, masks by bit-or, so the result equals a full scan for every day
+    before the report day.
+    """
+    recent = activity.where(
+        (F.col("ingested_at") >= ts_lit(open_from))
+        | in_time_range("time", day_start(window_from), day_start(window_to + timedelta(days=1)))
+    )
+    fresh = activity_profile(recent, as_of, window_from, window_to, by=("source",))
+    earlier = stored.where(F.col("first_time") < ts_lit(as_of)).select(
+        "service", "source", "user_id", "first_time", *[F.lit(None).cast("bigint").alias(w) for w in _words(fresh)]
+    )
+    return merge_profiles(fresh.unionByName(earlier), keys=("service", "source", "user_id"))
+
+
 def _words(profile: DataFrame) -> list[str]:
     return sorted((c for c in profile.columns if c[0] == "w" and c[1:].isdigit()), key=lambda c: int(c[1:]))
 

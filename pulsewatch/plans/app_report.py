@@ -271,7 +271,9 @@ class AppReportInputs:
     * ``stats``: per-service users, intersections, unions and events of ``D-1``, ``D-2``
       and ``D-8`` (one aggregation over three days of rows);
     * ``profile``: one row per ``(service, source, user)`` over the whole history, with the
-      first event time and the active days of the last two weeks (one aggregation);
+      first event time and the active days of the last two weeks (one aggregation); given a
+      maintained first-seen table, only rows that landed since it was last merged and the
+      last two weeks of rows are read;
     * ``new_by_day``: new users per day, derived from the profile.
 
     Every headline number, comparison, cohort curve and acquisition count of the report is
@@ -280,14 +282,17 @@ class AppReportInputs:
     several results read it.
     """
 
-    def __init__(self, act: DataFrame, as_of):
+    def __init__(self, act: DataFrame, as_of, first_seen: DataFrame | None = None, open_from=None):
         d = as_of.date()
+        window = (d - timedelta(days=14), d - timedelta(days=1))
         self.as_of = as_of
         self.days = audience.offset_days(as_of, audience.DEFAULT_OFFSETS)
         self.stats = audience.service_stats_for_days(act, self.days).checkpoint()
-        self.profile = cohorts.activity_profile(
-            act, as_of, d - timedelta(days=14), d - timedelta(days=1), by=("source",)
-        ).checkpoint()
+        if first_seen is None:
+            profile = cohorts.activity_profile(act, as_of, *window, by=("source",))
+        else:
+            profile = cohorts.profile_with_stored_first_seen(first_seen, act, as_of, *window, open_from)
+        self.profile = profile.checkpoint()
         self.users = cohorts.merge_profiles(self.profile)
         self.new_by_day = cohorts.new_users_by_day(cohorts.first_days_from_profile(self.users)).checkpoint()
 

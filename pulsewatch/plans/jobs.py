@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsewatch.functions import resolve_as_of
+from pulsewatch.functions import day_start, resolve_as_of
 from pulsewatch.operators import anomaly, buckets, charts, feed, hourly, text
 from pulsewatch.plans.app_report import AppReportInputs
+from pulsewatch.plans import maintenance
 from pulsewatch.plans.common import load_activity
 from pulsewatch.sources.logs import read_metric_rules
 from pulsewatch.sources.outbox import REPORTS_CHANNEL, merge_keyed, merge_outbox, outbox_messages
@@ -90,12 +91,33 @@ def app_report_messages(headline: DataFrame, comparison: DataFrame, as_of) -> Da
     return outbox_messages("app_report", REPORTS_CHANNEL, F.date_format("day", "yyyy-MM-dd"), F.lit(None), rendered)
 
 
-def app_report_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_root: str | None = None, charts_root: str | None = None) -> DataFrame:
+def report_inputs(spark: SparkSession, tables_dir: str, act: DataFrame, as_of, first_seen_root: str | None) -> AppReportInputs:
+    """Report aggregates built on the maintained first-seen table.
+
+    Every run first merges the landed days that closed since the last run (landing days
+    before the report date), so a daily run reads one new day of rows for first-seen dates
+    instead of the whole history; rows landed since then are read from the logs.
+    """
+    root = first_seen_root or job_root(spark, tables_dir, "report_first_seen")
+    closed = day_start(as_of.date())
+    maintenance.merge_closed_increments(spark, act, root, closed)
+    stored = maintenance.read_user_first_seen_by_source(spark, root)
+    return AppReportInputs(act, as_of, stored, open_from=closed)
+
+
+def app_report_job(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=None,
+    outbox_root: str | None = None,
+    charts_root: str | None = None,
+    first_seen_root: str | None = None,
+) -> DataFrame:
     """Headline numbers and per-service comparison; delivers the report text and stores its charts."""
     as_of = resolve_as_of(spark, as_of)
     outbox_root, charts_root = _roots(spark, tables_dir, outbox_root, charts_root)
     act = load_activity(spark, tables_dir)
-    inputs = AppReportInputs(act, as_of)
+    inputs = report_inputs(spark, tables_dir, act, as_of, first_seen_root)
     headline, comparison = inputs.headline(), inputs.comparison()
     merge_outbox(spark, app_report_messages(headline, comparison, as_of), outbox_root)
     chart = charts.app_chart_data(inputs.acquisition(), inputs.week_over_week(), hourly.hourly_active_by_os(act, as_of)).select(
@@ -161,14 +183,16 @@ def anomaly_alert_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_r
 # All messages of one run.
 
 
-def notification_outbox_upsert(spark: SparkSession, tables_dir: str, as_of=None, outbox_root: str | None = None) -> DataFrame:
+def notification_outbox_upsert(
+    spark: SparkSession, tables_dir: str, as_of=None, outbox_root: str | None = None, first_seen_root: str | None = None
+) -> DataFrame:
     """Merge the feed report, application report and alert texts of one run into the outbox."""
     as_of = resolve_as_of(spark, as_of)
     root = outbox_root or job_root(spark, tables_dir, "notification_outbox")
     act = load_activity(spark, tables_dir)
     rules = read_metric_rules(spark, tables_dir)
     daily = feed.feed_daily_metrics(act, as_of, 1).checkpoint()
-    inputs = AppReportInputs(act, as_of)
+    inputs = report_inputs(spark, tables_dir, act, as_of, first_seen_root)
     headline, comparison = inputs.headline(), inputs.comparison()
     verdicts = last_verdicts(alert_run(act, rules, as_of))
     messages = (

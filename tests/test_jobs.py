@@ -180,3 +180,20 @@ def test_quality_report_by_landed_day_equals_full_report(spark, small):
     day = ingest.activity_quality_report(spark, small, landed_from="2026-12-20", landed_to="2026-12-21").collect()
     assert day and all(full[(r.service, r.landed)] == r for r in day)
     assert {str(r.landed) for r in day} <= {"2026-12-20", "2026-12-21"}
+
+
+def test_stored_first_seen_gives_the_full_scan_profile(spark, small, scratch_dir):
+    from pulsewatch.functions import day_start, to_datetime
+    from pulsewatch.plans.app_report import AppReportInputs
+
+    act = load_activity(spark, small)
+    root = f"{scratch_dir}/first_seen"
+    # A later run stored every landed day up to 2026-12-31 before this earlier report runs.
+    for as_of in ("2026-12-31 05:30:00", "2026-12-20 11:00:00", "2026-12-25 11:00:00"):
+        as_of = to_datetime(as_of)
+        maintenance.merge_closed_increments(spark, act, root, day_start(as_of.date()))
+        stored = maintenance.read_user_first_seen_by_source(spark, root)
+        maintained = AppReportInputs(act, as_of, stored, open_from=day_start(as_of.date()))
+        full = AppReportInputs(act, as_of)
+        assert as_multiset(maintained.profile.collect()) == as_multiset(full.profile.collect())
+        assert as_multiset(maintained.comparison().collect()) == as_multiset(full.comparison().collect())
