@@ -48,7 +48,7 @@ def _store_charts(spark: SparkSession, rows: DataFrame, root: str) -> None:
     for field in CHART_SCHEMA.fields:
         if field.name not in rows.columns:
             rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
-    merge_keyed(spark, rows, root, CHART_KEYS, CHART_SCHEMA)
+    merge_keyed(spark, rows, root, CHART_KEYS, CHART_SCHEMA, return_table=False)
 
 
 # ---------------------------------------------------------------------------------------
@@ -65,7 +65,7 @@ def feed_report_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_roo
     as_of = resolve_as_of(spark, as_of)
     outbox_root, charts_root = _roots(spark, tables_dir, outbox_root, charts_root)
     daily = feed.feed_daily_metrics(load_activity(spark, tables_dir), as_of).checkpoint()
-    merge_outbox(spark, feed_report_messages(daily, as_of), outbox_root)
+    merge_outbox(spark, feed_report_messages(daily, as_of), outbox_root, return_table=False)
     period = (as_of.date()).isoformat()
     chart = charts.feed_chart_data(daily).select(
         F.lit("feed_report").alias("report"),
@@ -119,7 +119,7 @@ def app_report_job(
     act = load_activity(spark, tables_dir)
     inputs = report_inputs(spark, tables_dir, act, as_of, first_seen_root)
     headline, comparison = inputs.headline(), inputs.comparison()
-    merge_outbox(spark, app_report_messages(headline, comparison, as_of), outbox_root)
+    merge_outbox(spark, app_report_messages(headline, comparison, as_of), outbox_root, return_table=False)
     chart = charts.app_chart_data(inputs.acquisition(), inputs.week_over_week(), hourly.hourly_active_by_os(act, as_of)).select(
         F.lit("app_report").alias("report"), F.lit(as_of.date().isoformat()).alias("period"), "panel", "series", "x", "value"
     )
@@ -166,7 +166,7 @@ def anomaly_alert_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_r
     rules = read_metric_rules(spark, tables_dir)
     judged = alert_run(load_activity(spark, tables_dir), rules, as_of)
     verdicts = last_verdicts(judged)
-    merge_outbox(spark, alert_messages(verdicts, rules), outbox_root)
+    merge_outbox(spark, alert_messages(verdicts, rules), outbox_root, return_table=False)
     chart = charts.alert_chart_data(judged, verdicts).select(
         F.lit("alert").alias("report"),
         F.date_format(F.max("ts").over(Window.partitionBy("metric")), "yyyy-MM-dd HH:mm").alias("period"),

@@ -35,8 +35,14 @@ def message_id(kind, period, metric):
     return F.sha2(F.concat_ws("|", kind, period, F.coalesce(metric, F.lit(""))), 256)
 
 
-def merge_keyed(spark: SparkSession, rows: DataFrame, root: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Append the rows of ``rows`` whose ``keys`` are not stored under ``root``; returns the table."""
+def merge_keyed(
+    spark: SparkSession, rows: DataFrame, root: str, keys: Sequence[str], schema: T.StructType, return_table: bool = True
+) -> DataFrame | None:
+    """Append the rows of ``rows`` whose ``keys`` are not stored under ``root``.
+
+    Returns the whole stored table, or nothing when ``return_table`` is false (which spares
+    listing the stored batches again).
+    """
     stored = read_batches(spark, root, schema)
     # Null-safe key match: a NULL key part (such as a report's metric) matches itself.
     fresh = (
@@ -56,7 +62,7 @@ def merge_keyed(spark: SparkSession, rows: DataFrame, root: str, keys: Sequence[
             append_batch(fresh, root)
     finally:
         fresh.unpersist()
-    return read_batches(spark, root, schema)
+    return read_batches(spark, root, schema) if return_table else None
 
 
 def outbox_messages(kind, channel, period, metric, texts: DataFrame) -> DataFrame:
@@ -73,6 +79,6 @@ def outbox_messages(kind, channel, period, metric, texts: DataFrame) -> DataFram
     )
 
 
-def merge_outbox(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
-    """Add new messages to the outbox under ``root``; returns the whole outbox."""
-    return merge_keyed(spark, messages, root, ["message_id"], OUTBOX_SCHEMA)
+def merge_outbox(spark: SparkSession, messages: DataFrame, root: str, return_table: bool = True) -> DataFrame | None:
+    """Add new messages to the outbox under ``root``; returns the whole outbox unless told not to."""
+    return merge_keyed(spark, messages, root, ["message_id"], OUTBOX_SCHEMA, return_table)

@@ -59,11 +59,11 @@ def run_stream_alerts(spark: SparkSession, bucket_sink: str, out_root: str, a: f
         new_ts = batch.select("ts").distinct()
         stored = spark.read.parquet(bucket_sink)
         found = judge_new_buckets(stored, new_ts, a, n).checkpoint()
-        merge_keyed(spark, found, alerts_root, ["metric", "ts"], ALERT_SCHEMA)
+        merge_keyed(spark, found, alerts_root, ["metric", "ts"], ALERT_SCHEMA, return_table=False)
         messages = outbox_messages(
             "alert", ALERTS_CHANNEL, F.date_format("ts", "yyyy-MM-dd HH:mm"), F.col("metric"), text.alert_text(found)
         )
-        merge_outbox(spark, messages, outbox_root)
+        merge_outbox(spark, messages, outbox_root, return_table=False)
 
     query = (
         spark.readStream.schema(bucket_schema)

@@ -89,3 +89,26 @@ def test_job_returns_verdict_per_enabled_rule(spark, tables, scratch_dir):
         f = flags[r.metric]
         assert (r.ts, r.value, r.alert) == (f.ts, f.value, f.alert)
         assert (r.direction is None) == (r.alert == 0)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        app_report.service_metrics_history,
+        app_report.user_first_seen,
+        app_report.hourly_active_history,
+        app_report.cohort_retention_matrix,
+        app_report.audience_overlap_sets,
+        alerts.metrics_15m_history,
+    ],
+)
+def test_user_level_shuffles_follow_partial_aggregation(spark, tables, query):
+    """A very active account reaches each user-keyed shuffle as at most one row per task."""
+    lines = [line for line in plan_text(query(spark, tables)).split("\n") if line.strip()]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "user_id" in line]
+    assert exchanges
+    for i in exchanges:
+        # The map-side aggregate (partial functions, or key-only deduplication for a
+        # distinct count) sits directly below the shuffle.
+        child = lines[i + 1]
+        assert "HashAggregate" in child, child
