@@ -174,3 +174,54 @@ def daily_alert_counts(verdicts: DataFrame) -> DataFrame:
             F.count_if(is_alert & (F.col("direction") == FLAT)).alias("flats"),
         )
     )
+
+
+def rule_grid_alert_counts(series: DataFrame, widths: Sequence[float], sizes: Sequence[int]) -> DataFrame:
+    """``metric, a, n`` and the replayed alert load of every band width and window size.
+
+    Each setting judges every row as if it were the latest (trailing smoothing), as a live
+    run with that rule would have. Quartiles depend only on ``n``, so each window size is
+    one pass over the (small, aggregated) series that carries every width as its own band
+    columns; the per-row band arithmetic is exactly that of :func:`replay_verdicts`.
+    """
+    w = _window(("metric",))
+    parts = []
+    for n in sizes:
+        prev = w.rowsBetween(-n, -1)
+        frame = w.rowsBetween(-(n // 2), 0)
+        base = series.withColumn(
+            "_q", F.when(F.count("value").over(prev) == n, F.percentile(F.col("value"), [0.25, 0.75]).over(prev))
+        ).withColumn("prev_value", F.lag("value").over(w))
+        q25, q75 = F.col("_q")[0], F.col("_q")[1]
+        verdicts = []
+        for i, a in enumerate(widths):
+            a = float(a)
+            low = F.avg(q25 - F.lit(a) * (q75 - q25)).over(frame)
+            high = F.avg(q75 + F.lit(a) * (q75 - q25)).over(frame)
+            base = base.withColumn(f"_lo{i}", low).withColumn(f"_hi{i}", high)
+            lo, hi, v = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col("value")
+            alert = alert_flag(v, lo, hi)
+            verdicts.append(
+                F.struct(
+                    F.lit(a).alias("a"),
+                    (v.isNotNull() & lo.isNotNull() & hi.isNotNull()).alias("judged"),
+                    (alert == 1).alias("is_alert"),
+                    F.when(alert == 1, direction(v, F.col("prev_value"))).alias("direction"),
+                )
+            )
+        rows = base.select("metric", F.inline(F.array(*verdicts)))
+        is_alert = F.col("is_alert")
+        parts.append(
+            rows.groupBy("metric", "a").agg(
+                F.count(F.lit(1)).alias("buckets"),
+                F.count_if("judged").alias("judged"),
+                F.count_if(is_alert).alias("alerts"),
+                F.count_if(is_alert & (F.col("direction") == PEAK)).alias("peaks"),
+                F.count_if(is_alert & (F.col("direction") == DIP)).alias("dips"),
+                F.count_if(is_alert & (F.col("direction") == FLAT)).alias("flats"),
+            ).select("metric", "a", F.lit(int(n)).alias("n"), "buckets", "judged", "alerts", "peaks", "dips", "flats")
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

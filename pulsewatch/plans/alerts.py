@@ -231,3 +231,22 @@ def late_arrivals_by_bucket(spark: SparkSession, tables_dir: str, delay_minutes:
     """Rows per service and 15-minute bucket that landed after the bucket closed (plus a delay)."""
     return buckets.late_arrivals_by_bucket(_act(spark, tables_dir), delay_minutes).orderBy("service", "ts")
 
+
+
+def alert_rule_tuning(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=None,
+    widths=(1.5, 2.0, 2.5, 3.0),
+    sizes=(5, 7, 11),
+    history_start=HISTORY_START,
+) -> DataFrame:
+    """Replayed alerts per metric for a grid of band widths ``a`` and window sizes ``n``.
+
+    Helps choose the alert rules: how many buckets each setting would have flagged over the
+    whole history, and in which direction. The bucket history is aggregated from the logs
+    once and checkpointed; every setting then runs on that small series.
+    """
+    history = buckets.metrics_15m_history(_act(spark, tables_dir), resolve_as_of(spark, as_of), to_datetime(history_start))
+    series = buckets.metric_series_long(history).checkpoint()
+    return anomaly.rule_grid_alert_counts(series, widths, sizes).orderBy("metric", "n", "a")

@@ -127,3 +127,20 @@ def test_per_rule_width_and_size(spark):
     x = {(r.metric, r.ts): (r.low, r.high) for r in anomaly.detect(series.where("metric = 'x'"), 2.0, 7).collect()}
     y = {(r.metric, r.ts): (r.low, r.high) for r in anomaly.detect(series.where("metric = 'y'"), 3.0, 5).collect()}
     assert got == {**x, **y}
+
+
+def test_rule_grid_counts_match_brute_force(spark):
+    rng = random.Random(21)
+    values = [None if rng.random() < 0.03 else float(rng.randint(0, 40)) for _ in range(120)]
+    df = series_frame(spark, values)
+    got = {(r.a, r.n): r for r in anomaly.rule_grid_alert_counts(df, [1.0, 2.5], [3, 7]).collect()}
+    for (a, n), row in got.items():
+        bands = brute_force(values, a, n, centred=False)
+        judged = alerts = 0
+        for v, (lo, hi) in zip(values, bands):
+            if v is None or lo is None or hi is None:
+                continue
+            judged += 1
+            alerts += round(v, 9) < round(lo, 9) or round(v, 9) > round(hi, 9)
+        assert (row.buckets, row.judged, row.alerts) == (len(values), judged, alerts)
+        assert row.peaks + row.dips + row.flats == row.alerts
