@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pulsewatch.functions import day_start, in_time_range, resolve_as_of
 from pulsewatch.operators import audience, charts, cohorts, hourly, text
-from pulsewatch.plans.common import load_activity
+from pulsewatch.plans.common import load_activity, run_concurrently
 
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the default report time.
@@ -287,12 +287,12 @@ class AppReportInputs:
         window = (d - timedelta(days=14), d - timedelta(days=1))
         self.as_of = as_of
         self.days = audience.offset_days(as_of, audience.DEFAULT_OFFSETS)
-        self.stats = audience.service_stats_for_days(act, self.days).checkpoint()
         if first_seen is None:
             profile = cohorts.activity_profile(act, as_of, *window, by=("source",))
         else:
             profile = cohorts.profile_with_stored_first_seen(first_seen, act, as_of, *window, open_from)
-        self.profile = profile.checkpoint()
+        stats = audience.service_stats_for_days(act, self.days)
+        self.stats, self.profile = run_concurrently(stats.checkpoint, profile.checkpoint)
         self.users = cohorts.merge_profiles(self.profile)
         self.new_by_day = cohorts.new_users_by_day(cohorts.first_days_from_profile(self.users)).checkpoint()
 

@@ -17,7 +17,7 @@ from pulsewatch.functions import day_start, resolve_as_of
 from pulsewatch.operators import anomaly, buckets, charts, feed, hourly, text
 from pulsewatch.plans.app_report import AppReportInputs
 from pulsewatch.plans import maintenance
-from pulsewatch.plans.common import load_activity
+from pulsewatch.plans.common import load_activity, run_concurrently
 from pulsewatch.sources.logs import read_metric_rules
 from pulsewatch.sources.outbox import REPORTS_CHANNEL, merge_keyed, merge_outbox, outbox_messages
 from pulsewatch.sources.storage import job_root
@@ -65,7 +65,6 @@ def feed_report_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_roo
     as_of = resolve_as_of(spark, as_of)
     outbox_root, charts_root = _roots(spark, tables_dir, outbox_root, charts_root)
     daily = feed.feed_daily_metrics(load_activity(spark, tables_dir), as_of).checkpoint()
-    merge_outbox(spark, feed_report_messages(daily, as_of), outbox_root, return_table=False)
     period = (as_of.date()).isoformat()
     chart = charts.feed_chart_data(daily).select(
         F.lit("feed_report").alias("report"),
@@ -77,7 +76,10 @@ def feed_report_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_roo
         "label",
         "y_max",
     )
-    _store_charts(spark, chart, charts_root)
+    run_concurrently(
+        lambda: merge_outbox(spark, feed_report_messages(daily, as_of), outbox_root, return_table=False),
+        lambda: _store_charts(spark, chart, charts_root),
+    )
     return daily.orderBy("day")
 
 
@@ -119,11 +121,13 @@ def app_report_job(
     act = load_activity(spark, tables_dir)
     inputs = report_inputs(spark, tables_dir, act, as_of, first_seen_root)
     headline, comparison = inputs.headline(), inputs.comparison()
-    merge_outbox(spark, app_report_messages(headline, comparison, as_of), outbox_root, return_table=False)
     chart = charts.app_chart_data(inputs.acquisition(), inputs.week_over_week(), hourly.hourly_active_by_os(act, as_of)).select(
         F.lit("app_report").alias("report"), F.lit(as_of.date().isoformat()).alias("period"), "panel", "series", "x", "value"
     )
-    _store_charts(spark, chart, charts_root)
+    run_concurrently(
+        lambda: merge_outbox(spark, app_report_messages(headline, comparison, as_of), outbox_root, return_table=False),
+        lambda: _store_charts(spark, chart, charts_root),
+    )
     app_rows = headline.unpivot([], ["activity", "dau", "new_users"], "metric", "current").select(
         "metric",
         F.lit("app").alias("service"),
@@ -166,7 +170,6 @@ def anomaly_alert_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_r
     rules = read_metric_rules(spark, tables_dir)
     judged = alert_run(load_activity(spark, tables_dir), rules, as_of)
     verdicts = last_verdicts(judged)
-    merge_outbox(spark, alert_messages(verdicts, rules), outbox_root, return_table=False)
     chart = charts.alert_chart_data(judged, verdicts).select(
         F.lit("alert").alias("report"),
         F.date_format(F.max("ts").over(Window.partitionBy("metric")), "yyyy-MM-dd HH:mm").alias("period"),
@@ -175,7 +178,10 @@ def anomaly_alert_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_r
         F.date_format("ts", "yyyy-MM-dd HH:mm").alias("x"),
         "value",
     )
-    _store_charts(spark, chart, charts_root)
+    run_concurrently(
+        lambda: merge_outbox(spark, alert_messages(verdicts, rules), outbox_root, return_table=False),
+        lambda: _store_charts(spark, chart, charts_root),
+    )
     return verdicts
 
 
@@ -191,10 +197,13 @@ def notification_outbox_upsert(
     root = outbox_root or job_root(spark, tables_dir, "notification_outbox")
     act = load_activity(spark, tables_dir)
     rules = read_metric_rules(spark, tables_dir)
-    daily = feed.feed_daily_metrics(act, as_of, 1).checkpoint()
-    inputs = report_inputs(spark, tables_dir, act, as_of, first_seen_root)
+    daily, inputs, judged = run_concurrently(
+        feed.feed_daily_metrics(act, as_of, 1).checkpoint,
+        lambda: report_inputs(spark, tables_dir, act, as_of, first_seen_root),
+        lambda: alert_run(act, rules, as_of),
+    )
     headline, comparison = inputs.headline(), inputs.comparison()
-    verdicts = last_verdicts(alert_run(act, rules, as_of))
+    verdicts = last_verdicts(judged)
     messages = (
         feed_report_messages(daily, as_of)
         .unionByName(app_report_messages(headline, comparison, as_of))
