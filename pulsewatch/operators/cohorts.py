@@ -54,6 +54,22 @@ def user_first_days_wide(activity: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def first_days_from_user_days(user_days: DataFrame) -> DataFrame:
+    """``user_id, feed_first, msg_first`` from a per-``(day, user)`` event count table.
+
+    Taken over the days before a report day, this equals the first days over the rows
+    before the report time for every day before the report day, and it reuses the
+    aggregate that the daily numbers are computed from.
+    """
+    # The unknown user is excluded inside the aggregate rather than by a filter, so the plan
+    # below stays identical to the daily numbers' and their shuffle is reused.
+    known = F.col("user_id").isNotNull()
+    return user_days.groupBy("user_id").agg(
+        F.min(F.when(known & (F.col("feed_events") > 0), F.col("day"))).alias("feed_first"),
+        F.min(F.when(known & (F.col("msg_events") > 0), F.col("day"))).alias("msg_first"),
+    )
+
+
 def new_users_by_day(first_days: DataFrame) -> DataFrame:
     """``day, app_new, feed_new, msg_new, both_new`` for every day that is someone's first day.
 

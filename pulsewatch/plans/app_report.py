@@ -410,8 +410,11 @@ def audience_overlap_sets(spark: SparkSession, tables_dir: str, as_of=None) -> D
 def _history_parts(spark: SparkSession, tables_dir: str, as_of):
     act = _act(spark, tables_dir)
     before = act.where(in_time_range("time", None, day_start(as_of.date())))
-    stats = audience.service_day_stats(audience.user_day_events(before))
-    new = cohorts.new_users_by_day(cohorts.user_first_days_wide(act, as_of))
+    # One per-(day, user) aggregate feeds both the daily numbers and the first days; the
+    # second use reuses its shuffle instead of scanning the logs again.
+    user_days = audience.user_day_events(before)
+    stats = audience.service_day_stats(user_days)
+    new = cohorts.new_users_by_day(cohorts.first_days_from_user_days(user_days))
     # Both sides hold one row per logged day.
     return stats.join(new, "day", "left")
 
