@@ -282,7 +282,7 @@ class AppReportInputs:
     several results read it.
     """
 
-    def __init__(self, act: DataFrame, as_of, first_seen: DataFrame | None = None, open_from=None):
+    def __init__(self, act: DataFrame, as_of, first_seen: DataFrame | None = None, open_from=None, materialize: bool = True):
         d = as_of.date()
         window = (d - timedelta(days=14), d - timedelta(days=1))
         self.as_of = as_of
@@ -292,9 +292,14 @@ class AppReportInputs:
         else:
             profile = cohorts.profile_with_stored_first_seen(first_seen, act, as_of, *window, open_from)
         stats = audience.service_stats_for_days(act, self.days)
-        self.stats, self.profile = run_concurrently(stats.checkpoint, profile.checkpoint)
+        if materialize:
+            self.stats, self.profile = run_concurrently(stats.checkpoint, profile.checkpoint)
+        else:
+            # One query plan: repeated uses of the same aggregate become reused shuffles.
+            self.stats, self.profile = stats, profile
         self.users = cohorts.merge_profiles(self.profile)
-        self.new_by_day = cohorts.new_users_by_day(cohorts.first_days_from_profile(self.users)).checkpoint()
+        new_by_day = cohorts.new_users_by_day(cohorts.first_days_from_profile(self.users))
+        self.new_by_day = new_by_day.checkpoint() if materialize else new_by_day
 
     def comparison(self) -> DataFrame:
         return text.period_comparison(
@@ -380,26 +385,19 @@ def service_new_users(spark: SparkSession, tables_dir: str, as_of=None, offsets=
 def period_comparison(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """DAU, new users and events per user of yesterday next to the day before and a week before."""
     as_of = resolve_as_of(spark, as_of)
-    act = _act(spark, tables_dir)
-    return text.period_comparison(
-        audience.service_dau(act, as_of),
-        cohorts.service_new_users(act, as_of),
-        audience.service_activity_per_user(act, as_of),
-        as_of,
-    ).orderBy(*text.comparison_order())
+    inputs = AppReportInputs(_act(spark, tables_dir), as_of, materialize=False)
+    return inputs.comparison().orderBy(*text.comparison_order())
 
 
 def app_report_text(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The application report message for yesterday."""
     as_of = resolve_as_of(spark, as_of)
-    act = _act(spark, tables_dir)
-    return text.app_report_text(
-        audience.app_total_activity(act, as_of),
-        audience.app_dau(act, as_of),
-        cohorts.app_new_users(act, as_of),
-        period_comparison(spark, tables_dir, as_of),
-        as_of,
+    inputs = AppReportInputs(_act(spark, tables_dir), as_of, materialize=False)
+    report_day = F.lit(as_of.date()).cast("date")
+    rendered = text.render_app_reports(
+        inputs.headline().withColumn("report_day", report_day), inputs.comparison().withColumn("report_day", report_day)
     )
+    return rendered.select("day", "text")
 
 
 def audience_overlap_sets(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
