@@ -83,7 +83,10 @@ def ingest_activity(spark: SparkSession, tables_dir: str, out_root: str | None =
     if existing:
         return existing
     path = new_snapshot_path(root, key)
-    tagged_for_storage(feed, msg).write.mode("errorifexists").partitionBy("status", "day").parquet(path)
+    # Rebalancing by the partition columns lets adaptive execution write evenly sized files
+    # per day (a hot day is split, small days are merged) instead of one file per task and day.
+    rows = tagged_for_storage(feed, msg).hint("rebalance", "status", "day")
+    rows.write.mode("errorifexists").partitionBy("status", "day").parquet(path)
     return path
 
 
