@@ -278,8 +278,9 @@ class AppReportInputs:
 
     Every headline number, comparison, cohort curve and acquisition count of the report is
     derived from these, so the logs are scanned twice per run however many numbers the
-    report holds. The profile is checkpointed into the shared checkpoint folder because
-    several results read it.
+    report holds. A job that writes several results from them checkpoints them into the
+    shared checkpoint folder (``materialize``); a single query keeps one lazy plan, in which
+    the repeated aggregates become reused shuffles.
     """
 
     def __init__(self, act: DataFrame, as_of, first_seen: DataFrame | None = None, open_from=None, materialize: bool = True):
@@ -339,8 +340,6 @@ class AppReportInputs:
         return cohorts.retention_week_over_week(current, previous, self.as_of)
 
 
-
-
 def _act(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_activity(spark, tables_dir)
 
