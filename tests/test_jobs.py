@@ -197,3 +197,28 @@ def test_stored_first_seen_gives_the_full_scan_profile(spark, small, scratch_dir
         full = AppReportInputs(act, as_of)
         assert as_multiset(maintained.profile.collect()) == as_multiset(full.profile.collect())
         assert as_multiset(maintained.comparison().collect()) == as_multiset(full.comparison().collect())
+
+
+def test_alert_job_uses_each_rule(spark, small, scratch_dir):
+    from pulsewatch.functions import resolve_as_of
+    from pulsewatch.operators import anomaly, buckets
+    from pulsewatch.sources.logs import METRIC_RULES_SCHEMA
+
+    folder = f"{scratch_dir}/tables"
+    for name in ("feed_actions", "message_actions"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    rules = [
+        ("views", 3.0, 5, True, "views-channel", "made-up rule for the test"),
+        ("likes", 2.0, 7, False, "alerts", "disabled"),
+        ("feed_users", 1.0, 3, True, "alerts", "narrow band"),
+    ]
+    spark.createDataFrame(rules, METRIC_RULES_SCHEMA).write.parquet(f"{folder}/metric_rules.parquet")
+    rows = {r.metric: r for r in jobs.anomaly_alert_job(spark, folder, outbox_root=f"{scratch_dir}/o", charts_root=f"{scratch_dir}/c").collect()}
+    assert set(rows) == {"views", "feed_users"}
+    series = buckets.metric_series_long(buckets.app_metrics_15m(load_activity(spark, folder), resolve_as_of(spark, None)))
+    for metric, a, n in (("views", 3.0, 5), ("feed_users", 1.0, 3)):
+        judged = anomaly.detect(series.where(F.col("metric") == metric), a, n)
+        last = anomaly.last_rows(judged).collect()[0]
+        assert (rows[metric].low, rows[metric].high, rows[metric].alert) == (last.low, last.high, last.alert)
+    stored = read_batches(spark, f"{scratch_dir}/o", OUTBOX_SCHEMA).collect()
+    assert all(r.channel == ("views-channel" if r.metric == "views" else "alerts") for r in stored)
