@@ -67,20 +67,34 @@ def streamed_bucket_metrics(activity: DataFrame, delay_minutes: int = 15, histor
     )
 
 
-def run_stream_metrics(spark: SparkSession, tables_dir: str, out_root: str, delay_minutes: int = 15, max_files: int | None = None) -> str:
-    """Process every available row, append newly closed buckets to the sink; returns the sink path."""
-    sink = f"{out_root}/buckets"
-    query = (
+def start_stream_metrics(
+    spark: SparkSession,
+    tables_dir: str,
+    out_root: str,
+    delay_minutes: int = 15,
+    max_files: int | None = None,
+    every: str | None = None,
+):
+    """Start the bucket stream; returns the running query.
+
+    With ``every`` (such as ``"1 minute"``) the stream keeps running and picks up new log
+    files at that interval; without it, it processes what is available and stops.
+    """
+    writer = (
         streamed_bucket_metrics(stream_logs(spark, tables_dir, max_files), delay_minutes)
         .writeStream.format("parquet")
         .outputMode("append")
-        .option("path", sink)
+        .option("path", f"{out_root}/buckets")
         .option("checkpointLocation", f"{out_root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return sink
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_stream_metrics(spark: SparkSession, tables_dir: str, out_root: str, delay_minutes: int = 15, max_files: int | None = None) -> str:
+    """Process every available row, append newly closed buckets to the sink; returns the sink path."""
+    start_stream_metrics(spark, tables_dir, out_root, delay_minutes, max_files).awaitTermination()
+    return f"{out_root}/buckets"
 
 
 def read_stream_buckets(spark: SparkSession, sink: str) -> DataFrame:

@@ -92,3 +92,28 @@ def test_stream_ingest_equals_batch_after_restart(spark, small, scratch_dir):
     assert as_multiset(good) == as_multiset(ingest.read_ingested(spark, snapshot, "good").collect())
     expected_bad = ingest.read_ingested(spark, snapshot, "quarantine").select("service", "reason").collect()
     assert as_multiset(bad) == as_multiset(expected_bad)
+
+
+def test_continuous_stream_emits_the_same_buckets(spark, small, scratch_dir):
+    folder = split_logs(spark, small, f"{scratch_dir}/logs", range(0, 2))
+    root = f"{scratch_dir}/running"
+    query = stream_metrics.start_stream_metrics(spark, folder, root, max_files=1, every="1 second")
+    try:
+        query.processAllAvailable()
+        split_logs(spark, small, folder, range(2, 3))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    running = spark.read.parquet(f"{root}/buckets").collect()
+    assert running and len({r.ts for r in running}) == len(running)
+    # Each emitted count lies between the count over rows that landed within the delay of
+    # their event time and the count over all rows of the bucket.
+    act = load_activity(spark, small)
+    start, end = to_datetime("2026-11-19"), to_datetime("2027-01-01")
+    every = {r.ts: r for r in buckets.metrics_15m_history(act, end, start).collect()}
+    on_time_rows = act.where(F.col("ingested_at") <= F.col("time") + F.expr("INTERVAL 15 MINUTES"))
+    on_time = {r.ts: r for r in buckets.metrics_15m_history(on_time_rows, end, start).collect()}
+    for r in running:
+        low = on_time.get(r.ts)
+        for name in ("feed_users", "views", "likes", "messages_users", "messages_sent"):
+            assert (getattr(low, name) if low else 0) <= getattr(r, name) <= getattr(every[r.ts], name)
