@@ -73,3 +73,18 @@ def dau_approx(activity: DataFrame, as_of: datetime, days: int = 7, rsd: float =
             F.count_distinct("user_id").alias("dau_exact"),
         )
     )
+
+
+def feed_daily_metrics_by_segment(activity: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
+    """``day, source, os, dau, views, likes, ctr`` for ``D-days..D-1``, segments as stored.
+
+    ``source`` and ``os`` are grouped exactly as logged (other spellings and NULL are their
+    own segments). A user whose rows carry two sources counts in both segments.
+    """
+    d = as_of.date()
+    rows = feed_only(activity).where(in_time_range("time", day_start(d - timedelta(days=days)), day_start(d)))
+    return (
+        rows.groupBy(day_of("time").alias("day"), "source", "os")
+        .agg(*_kpi_aggregates())
+        .withColumn("ctr", safe_div(F.col("likes"), F.col("views")))
+    )

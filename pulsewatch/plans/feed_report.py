@@ -35,6 +35,18 @@ FEED_METRICS_HISTORY_SQL = FEED_DAILY_METRICS_SQL.replace(
     "BETWEEN DATE '2026-12-24' AND DATE '2026-12-30'", "< DATE '2026-12-31'"
 )
 
+FEED_METRICS_BY_SEGMENT_SQL = """
+SELECT CAST(time AS DATE) AS day, source, os,
+       count(DISTINCT user_id) AS dau,
+       count(*) FILTER (WHERE user_id IS NOT NULL AND action = 'view') AS views,
+       count(*) FILTER (WHERE user_id IS NOT NULL AND action = 'like') AS likes,
+       CAST(count(*) FILTER (WHERE user_id IS NOT NULL AND action = 'like') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE user_id IS NOT NULL AND action = 'view'), 0) AS ctr
+FROM feed_actions
+WHERE CAST(time AS DATE) BETWEEN DATE '2026-12-24' AND DATE '2026-12-30'
+GROUP BY 1, 2, 3
+"""
+
 FEED_REPORT_TEXT_SQL = """
 SELECT day,
        '*Feed report.' || chr(10) || 'Metrics for yesterday (' || strftime(day, '%Y-%m-%d') || '):*' || chr(10)
@@ -79,3 +91,9 @@ def feed_metrics_history(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 def dau_approx(spark: SparkSession, tables_dir: str, as_of=None, days: int = 7) -> DataFrame:
     """Sketch-estimated feed DAU next to the exact count for the days before the report day."""
     return feed.dau_approx(_activity(spark, tables_dir), resolve_as_of(spark, as_of), days).orderBy("day")
+
+
+def feed_metrics_by_segment(spark: SparkSession, tables_dir: str, as_of=None, days: int = 7) -> DataFrame:
+    """Feed KPIs per day for the days before the report day, split by acquisition source and OS."""
+    metrics = feed.feed_daily_metrics_by_segment(_activity(spark, tables_dir), resolve_as_of(spark, as_of), days)
+    return metrics.orderBy("day", "source", "os")

@@ -19,6 +19,7 @@ CASES = [
     ("feed_snapshot", feed_report.feed_snapshot, feed_report.FEED_SNAPSHOT_SQL),
     ("feed_metrics_history", feed_report.feed_metrics_history, feed_report.FEED_METRICS_HISTORY_SQL),
     ("feed_report_text", feed_report.feed_report_text, feed_report.FEED_REPORT_TEXT_SQL),
+    ("feed_metrics_by_segment", feed_report.feed_metrics_by_segment, feed_report.FEED_METRICS_BY_SEGMENT_SQL),
     ("app_total_activity", app_report.app_total_activity, app_report.APP_TOTAL_ACTIVITY_SQL),
     ("app_dau", app_report.app_dau, app_report.APP_DAU_SQL),
     ("app_new_users", app_report.app_new_users, app_report.APP_NEW_USERS_SQL),
