@@ -62,6 +62,8 @@ def test_feed_queries_never_scan_the_message_log(spark, tables):
         alerts.alert_replay_history,
         alerts.alert_text,
         app_report.app_chart_data,
+        feed_report.feed_metrics_by_segment,
+        alerts.alert_rule_tuning,
     ],
 )
 def test_no_python_in_plans(spark, tables, query):
