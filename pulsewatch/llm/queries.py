@@ -51,10 +51,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds personal data, counted by kind."""
     found = personal_data.personal_data(read_table(spark, tables_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in personal_data.BASE_KINDS
-    ]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, kind)) for kind in personal_data.BASE_KINDS]
+    counts = [(F.size("spans") - c).cast("long").alias(f"n_{kind}") for kind, c in zip(personal_data.BASE_KINDS, counts)]
     return found.select(
         "doc_id", *counts,
         F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
