@@ -7,6 +7,7 @@ well, the margin is narrow and the score low.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,6 +24,16 @@ MOST_LANGUAGES = 500
 
 UNDETERMINED = "und"
 
+#: Texts are compared by their letters alone; case, digits and marks say little of a language.
+NOT_LETTERS = re.compile(r"[\W\d_]+")
+
+#: Bytes that are compressed at a time. Behind them a text would be encoded by its own words
+#: instead of the dictionary's.
+PIECE = 2_000
+
+#: A runner-up that needs this part more bytes leaves no doubt.
+CERTAIN = 0.2
+
 
 def language_samples(labelled: DataFrame, chars: int = DICTIONARY_CHARS, chars_of_one: int = SAMPLE_CHARS) -> dict[str, bytes]:
     """A bounded sample of text per language, from rows with ``text`` and ``lang``.
@@ -42,31 +53,40 @@ def language_samples(labelled: DataFrame, chars: int = DICTIONARY_CHARS, chars_o
     )
     if len(drawn) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} languages are labelled")
-    return {r["lang"]: "\n".join(s["sample"] for s in r["samples"])[:chars].encode() for r in drawn}
+    return {r["lang"]: "\n".join(s["sample"] for s in r["samples"])[:chars].encode("utf-8") for r in drawn}
+
+
+def _letters(text: str) -> bytes:
+    return NOT_LETTERS.sub(" ", text.lower()).encode()
 
 
 class Compressors:
     """One compressor per language, each primed with that language's sample."""
 
-    def __init__(self, samples: dict[str, bytes], level: int = 1):
+    def __init__(self, samples: dict[str, bytes]):
         self.languages = sorted(samples)
+        # Short matches count: a language shows in its syllables as much as in its words.
+        how = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_GREEDY, min_match=3, search_log=3, hash_log=16, chain_log=16, window_log=17
+        )
         self.compressors = []
         for language in self.languages:
-            primed = zstandard.ZstdCompressionDict(samples[language], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            primed.precompute_compress(level=level)
-            self.compressors.append(zstandard.ZstdCompressor(dict_data=primed, write_content_size=False))
+            primed = zstandard.ZstdCompressionDict(_letters(samples[language].decode()), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            primed.precompute_compress(compression_params=how)
+            self.compressors.append(zstandard.ZstdCompressor(dict_data=primed, compression_params=how))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and score: twice the part by which the runner-up needs more bytes, at most 1."""
+        """Language, and a score from the margin by which the runner-up needs more bytes."""
         if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        encoded = text.encode()
-        sizes = [len(c.compress(encoded)) for c in self.compressors]
+        letters = _letters(text)
+        pieces = [letters[k : k + PIECE] for k in range(0, len(letters), PIECE)]
+        sizes = [sum(len(c.compress(p)) for p in pieces) for c in self.compressors]
         best = min(range(len(sizes)), key=sizes.__getitem__)
         if len(sizes) == 1:
             return self.languages[0], 1.0
         second = min(size for k, size in enumerate(sizes) if k != best)
-        return self.languages[best], min(1.0, 2.0 * (second - sizes[best]) / second)
+        return self.languages[best], min(1.0, (1 - sizes[best] / second) / CERTAIN)
 
 
 def language_of(text: Column, samples: dict[str, bytes]) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsewatch.llm import fingerprints, language, line_templates, mixing, packing, personal_data, sharding
+from pulsewatch.llm import fingerprints, language, line_templates, mixing, near_vectors, packing, personal_data, sharding, top_scores
 from pulsewatch.llm.common import read_table
 
 #: Length of the training sequences, in tokens.
@@ -81,3 +81,13 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near duplicates that it belongs to."""
     return fingerprints.near_duplicate_groups(read_table(spark, tables_dir, "documents"), words_in_shingle=3, max_bits=3)
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near duplicates among all embeddings: links and component of every vector."""
+    return near_vectors.linked_vectors(read_table(spark, tables_dir, "embeddings"), least_cosine=0.9)
+
+
+def best_matching_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches, by integer inner product, of every hundredth embedding."""
+    return top_scores.top_scores(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
