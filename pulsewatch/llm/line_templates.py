@@ -23,33 +23,38 @@ LEAST_TOKENS = 4
 #: A half that is to stand for a template holds at least so many tokens.
 LEAST_FIXED_TOKENS = 6
 
-#: A whole token with a digit in it.
+#: A whole token with a digit in it, and white space that isn't a single blank or line feed.
 VARIABLE = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9]*[0-9])[^\x20\x09-\x0D]+"
+ODD_SPACE = r"[\x20\x09\x0B-\x0D]*[\x09\x0B-\x0D][\x20\x09\x0B-\x0D]*|\x20{2,}"
 
 
 def line_templates(line: Column) -> Column:
-    """Hashes of the templates that a line may follow; none for a short line.
+    """Hashes of the templates that a masked line may follow; none for a short line.
 
     The first is the template without free fields. Longer lines have two more, of their first
     and of their last half; these have their lowest bit set, the first has not.
     """
-    tokens = F.split(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")), " ")
-
-    def of_leaf(tokens: Column) -> Column:
-        count = F.size(tokens)
-        half = F.floor(count / 2).cast("int")
-        leaf = (count, F.slice(tokens, 1, LEADING_TOKENS))
-        whole = F.xxhash64(*leaf, tokens).bitwiseAND(F.lit(-2))
-        first = F.xxhash64(F.lit(1), *leaf, F.slice(tokens, F.lit(1), half)).bitwiseOR(F.lit(1))
-        last = F.xxhash64(F.lit(2), *leaf, F.slice(tokens, half + 1, count)).bitwiseOR(F.lit(1))
+    count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+    def of_leaf(leaf: Column) -> Column:
+        count, half = leaf["count"], F.floor(leaf["count"] / 2).cast("int")
+        branch = (count, F.substring_index(line, " ", LEADING_TOKENS))
+        whole = F.xxhash64(count, line).bitwiseAND(F.lit(-2))
+        first = F.xxhash64(F.lit(1), *branch, _tokens(line, half)).bitwiseOR(F.lit(1))
+        last = F.xxhash64(F.lit(2), *branch, _tokens(line, half - count)).bitwiseOR(F.lit(1))
         return (
             F.when(count < LEAST_TOKENS, F.array().cast("array<bigint>"))
             .when(half < LEAST_FIXED_TOKENS, F.array(whole))
             .otherwise(F.array(whole, first, last))
         )
 
-    # A one-element transform names the tokens, so that they are split once.
-    return F.transform(F.array(tokens), of_leaf)[0]
+    # A one-element transform names the count, so that it is taken once.
+    return F.transform(F.array(F.struct(count.alias("count"))), of_leaf)[0]
+
+
+def _tokens(line: Column, count: Column) -> Column:
+    """The first tokens of a line, or the last ones if ``count`` is negative."""
+    return F.call_function("substring_index", line, F.lit(" "), count)
 
 
 def _lines(text: Column) -> Column:
@@ -57,7 +62,9 @@ def _lines(text: Column) -> Column:
 
 
 def _masked_lines(text: Column) -> Column:
-    return _lines(F.regexp_replace(text, VARIABLE, "#"))
+    """The lines with variable fields as ``#`` and single blanks between tokens."""
+    masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, VARIABLE, "#")).otherwise(text)
+    return F.transform(_lines(F.regexp_replace(masked, ODD_SPACE, " ")), lambda line: F.trim(line))
 
 
 def drop_recurring_lines(documents: DataFrame, least_documents: int = 2, least_documents_with_free_fields: int = 5) -> DataFrame:
