@@ -59,18 +59,19 @@ def feed_snapshot(daily: DataFrame, as_of: datetime) -> DataFrame:
 def dau_approx(activity: DataFrame, as_of: datetime, days: int = 7, rsd: float = 0.01) -> DataFrame:
     """Feed DAU from a HyperLogLog++ sketch next to the exact count, for ``D-days..D-1``.
 
-    The sketch is mergeable, so on a cluster each task builds a partial sketch and only the
-    sketches are shuffled; ``rsd`` is the target relative standard deviation.
+    Both count the distinct users of a day, so only one row per user and day is shuffled, and
+    each task builds one partial sketch per day; ``rsd`` is its relative standard deviation.
     """
     d = as_of.date()
     rows = feed_only(activity).where(
         in_time_range("time", day_start(d - timedelta(days=days)), day_start(d))
     )
     return (
-        rows.groupBy(day_of("time").alias("day"))
+        rows.select(day_of("time").alias("day"), "user_id").distinct()
+        .groupBy("day")
         .agg(
             F.approx_count_distinct("user_id", rsd).cast("double").alias("dau"),
-            F.count_distinct("user_id").alias("dau_exact"),
+            F.count("user_id").alias("dau_exact"),
         )
     )
 

@@ -476,11 +476,8 @@ def cohort_retention_previous(spark: SparkSession, tables_dir: str, as_of=None)
 
 def retention_week_over_week(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """This week's and last week's retention curves, normalised and aligned by day offset."""
-    as_of = resolve_as_of(spark, as_of)
-    act = _act(spark, tables_dir)
-    return cohorts.retention_week_over_week(
-        cohorts.cohort_retention(act, as_of, 7), cohorts.cohort_retention(act, as_of, 14), as_of
-    ).orderBy("service", "week", "day_offset")
+    inputs = AppReportInputs(_act(spark, tables_dir), resolve_as_of(spark, as_of))
+    return inputs.week_over_week().orderBy("service", "week", "day_offset")
 
 
 def acquisition_by_source(spark: SparkSession, tables_dir: str, as_of=None, offsets=audience.DEFAULT_OFFSETS) -> DataFrame:

@@ -9,6 +9,8 @@ executor never forces a re-scan of the logs.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from pulsewatch.plans import maintenance
 from pulsewatch.plans.app_report import AppReportInputs
 from pulsewatch.plans.common import load_activity, run_concurrently
 from pulsewatch.sources.logs import read_metric_rules
-from pulsewatch.sources.outbox import REPORTS_CHANNEL, merge_keyed, merge_outbox, outbox_messages
+from pulsewatch.sources.outbox import REPORTS_CHANNEL, merge_keyed, merge_outbox, outbox_messages, read_outbox
 from pulsewatch.sources.storage import job_root
 
 CHART_SCHEMA = T.StructType(
@@ -44,11 +46,16 @@ def _roots(spark, tables_dir, outbox_root, charts_root):
     )
 
 
+def reported_day(as_of: datetime) -> str:
+    """The period of a daily report's message and charts: the day before the run."""
+    return (as_of.date() - timedelta(days=1)).isoformat()
+
+
 def _store_charts(spark: SparkSession, rows: DataFrame, root: str) -> None:
     for field in CHART_SCHEMA.fields:
         if field.name not in rows.columns:
             rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
-    merge_keyed(spark, rows, root, CHART_KEYS, CHART_SCHEMA, return_table=False)
+    merge_keyed(spark, rows, root, CHART_KEYS, CHART_SCHEMA)
 
 
 # ---------------------------------------------------------------------------------------
@@ -65,7 +72,7 @@ def feed_report_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_roo
     as_of = resolve_as_of(spark, as_of)
     outbox_root, charts_root = _roots(spark, tables_dir, outbox_root, charts_root)
     daily = feed.feed_daily_metrics(load_activity(spark, tables_dir), as_of).checkpoint()
-    period = (as_of.date()).isoformat()
+    period = reported_day(as_of)
     chart = charts.feed_chart_data(daily).select(
         F.lit("feed_report").alias("report"),
         F.lit(period).alias("period"),
@@ -77,7 +84,7 @@ def feed_report_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_roo
         "y_max",
     )
     run_concurrently(
-        lambda: merge_outbox(spark, feed_report_messages(daily, as_of), outbox_root, return_table=False),
+        lambda: merge_outbox(spark, feed_report_messages(daily, as_of), outbox_root),
         lambda: _store_charts(spark, chart, charts_root),
     )
     return daily.orderBy("day")
@@ -122,10 +129,10 @@ def app_report_job(
     inputs = report_inputs(spark, tables_dir, act, as_of, first_seen_root)
     headline, comparison = inputs.headline(), inputs.comparison()
     chart = charts.app_chart_data(inputs.acquisition(), inputs.week_over_week(), hourly.hourly_active_by_os(act, as_of)).select(
-        F.lit("app_report").alias("report"), F.lit(as_of.date().isoformat()).alias("period"), "panel", "series", "x", "value"
+        F.lit("app_report").alias("report"), F.lit(reported_day(as_of)).alias("period"), "panel", "series", "x", "value"
     )
     run_concurrently(
-        lambda: merge_outbox(spark, app_report_messages(headline, comparison, as_of), outbox_root, return_table=False),
+        lambda: merge_outbox(spark, app_report_messages(headline, comparison, as_of), outbox_root),
         lambda: _store_charts(spark, chart, charts_root),
     )
     app_rows = headline.unpivot([], ["activity", "dau", "new_users"], "metric", "current").select(
@@ -179,7 +186,7 @@ def anomaly_alert_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_r
         "value",
     )
     run_concurrently(
-        lambda: merge_outbox(spark, alert_messages(verdicts, rules), outbox_root, return_table=False),
+        lambda: merge_outbox(spark, alert_messages(verdicts, rules), outbox_root),
         lambda: _store_charts(spark, chart, charts_root),
     )
     return verdicts
@@ -209,4 +216,5 @@ def notification_outbox_upsert(
         .unionByName(app_report_messages(headline, comparison, as_of))
         .unionByName(alert_messages(verdicts, rules))
     )
-    return merge_outbox(spark, messages, root).orderBy("kind", "period", "metric")
+    merge_outbox(spark, messages, root)
+    return read_outbox(spark, root).orderBy("kind", "period", "metric")

@@ -1,8 +1,9 @@
 """Keyed append-only tables: the notification outbox and stored chart series.
 
-A merge adds only rows whose key is not stored yet, as one new committed batch. Stored rows
-are never rewritten, a rerun with the same input adds nothing, and a write that failed part
-way leaves no committed batch, so its retry starts clean. The anti-join against stored keys
+Rows are stored by the month of their period. A merge lists and reads only the months that it
+writes to, and adds only rows whose key is not stored yet, as one new committed batch a month.
+Stored rows are never rewritten, a rerun with the same input adds nothing, and a write that failed
+part way leaves no committed batch, so its retry starts clean. The anti-join against stored keys
 is an ordinary shuffle join (AQE broadcasts the smaller side when its runtime size allows).
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsewatch.sources.storage import append_batch, read_batches
+from pulsewatch.sources.storage import append_batch, committed_batches, list_children
 
 OUTBOX_SCHEMA = T.StructType(
     [
@@ -35,34 +36,31 @@ def message_id(kind, period, metric):
     return F.sha2(F.concat_ws("|", kind, period, F.coalesce(metric, F.lit(""))), 256)
 
 
-def merge_keyed(
-    spark: SparkSession, rows: DataFrame, root: str, keys: Sequence[str], schema: T.StructType, return_table: bool = True
-) -> DataFrame | None:
+def read_keyed(spark: SparkSession, root: str, schema: T.StructType, months: Sequence[str] | None = None) -> DataFrame:
+    """The stored rows of some months (``yyyy-MM``), or of all."""
+    folders = [f"month={m}" for m in months] if months is not None else list_children(spark, root)
+    paths = [path for folder in folders for path in committed_batches(spark, f"{root}/{folder}")]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def merge_keyed(spark: SparkSession, rows: DataFrame, root: str, keys: Sequence[str], schema: T.StructType, period: str = "period") -> None:
     """Append the rows of ``rows`` whose ``keys`` are not stored under ``root``.
 
-    Returns the whole stored table, or nothing when ``return_table`` is false (which spares
-    listing the stored batches again).
+    The text or time in ``period``, one of the keys or fixed by them, begins with the month.
     """
-    stored = read_batches(spark, root, schema)
-    # Null-safe key match: a NULL key part (such as a report's metric) matches itself.
-    fresh = (
-        rows.select(*schema.fieldNames())
-        .dropDuplicates(list(keys))
-        .alias("r")
-        .join(
+    month = F.substring(F.col(period).cast("string"), 1, 7)
+    # One computation serves the list of months, the comparison and the writes.
+    rows = rows.select(*schema.fieldNames()).dropDuplicates(list(keys)).checkpoint()
+    for row in rows.select(month.alias("month")).distinct().collect():
+        stored = read_keyed(spark, root, schema, [row["month"]])
+        # Null-safe key match: a NULL key part (such as a report's metric) matches itself.
+        fresh = rows.where(month == row["month"]).alias("r").join(
             stored.select(*keys).alias("s"),
             [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys],
             "left_anti",
         )
-    )
-    # Cached so the emptiness check and the write share one computation.
-    fresh = fresh.cache()
-    try:
         if not fresh.isEmpty():
-            append_batch(fresh, root)
-    finally:
-        fresh.unpersist()
-    return read_batches(spark, root, schema) if return_table else None
+            append_batch(fresh, f"{root}/month={row['month']}")
 
 
 def outbox_messages(kind, channel, period, metric, texts: DataFrame) -> DataFrame:
@@ -79,6 +77,11 @@ def outbox_messages(kind, channel, period, metric, texts: DataFrame) -> DataFram
     )
 
 
-def merge_outbox(spark: SparkSession, messages: DataFrame, root: str, return_table: bool = True) -> DataFrame | None:
-    """Add new messages to the outbox under ``root``; returns the whole outbox unless told not to."""
-    return merge_keyed(spark, messages, root, ["message_id"], OUTBOX_SCHEMA, return_table)
+def read_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """All messages in the outbox under ``root``."""
+    return read_keyed(spark, root, OUTBOX_SCHEMA)
+
+
+def merge_outbox(spark: SparkSession, messages: DataFrame, root: str) -> None:
+    """Add new messages to the outbox under ``root``."""
+    merge_keyed(spark, messages, root, ["message_id"], OUTBOX_SCHEMA)

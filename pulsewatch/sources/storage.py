@@ -24,10 +24,14 @@ class NoWorkFolder(RuntimeError):
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+
+    If only the running session was given a folder, Spark keeps its checkpoints in a sub-folder
+    with a new name each time; the outputs go beside it, where later sessions find them.
+    """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = (spark.sparkContext.getCheckpointDir() or "").rstrip("/").rpartition("/")[0]
     if not path:
         raise NoWorkFolder(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     return path.rstrip("/")
@@ -107,12 +111,14 @@ def append_batch(df: DataFrame, root: str, partition_by: list[str] | None = None
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Short hash of the files behind ``paths`` (names, sizes and modification times)."""
+    """Short hash of the files at any depth below ``paths`` (names, sizes and modification times)."""
     parts = []
     for path in sorted(paths):
         fs, hpath = _fs(spark, path)
-        for status in fs.listStatus(hpath):
-            if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            if not status.getPath().getName().startswith(("_", ".")):
                 parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsewatch.operators import anomaly, buckets, text
-from pulsewatch.sources.outbox import merge_keyed, merge_outbox, outbox_messages
-from pulsewatch.sources.storage import job_root, read_batches
+from pulsewatch.sources.outbox import merge_keyed, merge_outbox, outbox_messages, read_keyed
+from pulsewatch.sources.storage import job_root
 from pulsewatch.streaming.metrics import run_stream_metrics
 
 ALERTS_CHANNEL = "alerts"
@@ -59,11 +59,11 @@ def run_stream_alerts(spark: SparkSession, bucket_sink: str, out_root: str, a: f
         new_ts = batch.select("ts").distinct()
         stored = spark.read.parquet(bucket_sink)
         found = judge_new_buckets(stored, new_ts, a, n).checkpoint()
-        merge_keyed(spark, found, alerts_root, ["metric", "ts"], ALERT_SCHEMA, return_table=False)
+        merge_keyed(spark, found, alerts_root, ["metric", "ts"], ALERT_SCHEMA, period="ts")
         messages = outbox_messages(
             "alert", ALERTS_CHANNEL, F.date_format("ts", "yyyy-MM-dd HH:mm"), F.col("metric"), text.alert_text(found)
         )
-        merge_outbox(spark, messages, outbox_root, return_table=False)
+        merge_outbox(spark, messages, outbox_root)
 
     query = (
         spark.readStream.schema(bucket_schema)
@@ -81,4 +81,4 @@ def stream_anomaly_alerts(spark: SparkSession, tables_dir: str, delay_minutes: i
     root = out_root or job_root(spark, tables_dir, f"stream_alerts_delay{delay_minutes}")
     sink = run_stream_metrics(spark, tables_dir, f"{root}/metrics", delay_minutes)
     run_stream_alerts(spark, sink, root, a, n)
-    return read_batches(spark, f"{root}/alerts", ALERT_SCHEMA).orderBy("metric", "ts")
+    return read_keyed(spark, f"{root}/alerts", ALERT_SCHEMA).orderBy("metric", "ts")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pulsewatch.plans import alerts, app_report, backfill, feed_report, ingest, jobs, maintenance
 from pulsewatch.plans.common import load_activity
 from pulsewatch.sources.logs import SchemaMismatch
-from pulsewatch.sources.outbox import OUTBOX_SCHEMA, merge_outbox, outbox_messages
-from pulsewatch.sources.storage import committed_batches, list_children, read_batches
+from pulsewatch.sources.outbox import OUTBOX_SCHEMA, merge_outbox, outbox_messages, read_keyed, read_outbox
+from pulsewatch.sources.storage import append_batch, committed_batches, list_children, work_dir
 from tests.conftest import as_multiset, data_dir
 
 
@@ -24,20 +24,23 @@ def test_outbox_merge_is_idempotent_and_skips_failed_writes(spark, scratch_dir):
     root = f"{scratch_dir}/outbox"
     texts = spark.createDataFrame([("2026-12-30", "hello"), ("2026-12-29", "again")], "period string, text string")
     messages = outbox_messages("feed_report", "reports", F.col("period"), F.lit(None), texts)
-    first = merge_outbox(spark, messages, root).collect()
+    merge_outbox(spark, messages, root)
+    first = read_outbox(spark, root).collect()
     # A write that died part way leaves a folder without its commit marker.
     os.makedirs(f"{root}/batch=99999999T000000000000-deadbeef")
     spark.createDataFrame([("x", "reports", "feed_report", "2026-12-28", None, "partial")], OUTBOX_SCHEMA).write.parquet(
         f"{root}/batch=99999999T000000000000-deadbeef/data"
     )
-    second = merge_outbox(spark, messages, root).collect()
+    merge_outbox(spark, messages, root)
+    second = read_outbox(spark, root).collect()
     assert len(first) == 2 and sorted(first) == sorted(second)
     assert len(committed_batches(spark, root)) == 1
     later = outbox_messages(
         "feed_report", "reports", F.col("period"), F.lit(None),
         spark.createDataFrame([("2026-12-31", "new day")], "period string, text string"),
     )
-    third = merge_outbox(spark, later.unionByName(messages), root).collect()
+    merge_outbox(spark, later.unionByName(messages), root)
+    third = read_outbox(spark, root).collect()
     assert len(third) == 3 and {r.text for r in third} == {"hello", "again", "new day"}
 
 
@@ -47,7 +50,7 @@ def test_report_jobs_deliver_once(spark, small, scratch_dir):
         daily = jobs.feed_report_job(spark, small, outbox_root=outbox, charts_root=charts_root).collect()
         jobs.app_report_job(spark, small, outbox_root=outbox, charts_root=charts_root).collect()
         verdicts = jobs.anomaly_alert_job(spark, small, outbox_root=outbox, charts_root=charts_root).collect()
-    stored = read_batches(spark, outbox, OUTBOX_SCHEMA).collect()
+    stored = read_outbox(spark, outbox).collect()
     kinds = sorted(r.kind for r in stored)
     alerts_count = sum(1 for v in verdicts if v.alert == 1)
     assert kinds.count("app_report") == 1 and kinds.count("alert") == alerts_count
@@ -220,5 +223,87 @@ def test_alert_job_uses_each_rule(spark, small, scratch_dir):
         judged = anomaly.detect(series.where(F.col("metric") == metric), a, n)
         last = anomaly.last_rows(judged).collect()[0]
         assert (rows[metric].low, rows[metric].high, rows[metric].alert) == (last.low, last.high, last.alert)
-    stored = read_batches(spark, f"{scratch_dir}/o", OUTBOX_SCHEMA).collect()
+    stored = read_outbox(spark, f"{scratch_dir}/o").collect()
     assert all(r.channel == ("views-channel" if r.metric == "views" else "alerts") for r in stored)
+
+
+@pytest.mark.parametrize("cuts", [["2026-12-10 13:37:11"], ["2026-12-30 12:00:00", "2026-12-30 12:00:00.000001", "2026-12-31 01:02:03"]])
+def test_increments_may_be_cut_within_a_day(spark, small, scratch_dir, cuts):
+    act, landed = load_activity(spark, small), F.col("ingested_at")
+    merges = {"daily": maintenance.merge_user_daily_activity, "first": maintenance.merge_user_first_seen}
+    for name, merge in merges.items():
+        for cut in cuts:
+            merge(spark, act.where(landed < cut), f"{scratch_dir}/{name}")
+        table = merge(spark, act, f"{scratch_dir}/{name}").collect()
+        assert as_multiset(table) == as_multiset(merge(spark, act, f"{scratch_dir}/{name}_once").collect())
+        assert len(committed_batches(spark, f"{scratch_dir}/{name}")) <= len(cuts) + 1
+
+
+def test_ingest_sees_files_in_new_sub_folders(spark, small, scratch_dir):
+    feed = spark.read.parquet(f"{small}/feed_actions.parquet")
+    for part in ("a", "b"):
+        feed.where(F.coalesce(F.col("user_id") % 2, F.lit(0)) == int(part == "b")).write.parquet(f"{scratch_dir}/in/feed_actions.parquet/part={part}")
+        if part == "a":
+            spark.read.parquet(f"{small}/message_actions.parquet").write.parquet(f"{scratch_dir}/in/message_actions.parquet")
+        got = ingest.activity_ingest(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").count()
+    assert got == ingest.activity_ingest(spark, small, f"{scratch_dir}/whole").count()
+
+
+def test_trigger_backfill_fills_any_range(spark, small, scratch_dir):
+    root = f"{scratch_dir}/triggers"
+
+    def run(first, last, out):
+        return backfill.alert_trigger_backfill(spark, small, first, last, out).collect()
+
+    run("2026-12-20 10:00:00", "2026-12-21 12:00:00", root)
+    run("2026-12-21 05:00:00", "2026-12-23 23:15:00", root)
+    got = run("2026-12-19 00:15:00", "2026-12-24 09:15:00", root)
+    assert as_multiset(got) == as_multiset(run("2026-12-19 00:15:00", "2026-12-24 09:15:00", f"{scratch_dir}/once"))
+    assert {r.trigger.minute for r in got} == {15} and len({r.trigger for r in got}) == 5 * 24 + 10
+
+
+def test_report_backfill_sends_what_is_missing(spark, small, scratch_dir):
+    outbox = f"{scratch_dir}/o"
+    jobs.app_report_job(spark, small, as_of="2026-12-21 11:00:00", outbox_root=outbox, charts_root=f"{scratch_dir}/c")
+    sent = {r.message_id: r.text for r in read_outbox(spark, outbox).collect()}
+    got = backfill.report_backfill(spark, small, "2026-12-20", "2026-12-22", outbox).collect()
+    assert sorted((str(r.report_day), r.kind) for r in got) == [(f"2026-12-{d}", k) for d in (20, 21, 22) for k in ("app_report", "feed_report")]
+    stored = read_outbox(spark, outbox).collect()
+    assert len(stored) == 6 and sent.items() <= {r.message_id: r.text for r in stored}.items()
+
+
+def test_buckets_of_an_earlier_run_time(spark, small, scratch_dir):
+    maintenance.metric_buckets_upsert(spark, small, table_root=scratch_dir)
+    early = maintenance.metric_buckets_upsert(spark, small, as_of="2026-12-25 10:07:00", table_root=scratch_dir)
+    once = maintenance.metric_buckets_upsert(spark, small, as_of="2026-12-25 10:07:00", table_root=f"{scratch_dir}-once")
+    assert as_multiset(early.collect()) == as_multiset(once.collect())
+
+
+def test_alerts_are_delivered_once_with_their_charts(spark, tables, scratch_dir):
+    outbox, charts_root = f"{scratch_dir}/o", f"{scratch_dir}/c"
+    for _ in range(2):
+        verdicts = jobs.anomaly_alert_job(spark, tables, outbox_root=outbox, charts_root=charts_root).collect()
+    wanted = {v.metric for v in verdicts if v.alert == 1}
+    stored = read_outbox(spark, outbox).collect()
+    assert wanted and sorted(r.metric for r in stored) == sorted(wanted)
+    texts = {r.metric: r.text for r in alerts.alert_text(spark, tables).collect()}
+    assert {r.metric: r.text for r in stored} == texts
+    chart = read_keyed(spark, charts_root, jobs.CHART_SCHEMA).collect()
+    series = {(r.metric, r.series, r.ts.strftime("%Y-%m-%d %H:%M")): r.value for r in alerts.alert_chart_data(spark, tables).collect()}
+    assert {(r.panel, r.series, r.x): r.value for r in chart} == series and len(chart) == len(series)
+    bands = {(r.metric, r.ts.strftime("%Y-%m-%d %H:%M")): r for r in alerts.smoothed_bands(spark, tables).collect()}
+    for (metric, name, ts), value in series.items():
+        assert value == {"low": bands[metric, ts].low, "high": bands[metric, ts].high}.get(name, bands[metric, ts].value)
+
+
+def test_a_merge_reads_its_own_months_only(spark, scratch_dir):
+    def message(period):
+        return outbox_messages("feed_report", "reports", F.col("period"), F.lit(None), spark.createDataFrame([(period, "x")], "period string, text string"))
+
+    append_batch(spark.range(3), f"{scratch_dir}/month=2026-11")  # unreadable as messages
+    merge_outbox(spark, message("2026-12-01"), scratch_dir)
+    assert [r.period for r in read_keyed(spark, scratch_dir, message("x").schema, ["2026-12"]).collect()] == ["2026-12-01"]
+
+
+def test_outputs_have_a_lasting_place(spark):
+    assert work_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
