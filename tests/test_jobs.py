@@ -34,7 +34,7 @@ def test_outbox_merge_is_idempotent_and_skips_failed_writes(spark, scratch_dir):
     merge_outbox(spark, messages, root)
     second = read_outbox(spark, root).collect()
     assert len(first) == 2 and sorted(first) == sorted(second)
-    assert len(committed_batches(spark, root)) == 1
+    assert len(committed_batches(spark, f"{root}/month=2026-12")) == 1
     later = outbox_messages(
         "feed_report", "reports", F.col("period"), F.lit(None),
         spark.createDataFrame([("2026-12-31", "new day")], "period string, text string"),
