@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from pulsewatch.operators import audience
+from pulsewatch.plans import engagement
 
 AS_OF = datetime(2026, 12, 31, 5, 30)
 
@@ -45,3 +46,13 @@ def test_audience_laws(spark, rows):
     assert all(r.both <= min(r.feed, r.msg) for r in dau.values())
     total = audience.app_total_activity(act, AS_OF).collect()[0].activity_sum
     assert total == sum(1 for r in rows if r[2] >= 24 * 60)
+
+
+def test_weekly_flow_adds_up_at_any_report_time(spark, tables):
+    for as_of in ("2026-12-28 09:00:00", "2026-11-25 10:00:00", "2026-12-03 00:00:00"):
+        rows = {(r.service, r.week_start): r for r in engagement.user_flow_weekly(spark, tables, as_of).collect()}
+        for (service, start), r in rows.items():
+            assert r.active == r.arrived + r.stayed + r.returned
+            before = rows.get((service, start - timedelta(days=7)))
+            assert before is None or before.active == r.stayed + r.lost
+    assert len(rows) == 3 * 2

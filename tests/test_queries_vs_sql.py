@@ -11,7 +11,7 @@ import pytest
 
 import os
 
-from pulsewatch.plans import alerts, app_report, feed_report, ingest
+from pulsewatch.plans import alerts, app_report, engagement, feed_report, ingest
 from tests.conftest import as_multiset
 
 CASES = [
@@ -54,6 +54,8 @@ CASES = [
     ("alert_counts_daily", alerts.alert_counts_daily, alerts.ALERT_COUNTS_DAILY_SQL),
     ("late_arrivals_by_bucket", alerts.late_arrivals_by_bucket, alerts.LATE_ARRIVALS_BY_BUCKET_SQL),
     ("activity_quality_report", ingest.activity_quality_report, ingest.ACTIVITY_QUALITY_REPORT_SQL),
+    ("active_users_rolling", engagement.active_users_rolling, engagement.ACTIVE_USERS_ROLLING_SQL),
+    ("user_flow_weekly", engagement.user_flow_weekly, engagement.USER_FLOW_WEEKLY_SQL),
 ]
 
 
