@@ -193,19 +193,14 @@ def first_days_from_profile(profile: DataFrame) -> DataFrame:
     )
 
 
-def cohort_counts(profile: DataFrame, window_to: date, first_from: date, first_to: date, through: date) -> DataFrame:
-    """``service, cohort_day, day_offset, cohort_size, retained`` from a per-service user profile.
-
-    A cohort is the users of a service whose first day is ``cohort_day`` (between
-    ``first_from`` and ``first_to``). For every offset from 0 to ``through - cohort_day``,
-    ``retained`` counts the cohort users active in that service on ``cohort_day +
-    day_offset``. Empty cohorts have no rows. Days must lie inside the profile's window.
-    """
+def cohort_member_days(profile: DataFrame, window_to: date, first_from: date, first_to: date, through: date) -> DataFrame:
+    """``service, user_id, cohort_day, day_offset, active``: every day of every cohort user up to ``through``."""
     words = _words(profile)
     cohort_day = F.to_date("first_time")
     members = profile.where(cohort_day.between(date_lit(first_from), date_lit(first_to)))
     offsets = members.select(
         "service",
+        "user_id",
         cohort_day.alias("cohort_day"),
         F.array(*[F.coalesce(F.col(w), F.lit(0).cast("bigint")) for w in words]).alias("mask"),
         F.explode(F.sequence(F.lit(0), F.datediff(date_lit(through), cohort_day))).alias("day_offset"),
@@ -213,9 +208,21 @@ def cohort_counts(profile: DataFrame, window_to: date, first_from: date, first_t
     k = F.datediff(date_lit(window_to), F.date_add("cohort_day", F.col("day_offset")))
     word = F.element_at("mask", (F.floor(k / WORD_BITS) + 1).cast("int"))
     active = F.call_function("shiftright", word, (k % WORD_BITS).cast("int")).bitwiseAND(F.lit(1)) == 1
-    return offsets.groupBy("service", "cohort_day", "day_offset").agg(
+    return offsets.select("service", "user_id", "cohort_day", "day_offset", active.alias("active"))
+
+
+def cohort_counts(profile: DataFrame, window_to: date, first_from: date, first_to: date, through: date) -> DataFrame:
+    """``service, cohort_day, day_offset, cohort_size, retained`` from a per-service user profile.
+
+    A cohort is the users of a service whose first day is ``cohort_day`` (between
+    ``first_from`` and ``first_to``). For every offset from 0 to ``through - cohort_day``,
+    ``retained`` counts the cohort users active in that service on ``cohort_day +
+    day_offset``. Empty cohorts have no rows. Days must lie inside the profile's window.
+    """
+    days = cohort_member_days(profile, window_to, first_from, first_to, through)
+    return days.groupBy("service", "cohort_day", "day_offset").agg(
         F.count(F.lit(1)).alias("cohort_size"),
-        F.count_if(active).alias("retained"),
+        F.count_if("active").alias("retained"),
     )
 
 
@@ -341,24 +348,9 @@ def cohort_retention_approx(activity: DataFrame, as_of: datetime, cohort_offset:
     HyperLogLog++, as the original report counted them.
     """
     cohort_day, through = cohort_window(as_of, cohort_offset)
-    cohort = user_first_seen(activity, as_of).where(F.col("first_day") == date_lit(cohort_day))
-    window_rows = activity.where(
-        F.col("user_id").isNotNull()
-        & in_time_range("time", day_start(cohort_day), day_start(through + timedelta(days=1)))
-    )
-    # Distinct (service, user, day) first, so a very active account reaches the join as a
-    # handful of rows rather than all of its events.
-    active_days = window_rows.select("service", "user_id", F.to_date("time").alias("day")).distinct()
-    active = active_days.join(cohort.select("service", "user_id"), ["service", "user_id"], "left_semi")
-    sketch = active.groupBy("service", "day").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("retained")
+    # First day and active days of every user come from one pass over the logs.
+    profile = activity_profile(activity, as_of, cohort_day, through)
+    days = cohort_member_days(profile, through, cohort_day, cohort_day, through)
+    return days.groupBy("service", F.date_add("cohort_day", F.col("day_offset")).alias("day")).agg(
+        F.approx_count_distinct(F.when(F.col("active"), F.col("user_id")), rsd).cast("double").alias("retained")
     )
-    services = cohort.select("service").distinct()
-    grid = services.select(
-        "service",
-        F.explode(F.sequence(date_lit(cohort_day), date_lit(through))).alias("day"),
-    )
-    # The sketch frame holds at most one row per service and day of the window.
-    out = grid.join(F.broadcast(sketch), ["service", "day"], "left")
-    return out.select("service", "day", F.coalesce("retained", F.lit(0.0)).alias("retained"))
-

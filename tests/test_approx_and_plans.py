@@ -114,3 +114,16 @@ def test_user_level_shuffles_follow_partial_aggregation(spark, tables, query):
         # distinct count) sits directly below the shuffle.
         child = lines[i + 1]
         assert "HashAggregate" in child, child
+
+
+@pytest.mark.parametrize("query", [app_report.retention_week_over_week, app_report.cohort_retention_approx])
+def test_retention_scans_each_log_once(spark, tables, query):
+    """At most one scan of each of the two logs; none is left where their aggregate was checkpointed."""
+    plan = query(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") <= 2
+
+
+def test_sketches_are_built_per_day_not_per_user(spark, tables):
+    plan = feed_report.dau_approx(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    sketching = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketching and all("keys=[day" in line and "user_id" not in line.split("functions=")[0] for line in sketching)
