@@ -43,10 +43,19 @@ def in_time_range(col: str | Column, start: datetime | None, end: datetime | Non
 
 
 def in_days(col: str | Column, days: Iterable[date]) -> Column:
-    """Rows whose time falls on any of ``days``, written as raw-time ranges for pushdown."""
-    cond = F.lit(False)
+    """Rows whose time falls on any of ``days``, written as raw-time ranges for pushdown.
+
+    Days that follow each other share a range.
+    """
+    ranges: list[list[date]] = []
     for d in sorted(set(days)):
-        cond = cond | in_time_range(col, day_start(d), day_start(d + timedelta(days=1)))
+        if ranges and ranges[-1][1] == d:
+            ranges[-1][1] += timedelta(days=1)
+        else:
+            ranges.append([d, d + timedelta(days=1)])
+    cond = F.lit(False)
+    for first, end in ranges:
+        cond = cond | in_time_range(col, day_start(first), day_start(end))
     return cond
 
 

@@ -1,0 +1,68 @@
+"""Which input files a stored table already holds, so that a run reads only the new ones.
+
+A table that grows with its input lives in a ``snapshot=`` folder. Beside its rows, the snapshot
+lists the files they came from, written after the rows: a run that failed before has added
+nothing, and the next one reads the same files again. A file that was removed or rewritten cannot
+be taken out of stored rows, so the next run starts a new snapshot from all files. Stored
+snapshots are never changed or deleted.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pulsewatch.sources.storage import append_batch, committed_batches, list_children, new_batch_id, read_batches
+
+FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("log", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("modified", T.TimestampType()),
+    ]
+)
+
+
+def input_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """One row per file at any depth below the path of each log; no file is opened."""
+    listed = [
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select(F.lit(log).alias("log"), "path", "length", F.col("modificationTime").alias("modified"))
+        for log, path in paths.items()
+    ]
+    return reduce(DataFrame.unionByName, listed)
+
+
+def open_snapshot(spark: SparkSession, root: str, files: DataFrame) -> tuple[str, DataFrame]:
+    """The snapshot below ``root`` that a run over ``files`` extends, and the files it lacks."""
+    names = [name for name in list_children(spark, root) if name.startswith("snapshot=")]
+    if names:
+        folder = f"{root}/{names[-1]}"
+        held = read_batches(spark, f"{folder}/files", FILES_SCHEMA)
+        if held.join(files, FILES_SCHEMA.fieldNames(), "left_anti").isEmpty():
+            return folder, files.join(held, FILES_SCHEMA.fieldNames(), "left_anti")
+    return f"{root}/snapshot={new_batch_id()}", files
+
+
+def paths_by_log(files: DataFrame) -> dict[str, list[str]]:
+    """Paths of the listed files per log. Spark's driver holds the same list for every scan."""
+    found: dict[str, list[str]] = {}
+    for row in files.select("log", "path").collect():
+        found.setdefault(row["log"], []).append(row["path"])
+    return found
+
+
+def mark_stored(files: DataFrame, snapshot: str, batch_id: str) -> None:
+    """Commit a run: the rows stored as ``batch_id`` hold these files."""
+    append_batch(files.coalesce(1), f"{snapshot}/files", batch_id=batch_id)
+
+
+def stored_rows(spark: SparkSession, snapshot: str) -> list[str]:
+    """Folders of the row batches whose files are marked as stored."""
+    return [f"{snapshot}/rows/{path.rpartition('/')[2]}" for path in committed_batches(spark, f"{snapshot}/files")]

@@ -86,20 +86,28 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, path: str, declared: T.StructType, name: str) -> DataFrame:
-    """Read a Parquet table, check it against ``declared`` and keep the declared columns."""
-    df = spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, declared: T.StructType, name: str, files: list[str] | None = None) -> DataFrame:
+    """Read a Parquet table, check it against ``declared`` and keep the declared columns.
+
+    ``files`` limits the read to these files of the table (none: no rows).
+    """
+    if files is not None and not files:
+        return spark.createDataFrame([], declared)
+    if files is None or is_file(spark, path):
+        df = spark.read.parquet(path)
+    else:
+        df = spark.read.option("basePath", path).parquet(*files)
     check_schema(df.schema, declared, name)
     return df.select(*[f.name for f in declared.fields])
 
 
-def read_feed_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, table_path(tables_dir, "feed_actions"), FEED_ACTIONS_SCHEMA, "feed_actions")
+def read_feed_actions(spark: SparkSession, tables_dir: str, files: list[str] | None = None) -> DataFrame:
+    return read_table(spark, table_path(tables_dir, "feed_actions"), FEED_ACTIONS_SCHEMA, "feed_actions", files)
 
 
-def read_message_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_message_actions(spark: SparkSession, tables_dir: str, files: list[str] | None = None) -> DataFrame:
     return read_table(
-        spark, table_path(tables_dir, "message_actions"), MESSAGE_ACTIONS_SCHEMA, "message_actions"
+        spark, table_path(tables_dir, "message_actions"), MESSAGE_ACTIONS_SCHEMA, "message_actions", files
     )
 
 

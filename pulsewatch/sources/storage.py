@@ -108,26 +108,3 @@ def append_batch(df: DataFrame, root: str, partition_by: list[str] | None = None
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Short hash of the files at any depth below ``paths`` (names, sizes and modification times)."""
-    parts = []
-    for path in sorted(paths):
-        fs, hpath = _fs(spark, path)
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            status = files.next()
-            if not status.getPath().getName().startswith(("_", ".")):
-                parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
-
-
-def committed_snapshot(spark: SparkSession, root: str, key: str) -> str | None:
-    """The newest committed ``snapshot=<key>-...`` folder under ``root``, if any."""
-    found = committed_batches(spark, root, prefix=f"snapshot={key}-")
-    return found[-1] if found else None
-
-
-def new_snapshot_path(root: str, key: str) -> str:
-    return f"{root}/snapshot={key}-{new_batch_id()}"

@@ -307,3 +307,47 @@ def test_a_merge_reads_its_own_months_only(spark, scratch_dir):
 
 def test_outputs_have_a_lasting_place(spark):
     assert work_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def split_by_landing(spark, tables, folder, cut, late: bool):
+    """Write the rows of both logs that landed before ``cut``, or add those that landed later."""
+    for name in ("feed_actions", "message_actions"):
+        rows = spark.read.parquet(f"{tables}/{name}.parquet")
+        part = rows.where((F.col("ingested_at") >= cut) == late)
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def test_new_files_are_added_without_rewriting(spark, small, scratch_dir):
+    source, root = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    split_by_landing(spark, small, source, "2026-12-20 13:00:00", late=False)
+    snapshot = ingest.ingest_activity(spark, source, root)
+    first = ingest.read_ingested(spark, snapshot).inputFiles()
+    split_by_landing(spark, small, source, "2026-12-20 13:00:00", late=True)
+    table = ingest.activity_ingest(spark, source, root)
+    assert set(first) < set(table.inputFiles())
+    once = ingest.activity_ingest(spark, small, f"{scratch_dir}/once")
+    assert as_multiset(table.collect()) == as_multiset(once.collect())
+    assert set(ingest.activity_ingest(spark, source, root).inputFiles()) == set(table.inputFiles())
+
+
+def test_a_rewritten_file_replaces_the_table(spark, small, scratch_dir):
+    source, root = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    split_by_landing(spark, small, source, "2026-12-20 13:00:00", late=False)
+    ingest.activity_ingest(spark, source, root)
+    spark.read.parquet(f"{small}/feed_actions.parquet").limit(10).coalesce(1).write.mode("overwrite").parquet(f"{source}/feed_actions.parquet")
+    got = ingest.activity_ingest(spark, source, root).collect()
+    assert as_multiset(got) == as_multiset(ingest.activity_ingest(spark, source, f"{scratch_dir}/once").collect())
+
+
+def test_late_files_restate_only_their_buckets(spark, small, scratch_dir):
+    source, root = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    cut = "2026-12-20 13:00:00"
+    split_by_landing(spark, small, source, cut, late=False)
+    maintenance.metric_buckets_upsert(spark, source, "2026-12-20 13:00:00", root).collect()
+    split_by_landing(spark, small, source, cut, late=True)
+    early = maintenance.metric_buckets_upsert(spark, source, "2026-12-19 09:10:00", root).collect()
+    assert as_multiset(early) == as_multiset(alerts.metrics_15m_history(spark, small, "2026-12-19 09:10:00").collect())
+    table = maintenance.metric_buckets_upsert(spark, source, table_root=root)
+    assert as_multiset(table.collect()) == as_multiset(alerts.metrics_15m_history(spark, small).collect())
+    again = maintenance.metric_buckets_upsert(spark, source, table_root=root)
+    assert set(again.inputFiles()) == set(table.inputFiles())
