@@ -42,8 +42,8 @@ def user_day_events(rows: DataFrame) -> DataFrame:
     )
 
 
-def service_day_stats(user_days: DataFrame) -> DataFrame:
-    """Per day: users per service, intersection, union, and event totals per service."""
+def service_day_stats(user_days: DataFrame, *more: Column) -> DataFrame:
+    """Per day: users per service, intersection, union, event totals per service, and ``more`` aggregates."""
     known = F.col("user_id").isNotNull()
     in_feed = known & (F.col("feed_events") > 0)
     in_msg = known & (F.col("msg_events") > 0)
@@ -54,6 +54,7 @@ def service_day_stats(user_days: DataFrame) -> DataFrame:
         F.count_if(in_feed | in_msg).alias("either_users"),
         F.sum("feed_events").alias("feed_rows"),
         F.sum("msg_events").alias("msg_rows"),
+        *more,
     )
 
 

@@ -7,12 +7,14 @@ the results in plain SQL (DuckDB dialect) for the default report time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from pulsewatch.functions import HISTORY_START, resolve_as_of, to_datetime
-from pulsewatch.operators import anomaly, buckets, charts, text
+from pulsewatch.operators import anomaly, buckets, charts, segments, text
 from pulsewatch.operators.buckets import APP_METRICS
 from pulsewatch.plans.common import load_activity
+from pulsewatch.sources.logs import read_feed_actions, read_message_actions
 
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the default report time.
@@ -133,6 +135,31 @@ FROM (SELECT 'feed' AS service, {_BUCKET} AS ts, ingested_at FROM feed_actions
 GROUP BY service, ts
 """
 
+ALERT_SEGMENT_BREAKDOWN_SQL = f"""
+WITH v AS (SELECT *, lag(ts) OVER (PARTITION BY metric ORDER BY ts) AS prev_ts FROM ({ALERT_REPLAY_HISTORY_SQL})),
+e AS (
+  SELECT 'feed' AS log, {_BUCKET} AS bucket, user_id, action, source, os, country, exp_group FROM feed_actions
+  UNION ALL SELECT 'msg', {_BUCKET}, user_id, NULL, source, os, country, exp_group FROM message_actions),
+s AS (
+  SELECT log, bucket, user_id, action, unnest(['source', 'os', 'country', 'exp_group']) AS dimension,
+    unnest([source, os, country, CAST(exp_group AS VARCHAR)]) AS segment FROM e),
+c AS (
+  SELECT metric, ts, prev_ts, dimension, segment, bucket = ts AS is_current,
+    count(DISTINCT user_id) AS users, count(user_id) AS sent,
+    count(user_id) FILTER (WHERE action = 'view') AS views, count(user_id) FILTER (WHERE action = 'like') AS likes
+  FROM v JOIN s ON (bucket = ts OR bucket = prev_ts) AND log = CASE WHEN metric LIKE 'messages%' THEN 'msg' ELSE 'feed' END
+  WHERE alert = 1 GROUP BY ALL),
+m AS (
+  SELECT *, CAST(CASE metric WHEN 'views' THEN views WHEN 'likes' THEN likes WHEN 'messages_sent' THEN sent
+    WHEN 'ctr' THEN likes / nullif(views, 0) ELSE users END AS DOUBLE) AS x FROM c),
+p AS (
+  SELECT metric, ts, prev_ts, dimension, segment,
+    coalesce(max(x) FILTER (WHERE is_current), CASE WHEN metric <> 'ctr' THEN 0 END) AS value,
+    coalesce(max(x) FILTER (WHERE NOT is_current), CASE WHEN metric <> 'ctr' THEN 0 END) AS prev_value
+  FROM m GROUP BY metric, ts, prev_ts, dimension, segment)
+SELECT *, value - prev_value AS change FROM p
+"""
+
 # ---------------------------------------------------------------------------------------
 # Queries.
 
@@ -250,3 +277,14 @@ def alert_rule_tuning(
     history = buckets.metrics_15m_history(_act(spark, tables_dir), resolve_as_of(spark, as_of), to_datetime(history_start))
     series = buckets.metric_series_long(history).checkpoint()
     return anomaly.rule_grid_alert_counts(series, widths, sizes).orderBy("metric", "n", "a")
+
+
+def alert_segment_breakdown(
+    spark: SparkSession, tables_dir: str, as_of=None, a: float = DEFAULT_A, n: int = DEFAULT_N, history_start=HISTORY_START
+) -> DataFrame:
+    """For every alert of the replayed history, each segment's share of the change that set it off."""
+    verdicts = alert_replay_history(spark, tables_dir, as_of, a, n, history_start)
+    previous = F.lag("ts").over(Window.partitionBy("metric").orderBy("ts"))
+    found = verdicts.withColumn("prev_ts", previous).where(F.col("alert") == 1).select("metric", "ts", "prev_ts").checkpoint()
+    breakdown = segments.alert_segments(found, read_feed_actions(spark, tables_dir), read_message_actions(spark, tables_dir))
+    return breakdown.orderBy("metric", "ts", "dimension", "segment")

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pulsewatch.plans import alerts, app_report, backfill, feed_report, ingest, jobs, maintenance
+from pulsewatch.plans import alerts, app_report, backfill, feed_report, history, ingest, jobs, maintenance
 from pulsewatch.plans.common import load_activity
 from pulsewatch.sources.logs import SchemaMismatch
 from pulsewatch.sources.outbox import OUTBOX_SCHEMA, merge_outbox, outbox_messages, read_keyed, read_outbox
@@ -351,3 +351,18 @@ def test_late_files_restate_only_their_buckets(spark, small, scratch_dir):
     assert as_multiset(table.collect()) == as_multiset(alerts.metrics_15m_history(spark, small).collect())
     again = maintenance.metric_buckets_upsert(spark, source, table_root=root)
     assert set(again.inputFiles()) == set(table.inputFiles())
+
+
+def test_history_grows_with_the_logs_and_is_checked(spark, small, scratch_dir):
+    source, roots = f"{scratch_dir}/in", {"users_root": f"{scratch_dir}/users", "unknown_root": f"{scratch_dir}/unknown"}
+    cut = "2026-12-20 13:37:11"
+    split_by_landing(spark, small, source, cut, late=False)
+    history.history_from_maintained_tables(spark, source, **roots).collect()
+    split_by_landing(spark, small, source, cut, late=True)
+    got = history.history_from_maintained_tables(spark, source, **roots).collect()
+    assert as_multiset(got) == as_multiset(history.history_from_maintained_tables(spark, small).collect())
+    # A row stored twice must not go unnoticed.
+    twice = spark.read.parquet(committed_batches(spark, roots["users_root"])[0]).limit(1)
+    append_batch(twice, roots["users_root"], batch_id="x_20261201T000000000000_20261201T000000000000")
+    with pytest.raises(history.HistoryMismatch):
+        history.history_from_maintained_tables(spark, source, **roots)
