@@ -51,7 +51,8 @@ def reported_day(as_of: datetime) -> str:
     return (as_of.date() - timedelta(days=1)).isoformat()
 
 
-def _store_charts(spark: SparkSession, rows: DataFrame, root: str) -> None:
+def store_charts(spark: SparkSession, rows: DataFrame, root: str) -> None:
+    """Add chart points that aren't stored yet; columns a chart doesn't use are NULL."""
     for field in CHART_SCHEMA.fields:
         if field.name not in rows.columns:
             rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
@@ -85,7 +86,7 @@ def feed_report_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_roo
     )
     run_concurrently(
         lambda: merge_outbox(spark, feed_report_messages(daily, as_of), outbox_root),
-        lambda: _store_charts(spark, chart, charts_root),
+        lambda: store_charts(spark, chart, charts_root),
     )
     return daily.orderBy("day")
 
@@ -133,7 +134,7 @@ def app_report_job(
     )
     run_concurrently(
         lambda: merge_outbox(spark, app_report_messages(headline, comparison, as_of), outbox_root),
-        lambda: _store_charts(spark, chart, charts_root),
+        lambda: store_charts(spark, chart, charts_root),
     )
     app_rows = headline.unpivot([], ["activity", "dau", "new_users"], "metric", "current").select(
         "metric",
@@ -187,7 +188,7 @@ def anomaly_alert_job(spark: SparkSession, tables_dir: str, as_of=None, outbox_r
     )
     run_concurrently(
         lambda: merge_outbox(spark, alert_messages(verdicts, rules), outbox_root),
-        lambda: _store_charts(spark, chart, charts_root),
+        lambda: store_charts(spark, chart, charts_root),
     )
     return verdicts
 

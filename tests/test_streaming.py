@@ -9,6 +9,9 @@ from pulsewatch.functions import to_datetime
 from pulsewatch.operators import anomaly, buckets
 from pulsewatch.plans import alerts, ingest
 from pulsewatch.plans.common import load_activity
+from pulsewatch.plans.jobs import CHART_SCHEMA
+from pulsewatch.sources.outbox import read_keyed, read_outbox
+from pulsewatch.streaming import alert_service
 from pulsewatch.streaming import alerts as stream_alerts
 from pulsewatch.streaming import ingest as stream_ingest
 from pulsewatch.streaming import metrics as stream_metrics
@@ -117,3 +120,34 @@ def test_continuous_stream_emits_the_same_buckets(spark, small, scratch_dir):
         low = on_time.get(r.ts)
         for name in ("feed_users", "views", "likes", "messages_users", "messages_sent"):
             assert (getattr(low, name) if low else 0) <= getattr(r, name) <= getattr(every[r.ts], name)
+
+
+def test_alert_service_judges_each_bucket_once_while_it_runs(spark, scratch_dir):
+    folder = split_logs(spark, data_dir("sf0.01"), f"{scratch_dir}/logs", range(0, 2))
+    root = f"{scratch_dir}/service"
+    query = alert_service.start_alert_service(spark, folder, root, max_files=1, every="1 second")
+    try:
+        query.processAllAvailable()
+        before = read_keyed(spark, f"{root}/verdicts", alert_service.VERDICT_SCHEMA).collect()
+        split_logs(spark, data_dir("sf0.01"), folder, range(2, 3))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    # A restart with nothing new returns the same verdicts.
+    verdicts = alert_service.stream_alert_job(spark, folder, out_root=root).collect()
+    assert before and set(before) < set(verdicts) and len({(v.metric, v.ts) for v in verdicts}) == len(verdicts)
+
+    emitted = spark.read.parquet(f"{root}/buckets/*/*")
+    rules = spark.read.parquet(f"{folder}/metric_rules.parquet").where("enabled").collect()
+    series = buckets.metric_series_long(emitted).checkpoint()
+    expected = []
+    for rule in rules:
+        expected += anomaly.replay_verdicts(series.where(F.col("metric") == rule.metric), rule.a, rule.n).withColumn("channel", F.lit(rule.channel)).collect()
+    assert as_multiset(verdicts) == as_multiset(expected)
+
+    alerts_found = {(v.metric, f"{v.ts:%Y-%m-%d %H:%M}", v.channel) for v in verdicts if v.alert}
+    messages = read_outbox(spark, f"{root}/outbox").collect()
+    assert alerts_found and sorted((m.metric, m.period, m.channel) for m in messages) == sorted(alerts_found)
+    charts = read_keyed(spark, f"{root}/charts", CHART_SCHEMA)
+    last_points = charts.where((F.col("x") == F.col("period")) & (F.col("series") == "value")).collect()
+    assert {(c.panel, c.period) for c in last_points} == {(m, p) for m, p, _ in alerts_found}
