@@ -4,16 +4,20 @@
    of near copies is a few nodes and not a quadratic number of pairs.
 2. Balls are dealt to overlapping shards around sampled centres. Each shard links its balls to
    their nearest neighbours and prunes links that a nearer neighbour makes superfluous.
-3. The shards' adjacency lists are united, and every ball searches the graph of its home shard
-   from the medoid and from itself, widening the search as long as it finds balls in range.
-4. Radii decide most pairs of balls at once; for the others, vectors are compared in doubles.
-
-Recall depends on steps 2 and 3 only; ``audited_recall`` measures it against brute force.
+3. The shards' adjacency lists are united, and every ball searches the graph of each shard that
+   it joins, from the medoid and from itself, widening the search as long as it finds balls in
+   range.
+4. A sample of vectors is compared with all others. If the search missed too many of its links,
+   or of those near the limit, it is repeated with more shards for each ball.
+5. Radii decide most pairs of balls at once; for the others, vectors are compared in doubles.
+
+Recall depends on steps 2 and 3 only; ``audited_recall`` measures that of a whole result.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +32,13 @@ from pulsewatch.llm.top_scores import matrix, usable
 #: Random hyperplanes whose signs bring near vectors next to each other.
 SIGNS = 24
 
-#: Balls in a shard (about), the most shards, and the shards that each ball joins.
-SHARD_BALLS, MOST_SHARDS, OVERLAP = 1_500, 4_096, 3
+#: Balls in a shard (about), the most shards, and the shards that each ball joins, at first and
+#: at most. Two near balls are compared if they share one of their shards.
+SHARD_BALLS, MOST_SHARDS, OVERLAP, MOST_OVERLAP = 1_500, 4_096, 8, 32
+
+#: Part of the links that the search must find, the vectors whose links are audited, and how far
+#: above the limit a cosine counts as near it.
+LEAST_RECALL, AUDITED, NEAR_LIMIT = 0.95, 1_000, 0.02
 
 #: Neighbours that each ball keeps in a shard, the pool they are pruned from, the factor by
 #: which a neighbour must be nearer to another one to be pruned, and the width of the search.
@@ -101,23 +110,25 @@ def _matrix(cells: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(cells)).reshape(len(cells), -1)
 
 
-def dealt_to_shards(balls: DataFrame) -> DataFrame:
-    """The balls in each of their ``OVERLAP`` nearest shards, at ``home`` in the nearest one.
+def dealt_to_shards(balls: DataFrame, overlap: int, shard_balls: int = SHARD_BALLS) -> DataFrame:
+    """The balls in each of their ``overlap`` nearest shards.
 
     The shards' centres are a random sample of at most ``MOST_SHARDS`` balls.
     """
-    wanted = min(MOST_SHARDS, max(1, round(balls.count() * OVERLAP / SHARD_BALLS)))
+    wanted = min(MOST_SHARDS, max(1, round(balls.count() * overlap / shard_balls)))
+    if wanted <= overlap:  # each of them would hold all balls
+        wanted = 1
     sample = balls.orderBy(F.xxhash64("ball"), "ball").limit(wanted).select("centre").collect()
     centres = np.array([np.frombuffer(r["centre"]) for r in sample])
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                nearest = np.argsort(-_matrix(batch["centre"]) @ centres.T, axis=1)[:, :OVERLAP]
+                nearest = np.argsort(-_matrix(batch["centre"]) @ centres.T, axis=1)[:, :overlap]
                 for place in range(nearest.shape[1]):
-                    yield batch.assign(shard=nearest[:, place], home=place == 0)
+                    yield batch.assign(shard=nearest[:, place])
 
-    return balls.mapInPandas(deal, "ball long, centre binary, radius double, shard int, home boolean")
+    return balls.mapInPandas(deal, "ball long, centre binary, radius double, shard int")
 
 
 def pruned_neighbours(centres: np.ndarray) -> np.ndarray:
@@ -190,14 +201,14 @@ def range_search(centres: np.ndarray, neighbours: np.ndarray, queries: np.ndarra
     return np.concatenate(found_queries), np.concatenate(found_points)
 
 
-def close_balls(balls: DataFrame, least_cosine: float) -> DataFrame:
+def close_balls(balls: DataFrame, least_cosine: float, overlap: int = OVERLAP, shard_balls: int = SHARD_BALLS) -> DataFrame:
     """Pairs of different balls that may hold linked vectors: ``a``, ``b`` and whether ``sure``.
 
-    Every ball is searched for once, in its home shard. Each pair comes in both directions. It is
-    sure if the radii leave no doubt that all vectors of both balls link.
+    Every ball is searched for in all shards that it joins. Each pair comes in both directions. It
+    is sure if the radii leave no doubt that all vectors of both balls link.
     """
     reach = math.acos(least_cosine)
-    dealt = checkpointed(dealt_to_shards(balls.select("ball", "centre", "radius")))
+    dealt = checkpointed(dealt_to_shards(balls.select("ball", "centre", "radius"), overlap, shard_balls))
     edges = dealt.select("ball", "centre", "shard").groupBy("shard").applyInPandas(_build, "ball long, neighbour long")
     both = edges.unionByName(edges.select(F.col("neighbour").alias("ball"), F.col("ball").alias("neighbour")))
     united = both.groupBy("ball").agg(F.collect_set("neighbour").alias("neighbours"))
@@ -213,9 +224,7 @@ def close_balls(balls: DataFrame, least_cosine: float) -> DataFrame:
         degree = np.bincount(rows, minlength=len(ids))
         neighbours = np.full((len(ids), max(1, degree.max())), -1)
         neighbours[rows, np.arange(len(rows)) - np.repeat(np.cumsum(degree) - degree, degree)] = places
-        queries = np.flatnonzero(shard["home"].to_numpy())
-        if not len(queries):
-            return pd.DataFrame({"a": [], "b": [], "sure": []})
+        queries = np.arange(len(ids))
         least = np.cos(np.minimum(math.pi, reach + radius[queries] + radius.max() + DOUBT))
         a, b = range_search(centres, neighbours, queries, least)
         away = _angle(np.einsum("ij,ij->i", centres[a], centres[b]))
@@ -229,6 +238,47 @@ def close_balls(balls: DataFrame, least_cosine: float) -> DataFrame:
     return found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"), "sure")).distinct()
 
 
+def search_recall(members: DataFrame, pairs: DataFrame, least_cosine: float) -> tuple[float, float]:
+    """Part of a sample's links that lie within a ball or in ``pairs``: of all links, and of those near the limit."""
+    sample = members.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).select("vec_id", "unit", "ball").collect()
+    if not sample:
+        return 1.0, 1.0
+    ids, asked, homes = np.array([r["vec_id"] for r in sample]), np.array([np.frombuffer(r["unit"]) for r in sample]), np.array([r["ball"] for r in sample])
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 1024):
+                part = batch.iloc[start : start + 1024]
+                cosine = _matrix(part["unit"]) @ asked.T
+                rows, places = np.nonzero((cosine >= least_cosine) & (part["vec_id"].to_numpy()[:, None] != ids))
+                links = pd.DataFrame({"a": homes[places], "b": part["ball"].to_numpy()[rows], "links": 1, "near": cosine[rows, places] < least_cosine + NEAR_LIMIT})
+                yield links.groupby(["a", "b"], as_index=False).sum()
+
+    true = members.select("vec_id", "unit", "ball").mapInPandas(link, "a long, b long, links long, near long").groupBy("a", "b").agg(F.sum("links").alias("links"), F.sum("near").alias("near"))
+    hit = (F.col("a") == F.col("b")) | F.col("found").isNotNull()
+    sums = true.join(pairs.select("a", "b", F.lit(True).alias("found")), ["a", "b"], "left").agg(
+        *(F.sum(n).alias(n) for n in ("links", "near")), *(F.sum(F.when(hit, F.col(n)).otherwise(0)).alias(f"{n}_found") for n in ("links", "near"))
+    ).first()
+    return tuple(sums[f"{n}_found"] / sums[n] if sums[n] else 1.0 for n in ("links", "near"))
+
+
+def audited_pairs(members: DataFrame, balls: DataFrame, least_cosine: float) -> DataFrame:
+    """``close_balls`` with as many shards for each ball as the required recall takes.
+
+    Warns if the recall stays too low with the most shards.
+    """
+    overlap = OVERLAP
+    while True:
+        pairs = checkpointed(close_balls(balls, least_cosine, overlap))
+        recall = search_recall(members, pairs, least_cosine)
+        if min(recall) >= LEAST_RECALL:
+            return pairs
+        if overlap >= MOST_OVERLAP:
+            warnings.warn(f"The search found {recall[0]:.3f} of the audited links and {recall[1]:.3f} of those near the limit.", stacklevel=2)
+            return pairs
+        overlap *= 2
+
+
 def compared(pairs: DataFrame, members: DataFrame, least_cosine: float) -> DataFrame:
     """Links of each vector of ball ``a`` with those of ``b``, by cosine: ``vec_id``, ``links``, ``a``, ``b``.
 
@@ -269,7 +319,7 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     fit = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")) & not_zero)
     members = checkpointed(vector_balls(fit, least_cosine))
     balls = members.where("centre is not null").select("ball", "centre", "radius", "members")
-    pairs = checkpointed(close_balls(balls, least_cosine))
+    pairs = audited_pairs(members, balls, least_cosine)
     doubtful = checkpointed(compared(pairs.where("not sure"), members, least_cosine))
 
     sure = pairs.where("sure").join(balls.select(F.col("ball").alias("b"), "members"), "b").groupBy(F.col("a").alias("ball")).agg(F.sum("members").alias("sure"))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from pulsewatch.llm.near_vectors import audited_recall, linked_vectors, pruned_neighbours
+from pulsewatch.llm.near_vectors import audited_recall, close_balls, linked_vectors, pruned_neighbours, search_recall
 from pulsewatch.llm.top_scores import top_scores
 
 VECTOR = "vec_id long, embedding array<float>, label string"
@@ -49,6 +49,23 @@ def test_links_match_brute_force(spark, clustered):
     assert audited_recall(table, result, 0.9, queries=50) == 1.0
 
 
+def test_links_near_the_limit_are_found_across_many_shards(spark):
+    rng = np.random.default_rng(4)
+    one, other = rng.standard_normal((2, 1500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    units = np.concatenate([one, 0.905 * one + np.sqrt(1 - 0.905**2) * other])
+    table = spark.createDataFrame([(k, u.tobytes(), k, u.tobytes(), 0.0) for k, u in enumerate(units)], "vec_id long, unit binary, ball long, centre binary, radius double")
+    pairs = close_balls(table, 0.9, shard_balls=60).cache()
+    found = {(r["a"], r["b"]) for r in pairs.collect()}
+    part = sum((k, k + 1500) in found for k in range(1500)) / 1500
+    assert part > 0.98
+    assert search_recall(table, pairs, 0.9) == pytest.approx((part, part), abs=0.02)
+    half = pairs.where("least(a, b) % 2 = 0")
+    assert search_recall(table, half, 0.9)[1] == pytest.approx(part / 2, abs=0.06)
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], VECTOR)
     assert linked_vectors(empty).count() == 0
