@@ -1,55 +1,43 @@
 """Removal of lines that recur across documents, found by their log template.
 
-A tree of fixed depth sorts lines: first by their number of tokens, then by their leading
-tokens, in which any token with a digit is a variable field. Within a leaf, lines follow one
-template if they agree in all tokens but such fields, or if they agree in a whole half, so
-that the other half holds free fields. A template seen in several documents is boilerplate: it
-stays in the document with the smallest id and goes from all others.
+Tokens with a digit are variable fields, as long as several other tokens, and most of the line,
+are fixed; otherwise only exact repeats of the line count. To find fields without digits, lines
+are sorted by their number of tokens and cut into parts. Lines that agree in all but a few parts
+follow one template, if what they share is most of the line. A template seen in several
+documents, or with such free fields in a share of all documents, is boilerplate: it stays in the
+document with the smallest id and goes from all others.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsewatch.llm.common import checkpointed
-
-#: Depth of the tree below the token count.
-LEADING_TOKENS = 2
+from pulsewatch.llm.common import checkpointed, join_small
 
 #: Shorter lines, such as headings and closing brackets, are left alone.
 LEAST_TOKENS = 4
 
-#: A half that is to stand for a template holds at least so many tokens.
-LEAST_FIXED_TOKENS = 6
+#: A template holds at least so many fixed tokens, and they are more than half of the line.
+LEAST_FIXED_TOKENS = 3
+
+#: Parts of a line, and the sets of parts that may hold its free fields. Each set leaves one of
+#: the pairs (0, 1), (2, 3) and (4, 5) whole.
+PARTS = 6
+FREE_PARTS = [(0, 1), (4, 5)]
+
+#: Stands for a variable field.
+FIELD = "\x01"
 
 #: A whole token with a digit in it, and white space that isn't a single blank or line feed.
 VARIABLE = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9]*[0-9])[^\x20\x09-\x0D]+"
 ODD_SPACE = r"[\x20\x09\x0B-\x0D]*[\x09\x0B-\x0D][\x20\x09\x0B-\x0D]*|\x20{2,}"
 
 
-def line_templates(line: Column) -> Column:
-    """Hashes of the templates that a masked line may follow; none for a short line.
-
-    The first is the template without free fields. Longer lines have two more, of their first
-    and of their last half; these have their lowest bit set, the first has not.
-    """
-    count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-
-    def of_leaf(leaf: Column) -> Column:
-        count, half = leaf["count"], F.floor(leaf["count"] / 2).cast("int")
-        branch = (count, F.substring_index(line, " ", LEADING_TOKENS))
-        whole = F.xxhash64(count, line).bitwiseAND(F.lit(-2))
-        first = F.xxhash64(F.lit(1), *branch, _tokens(line, half)).bitwiseOR(F.lit(1))
-        last = F.xxhash64(F.lit(2), *branch, _tokens(line, half - count)).bitwiseOR(F.lit(1))
-        return (
-            F.when(count < LEAST_TOKENS, F.array().cast("array<bigint>"))
-            .when(half < LEAST_FIXED_TOKENS, F.array(whole))
-            .otherwise(F.array(whole, first, last))
-        )
-
-    # A one-element transform names the count, so that it is taken once.
-    return F.transform(F.array(F.struct(count.alias("count"))), of_leaf)[0]
+def _times(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character), F.lit("")))
 
 
 def _tokens(line: Column, count: Column) -> Column:
@@ -57,40 +45,96 @@ def _tokens(line: Column, count: Column) -> Column:
     return F.call_function("substring_index", line, F.lit(" "), count)
 
 
+def _enough(fixed: Column, tokens: Column) -> Column:
+    return (fixed >= LEAST_FIXED_TOKENS) & (fixed * 2 > tokens)
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
 def _masked_lines(text: Column) -> Column:
-    """The lines with variable fields as ``#`` and single blanks between tokens."""
-    masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, VARIABLE, "#")).otherwise(text)
-    return F.transform(_lines(F.regexp_replace(masked, ODD_SPACE, " ")), lambda line: F.trim(line))
+    """The lines with single blanks between tokens, and variable fields masked where enough is fixed."""
+    spaced = F.regexp_replace(text, ODD_SPACE, " ")
+
+    def choose(masked: Column, line: Column) -> Column:
+        tokens = _times(F.trim(masked), " ") + 1
+        return F.trim(F.when(_enough(tokens - _times(masked, FIELD), tokens), masked).otherwise(line))
+
+    masked = F.zip_with(_lines(F.regexp_replace(spaced, VARIABLE, FIELD)), _lines(spaced), choose)
+    return F.when(text.rlike("[0-9]"), masked).otherwise(F.transform(_lines(spaced), lambda line: F.trim(line)))
+
+
+def _parted(line: Column) -> Column:
+    """``key`` of a masked line, its number of ``tokens`` and its ``parts``: hashes whose last 16 bits count fixed tokens."""
+
+    def cut(named: Column) -> Column:
+        tokens, parts = named["tokens"], []
+        for k in range(PARTS):
+            start, end = (F.floor(tokens * n / PARTS).cast("int") for n in (k, k + 1))
+            part = _tokens(_tokens(line, end), start - end)
+            fixed = F.least(end - start - _times(part, FIELD), F.lit(0xFFFF))
+            parts.append(F.shiftleft(F.xxhash64(F.lit(k), tokens, part), 16).bitwiseOR(fixed.cast("long")))
+        return F.struct(F.xxhash64(line).alias("key"), tokens.alias("tokens"), F.array(*parts).alias("parts"))
+
+    # A one-element transform names the count, so that it is taken once.
+    return F.transform(F.array(F.struct((_times(line, " ") + 1).alias("tokens"))), cut)[0]
+
+
+def _templates_with_free_fields(line: Column) -> Column:
+    """Hashes of the templates that a parted line follows if some of its parts are free."""
+    found = []
+    for free in FREE_PARTS:
+        kept = [line["parts"][k] for k in range(PARTS) if k not in free]
+        fixed = sum((part.bitwiseAND(F.lit(0xFFFF)) for part in kept), F.lit(0))
+        found.append(F.when(_enough(fixed, line["tokens"]), F.xxhash64(F.lit(str(free)), *kept)))
+    return F.array_compact(F.array(*found))
+
+
+def _repeated_with_free_fields(lines: DataFrame, least_documents: int) -> DataFrame:
+    """``doc_id`` and ``key`` of lines whose template with free fields recurs, but for its first document."""
+    pairs = F.array(*(F.xxhash64(F.col("line.parts")[k], F.col("line.parts")[k + 1]) for k in range(0, PARTS, 2)))
+    # Where a template recurs, so does one of its pairs of parts; few lines have such a pair.
+    frequent = checkpointed(lines.select(F.explode(pairs).alias("pair")).groupBy("pair").count().where(F.col("count") >= least_documents).select("pair"))
+    likely = join_small(lines.select("doc_id", "line", F.explode(pairs).alias("pair")), frequent, "pair")
+    follows = checkpointed(likely.select("doc_id", F.col("line.key").alias("key"), F.explode(_templates_with_free_fields(F.col("line"))).alias("template")).distinct())
+    recurring = (
+        follows.select("doc_id", "template").distinct().groupBy("template").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"))
+        .where(F.col("documents") >= least_documents)
+    )
+    return follows.join(recurring, "template").where("doc_id <> first").select("doc_id", "key")
 
 
-def drop_recurring_lines(documents: DataFrame, least_documents: int = 2, least_documents_with_free_fields: int = 5) -> DataFrame:
+def drop_recurring_lines(
+    documents: DataFrame, least_documents: int = 2, least_documents_with_free_fields: int = 5, least_share_with_free_fields: float = 0.001
+) -> DataFrame:
     """The documents without lines whose template recurs; ``text`` changes, nothing else.
 
     A template without free fields recurs from ``least_documents`` documents on, one with free
-    fields from the larger number on. Lines come back in their order; a document that loses all
-    of them keeps an empty text. Of exact copies the one with the smallest id keeps its lines.
-    Repeats within one document stay. A null text stays null. Rows that share an id count as one
-    document; rows without an id keep all lines. An empty table gives no rows.
+    fields from the larger number and from that share of the documents on. Lines come back in
+    their order; a document that loses all of them keeps an empty text. Of exact copies the one
+    with the smallest id keeps its lines. Repeats within one document stay. A null text stays
+    null. Rows that share an id count as one document; rows without an id keep all lines. An
+    empty table gives no rows.
     """
     known = documents.where("doc_id is not null and text is not null")
-    templates = F.array_distinct(F.flatten(F.transform(_masked_lines(F.col("text")), line_templates)))
-    seen = checkpointed(known.select("doc_id", templates.alias("templates"))).select("doc_id", F.explode("templates").alias("template"))
-    needed = F.when(F.col("template").bitwiseAND(F.lit(1)) == 1, least_documents_with_free_fields).otherwise(least_documents)
+    long_lines = F.filter(F.array_distinct(_masked_lines(F.col("text"))), lambda line: _times(line, " ") + 1 >= LEAST_TOKENS)
+    seen = checkpointed(known.select("doc_id", F.transform(long_lines, _parted).alias("lines")))
+    lines = seen.select("doc_id", F.explode("lines").alias("line"))
+    keys = lines.select("doc_id", F.col("line.key").alias("key"))
     recurring = (
-        seen.groupBy("template").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"), F.max("doc_id").alias("other"))
-        .where((F.col("documents") >= needed) & (F.col("first") < F.col("other"))).select("template", "first")
+        keys.groupBy("key").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"), F.max("doc_id").alias("other"))
+        .where((F.col("documents") >= least_documents) & (F.col("first") < F.col("other"))).select("key", "first")
     )
+    needed = max(least_documents_with_free_fields, math.ceil(least_share_with_free_fields * seen.count()))
     unwanted = (
-        seen.join(recurring, "template").where("doc_id <> first")
-        .groupBy(F.col("doc_id").alias("changed_id")).agg(F.collect_set("template").alias("unwanted"))
+        keys.join(recurring, "key").where("doc_id <> first").select("doc_id", "key")
+        .unionByName(_repeated_with_free_fields(lines, needed))
+        .groupBy(F.col("doc_id").alias("changed_id")).agg(F.collect_set("key").alias("unwanted"))
     )
     rows = documents.select("doc_id", "text", F.struct("*").alias("document"))
     joined = rows.join(unwanted, F.col("doc_id") == F.col("changed_id"), "left")
     pairs = F.arrays_zip(_lines(F.col("text")).alias("line"), _masked_lines(F.col("text")).alias("masked"))
-    wanted = F.filter(pairs, lambda p: ~F.arrays_overlap(line_templates(p["masked"]), F.col("unwanted")))
+    wanted = F.filter(pairs, lambda p: ~F.array_contains(F.col("unwanted"), F.xxhash64(p["masked"])))
     text = F.when(F.col("unwanted").isNull(), F.col("text")).otherwise(F.array_join(F.transform(wanted, lambda p: p["line"]), "\n"))
     return joined.select(F.col("document").withField("text", text).alias("document")).select("document.*")

@@ -100,6 +100,18 @@ def test_free_fields_need_more_documents(spark):
     assert [bool(many[k]["text"]) for k in range(6)] == [True, False, False, False, False, False]
 
 
+def test_lines_that_share_little_keep_their_text(spark):
+    tables = [(1, "12 14 19 22\n7 8 9 10"), (2, "3 5 8 9\n7 8 9 10"), (3, "Total 4 5 6 7"), (4, "Total 1 2 3 9")]
+    found = {k: r["text"] for k, r in by_id(drop_recurring_lines(documents(spark, tables))).items()}
+    assert found == {**dict(tables), 2: "3 5 8 9"}
+    opening = "at the end of the day "
+    own = [(k, opening + " ".join(f"{w}{'abcdefg'[k]}" for w in ("our", "team", "won", "every", "single", "game"))) for k in range(7)]
+    assert {k: r["text"] for k, r in by_id(drop_recurring_lines(documents(spark, own))).items()} == dict(own)
+    line = "your order for {} has left our store and will arrive at your door within days"
+    rare = [(k, line.format("abcdefg"[k])) for k in range(7)] + [(k, "") for k in range(7, 80)]
+    assert all(by_id(drop_recurring_lines(documents(spark, rare), least_share_with_free_fields=0.1))[k]["text"] for k in range(7))
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
