@@ -11,6 +11,7 @@ document with the smallest id and goes from all others.
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ LEAST_FIXED_TOKENS = 3
 #: Parts of a line, and the sets of parts that may hold its free fields. Each set leaves one of
 #: the pairs (0, 1), (2, 3) and (4, 5) whole.
 PARTS = 6
-FREE_PARTS = [(0, 1), (4, 5)]
+FREE_PARTS = list(combinations(range(PARTS), 2))
 
 #: Stands for a variable field.
 FIELD = "\x01"

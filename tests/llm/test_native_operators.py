@@ -112,6 +112,15 @@ def test_lines_that_share_little_keep_their_text(spark):
     assert all(by_id(drop_recurring_lines(documents(spark, rare), least_share_with_free_fields=0.1))[k]["text"] for k in range(7))
 
 
+@pytest.mark.parametrize("line", ["Posted by {0} in {1} news", "Thanks to {0} again", "The parcel that {0} sent to you last week has come to {1} and waits there"])
+def test_scattered_free_fields_share_a_template(spark, line):
+    # The names are made up for the test.
+    names, topics = ["Ann", "Bob", "Cid", "Dee", "Eve", "Fay"], ["Travel", "Sports", "Food", "Music", "Art", "Law"]
+    rows = [(k, line.format(*pair) + "\nown") for k, pair in enumerate(zip(names, topics))]
+    found = by_id(drop_recurring_lines(documents(spark, rows)))
+    assert [found[k]["text"] for k in range(6)] == [rows[0][1]] + ["own"] * 5
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
