@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsewatch.llm import fingerprints, language, line_templates, mixing, near_vectors, packing, personal_data, sharding, top_scores
+from pulsewatch.llm import (
+    fill_in_middle, fingerprints, language, line_templates, mixing, near_vectors, packing, personal_data, sharding, top_scores, toxicity, whitening,
+)
 from pulsewatch.llm.common import read_table
 
 #: Length of the training sequences, in tokens.
@@ -91,3 +93,31 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_matching_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches, by integer inner product, of every hundredth embedding."""
     return top_scores.top_scores(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight main components, uncorrelated and of equal variance.
+
+    ``deviation`` is null where it exceeds a long; the operator itself returns it in full.
+    """
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=8)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def documents_with_middle_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document is cut to train filling in the middle, with checksums of the new and the restored text."""
+    cut = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restored_text(F.col("fim.output"), F.col("fim.form"))
+    return cut.select(
+        "doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.sha2("fim.output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned without the fifth of the labels that is held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.learned_toxicity(documents, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
