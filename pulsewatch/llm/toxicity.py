@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 #: each character between its letters leaves.
 LETTERS = 5
 SPAN = 7
-DECAY = 0.35
+DECAY = 0.6
 
 #: Characters are folded to a to z, where letters of other scripts share these symbols, and one for
 #: blanks: many insults are only told from harmless words by where they begin. 0 is anything else.
