@@ -225,3 +225,23 @@ def rule_grid_alert_counts(series: DataFrame, widths: Sequence[float], sizes: Se
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def time_of_day_verdicts(verdicts: DataFrame, a: float = 2.0, n: int = 7) -> DataFrame:
+    """Every bucket judged against the same time of all earlier days.
+
+    ``verdicts`` are those of :func:`replay_verdicts`; their ``alert`` comes along as
+    ``rolling_alert``. The band lies ``a`` interquartile ranges around the quartiles of the earlier
+    values and is NULL with fewer than ``n`` of them. Later buckets never change a row.
+    """
+    earlier = Window.partitionBy("metric", F.date_format("ts", "HH:mm")).orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    quartiles = verdicts.select(
+        "metric", "ts", "value", F.col("alert").alias("rolling_alert"),
+        F.count("value").over(earlier).alias("baseline_days"),
+        F.percentile(F.col("value"), [0.25, 0.75]).over(earlier).alias("quartiles"),
+    )
+    low, high = F.col("quartiles")[0], F.col("quartiles")[1]
+    enough = F.col("baseline_days") >= n
+    banded = quartiles.withColumn("low", F.when(enough, low - a * (high - low))).withColumn("high", F.when(enough, high + a * (high - low)))
+    alert = alert_flag(F.col("value"), F.col("low"), F.col("high"))
+    return banded.select("metric", "ts", "value", "baseline_days", "low", "high", alert.alias("alert"), "rolling_alert")

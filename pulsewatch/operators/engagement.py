@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewatch.functions import date_lit, day_of, day_start, in_time_range, safe_div
-from pulsewatch.operators.activity import SERVICES
+from pulsewatch.operators.activity import FEED, MSG, SERVICES
 
 APP = "app"
 WINDOWS = {"dau": 1, "wau": 7, "mau": 28}
@@ -91,3 +91,45 @@ def user_flow_weekly(activity: DataFrame, as_of: datetime, history_start: dateti
     return grid.join(per_week.drop("left"), ["service", "week"], "left").join(lost, ["service", "week"], "left").select(
         "service", F.date_sub(date_lit(end), (F.col("week") + 1) * WEEK).alias("week_start"), *counts
     )
+
+
+def audience_any_range(activity: DataFrame, as_of: datetime, history_start: datetime) -> DataFrame:
+    """Users whom feed, messenger, both or either reached in every range of days up to ``D-1``.
+
+    Split by stored source and system (``dimension``, ``segment``), besides ``all``. Within a range a
+    user is counted on the first active day in it. For an active day that is so in every range
+    that begins after the active day before it. Counting users by these two days therefore gives
+    every range by running sums, and no user is counted by joining ranges with days.
+    """
+    first, last = history_start.date(), as_of.date() - timedelta(days=1)
+    either = "either"
+    rows = activity.where(in_time_range("time", history_start, day_start(as_of.date())))
+    days = rows.select("service", "user_id", "source", "os", day_of("time").alias("day")).distinct()
+    split = F.array(
+        F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("segment")),
+        *[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("segment")) for d in ("source", "os")],
+    )
+    # Rows without a user count for nobody, but show that a segment was there.
+    keys = ["dimension", "segment", "service", "user_id"]
+    parts = days.select("user_id", "day", F.explode(F.array("service", F.lit(either))).alias("service"), F.inline(split)).distinct()
+    before = F.coalesce(F.lag("day").over(Window.partitionBy(*keys).orderBy("day")), F.date_sub(date_lit(first), 1))
+    known = F.col("user_id").isNotNull()
+    counted = (
+        parts.withColumn("before", before).groupBy("dimension", "segment", "before", "day")
+        .agg(*[F.count_if(known & (F.col("service") == s)).alias(s) for s in (FEED, MSG, either)])
+    )
+    begun = (
+        counted.withColumn("first_day", F.explode(F.sequence(F.date_add("before", 1), "day")))
+        .groupBy("dimension", "segment", "first_day", F.col("day").alias("last_day"))
+        .agg(*[F.sum(s).alias(s) for s in (FEED, MSG, either)])
+    )
+    # From the first day of a range with a row on, all longer ranges hold one too.
+    following = F.lead("last_day").over(Window.partitionBy("dimension", "segment", "first_day").orderBy("last_day"))
+    so_far = Window.partitionBy("dimension", "segment", "first_day").orderBy("last_day")
+    totals = begun.withColumn("until", F.coalesce(F.date_sub(following, 1), date_lit(last))).select(
+        "dimension", "segment", "first_day", "last_day", "until", *[F.sum(s).over(so_far).alias(s) for s in (FEED, MSG, either)]
+    )
+    return totals.select(
+        "first_day", F.explode(F.sequence("last_day", "until")).alias("last_day"), "dimension", "segment",
+        FEED, MSG, (F.col(FEED) + F.col(MSG) - F.col(either)).alias("both"), either,
+    )

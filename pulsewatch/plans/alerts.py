@@ -160,6 +160,51 @@ p AS (
 SELECT *, value - prev_value AS change FROM p
 """
 
+ALERT_CAUSE_COMBINATIONS_SQL = f"""
+WITH v AS (SELECT *, lag(ts) OVER (PARTITION BY metric ORDER BY ts) AS prev_ts FROM ({ALERT_REPLAY_HISTORY_SQL})),
+a AS (SELECT * FROM v WHERE direction IN ('peak', 'dip')),
+e AS (
+  SELECT 'feed' AS log, {_BUCKET} AS bucket, user_id, action, source, os, country FROM feed_actions
+  UNION ALL SELECT 'msg', {_BUCKET}, user_id, NULL, source, os, country FROM message_actions),
+sets AS (SELECT unnest(['source', 'os', 'country', 'source+os', 'source+country', 'os+country', 'source+os+country']) AS dims),
+c AS (
+  SELECT metric, ts, dims, CASE WHEN dims LIKE '%source%' THEN source END AS source, CASE WHEN dims LIKE '%os%' THEN os END AS os,
+    CASE WHEN dims LIKE '%country%' THEN country END AS country, a.value AS vv, prev_value AS pp, direction, bucket = ts AS now,
+    count(DISTINCT user_id) AS users, count(user_id) AS sent,
+    count(user_id) FILTER (WHERE action = 'view') AS views, count(user_id) FILTER (WHERE action = 'like') AS likes
+  FROM a JOIN e ON (bucket = ts OR bucket = prev_ts) AND log = CASE WHEN metric LIKE 'messages%' THEN 'msg' ELSE 'feed' END
+  CROSS JOIN sets GROUP BY ALL),
+m AS (
+  SELECT *, CASE metric WHEN 'views' THEN views WHEN 'likes' THEN likes WHEN 'ctr' THEN likes
+    WHEN 'messages_sent' THEN sent ELSE users END AS x FROM c),
+p AS (
+  SELECT metric, ts, dims, source, os, country, vv, pp, direction, coalesce(sum(x) FILTER (WHERE now), 0) AS v,
+    coalesce(sum(x) FILTER (WHERE NOT now), 0) AS p, coalesce(sum(views) FILTER (WHERE now), 0) AS views
+  FROM m GROUP BY ALL),
+x AS (
+  SELECT *, round(CASE WHEN metric = 'ctr' THEN v - pp * views WHEN pp = 0 THEN v ELSE v - p * vv / pp END, 9) AS excess,
+    CASE direction WHEN 'peak' THEN 1 ELSE -1 END AS sign FROM p),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY metric, ts ORDER BY sign * excess DESC, length(dims) - length(replace(dims, '+', '')), dims,
+    source NULLS FIRST, os NULLS FIRST, country NULLS FIRST) AS rank
+  FROM x WHERE sign * excess > 0)
+SELECT metric, ts, rank, dims, source, os, country, excess FROM r WHERE rank <= 5
+"""
+
+TIME_OF_DAY_ALERTS_SQL = f"""
+WITH b AS (
+  SELECT metric, ts, value, alert AS rolling_alert, count(value) OVER w AS baseline_days,
+    quantile_cont(value, 0.25) OVER w AS q25, quantile_cont(value, 0.75) OVER w AS q75
+  FROM ({ALERT_REPLAY_HISTORY_SQL})
+  WINDOW w AS (PARTITION BY metric, strftime(ts, '%H:%M') ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+l AS (
+  SELECT *, CASE WHEN baseline_days >= 7 THEN q25 - 2 * (q75 - q25) END AS low,
+    CASE WHEN baseline_days >= 7 THEN q75 + 2 * (q75 - q25) END AS high FROM b)
+SELECT metric, ts, value, baseline_days, low, high,
+  CASE WHEN round(value, 9) < round(low, 9) OR round(value, 9) > round(high, 9) THEN 1 ELSE 0 END AS alert, rolling_alert
+FROM l
+"""
+
 # ---------------------------------------------------------------------------------------
 # Queries.
 
@@ -279,12 +324,34 @@ def alert_rule_tuning(
     return anomaly.rule_grid_alert_counts(series, widths, sizes).orderBy("metric", "n", "a")
 
 
+def _replayed_alerts(spark: SparkSession, tables_dir: str, as_of, a: float, n: int, history_start) -> DataFrame:
+    """The alerts of the replayed history, each with the bucket before it (``prev_ts``)."""
+    verdicts = alert_replay_history(spark, tables_dir, as_of, a, n, history_start)
+    previous = F.lag("ts").over(Window.partitionBy("metric").orderBy("ts"))
+    return verdicts.withColumn("prev_ts", previous).where(F.col("alert") == 1)
+
+
 def alert_segment_breakdown(
     spark: SparkSession, tables_dir: str, as_of=None, a: float = DEFAULT_A, n: int = DEFAULT_N, history_start=HISTORY_START
 ) -> DataFrame:
     """For every alert of the replayed history, each segment's share of the change that set it off."""
-    verdicts = alert_replay_history(spark, tables_dir, as_of, a, n, history_start)
-    previous = F.lag("ts").over(Window.partitionBy("metric").orderBy("ts"))
-    found = verdicts.withColumn("prev_ts", previous).where(F.col("alert") == 1).select("metric", "ts", "prev_ts").checkpoint()
+    found = _replayed_alerts(spark, tables_dir, as_of, a, n, history_start).select("metric", "ts", "prev_ts").checkpoint()
     breakdown = segments.alert_segments(found, read_feed_actions(spark, tables_dir), read_message_actions(spark, tables_dir))
     return breakdown.orderBy("metric", "ts", "dimension", "segment")
+
+
+def alert_cause_combinations(
+    spark: SparkSession, tables_dir: str, as_of=None, a: float = DEFAULT_A, n: int = DEFAULT_N, history_start=HISTORY_START
+) -> DataFrame:
+    """For every peak and dip of the replayed history, who moved the metric beyond an even change of everyone."""
+    found = _replayed_alerts(spark, tables_dir, as_of, a, n, history_start).checkpoint()
+    causes = segments.alert_causes(found, read_feed_actions(spark, tables_dir), read_message_actions(spark, tables_dir))
+    return causes.orderBy("metric", "ts", "rank")
+
+
+def time_of_day_alerts(
+    spark: SparkSession, tables_dir: str, as_of=None, a: float = DEFAULT_A, n: int = DEFAULT_N, history_start=HISTORY_START
+) -> DataFrame:
+    """Every bucket judged against the same time of earlier days, beside the rolling verdict."""
+    verdicts = alert_replay_history(spark, tables_dir, as_of, DEFAULT_A, DEFAULT_N, history_start)
+    return anomaly.time_of_day_verdicts(verdicts, a, n).orderBy("metric", "ts")

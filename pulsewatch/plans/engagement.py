@@ -46,6 +46,24 @@ SELECT s.service, w.week_start, count(*) FILTER (WHERE now) AS active,
 FROM services s CROSS JOIN weeks w LEFT JOIN seen ON seen.service = s.service AND seen.week_start = w.week_start GROUP BY ALL
 """
 
+AUDIENCE_ANY_RANGE_SQL = """
+WITH rows AS (
+  SELECT 'feed' AS service, user_id, source, os, CAST(time AS DATE) AS day FROM feed_actions
+  UNION ALL SELECT 'msg', user_id, source, os, CAST(time AS DATE) FROM message_actions),
+seen AS (
+  SELECT DISTINCT service, user_id, day, unnest(['all', 'source', 'os']) AS dimension, unnest([NULL, source, os]) AS segment
+  FROM rows WHERE day BETWEEN DATE '2026-11-19' AND DATE '2026-12-30'),
+days AS (SELECT CAST(unnest(generate_series(DATE '2026-11-19', DATE '2026-12-30', INTERVAL 1 DAY)) AS DATE) AS day),
+users AS (
+  SELECT f.day AS first_day, l.day AS last_day, dimension, segment, user_id,
+    bool_or(service = 'feed') AS in_feed, bool_or(service = 'msg') AS in_msg
+  FROM days f JOIN days l ON f.day <= l.day JOIN seen s ON s.day BETWEEN f.day AND l.day GROUP BY ALL)
+SELECT first_day, last_day, dimension, segment,
+  count(user_id) FILTER (WHERE in_feed) AS feed, count(user_id) FILTER (WHERE in_msg) AS msg,
+  count(user_id) FILTER (WHERE in_feed AND in_msg) AS both, count(user_id) AS either
+FROM users GROUP BY ALL
+"""
+
 
 def active_users_rolling(spark: SparkSession, tables_dir: str, as_of=None, history_start=HISTORY_START) -> DataFrame:
     """Daily, weekly and monthly active users for every day, per service and for the application."""
@@ -59,3 +77,10 @@ def user_flow_weekly(spark: SparkSession, tables_dir: str, as_of=None, history_s
     return engagement.user_flow_weekly(
         load_activity(spark, tables_dir), resolve_as_of(spark, as_of), to_datetime(history_start)
     ).orderBy("service", "week_start")
+
+
+def audience_any_range(spark: SparkSession, tables_dir: str, as_of=None, history_start=HISTORY_START) -> DataFrame:
+    """Users reached in every range of days, by feed, messenger, both or either, in all and by segment."""
+    return engagement.audience_any_range(load_activity(spark, tables_dir), resolve_as_of(spark, as_of), to_datetime(history_start)).orderBy(
+        "first_day", "last_day", "dimension", "segment"
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulsewatch.functions import ts_lit
 from pulsewatch.operators import anomaly, buckets
 from pulsewatch.plans.jobs import alert_messages, store_charts
 from pulsewatch.sources.logs import read_metric_rules
@@ -32,7 +33,7 @@ def buckets_before(spark: SparkSession, root: str, schema: T.StructType, ts: dat
     months = sorted((m for m in months if m <= f"{ts:%Y-%m}"), reverse=True)
     found = spark.createDataFrame([], schema)
     for k in range(1, len(months) + 1):
-        found = read_keyed(spark, root, schema, months[:k]).where(F.col("ts") < F.lit(ts)).orderBy(F.desc("ts")).limit(count)
+        found = read_keyed(spark, root, schema, months[:k]).where(F.col("ts") < ts_lit(ts)).orderBy(F.desc("ts")).limit(count)
         if found.count() == count:
             break
     return found
@@ -44,7 +45,7 @@ def judge_by_rules(series: DataFrame, rules: DataFrame, first: datetime) -> Data
     verdicts = anomaly.with_direction(judged.select(*anomaly.FLAG_COLUMNS), alerts_only=False)
     # The rules table holds one row per configured metric.
     channels = F.broadcast(rules.select("metric", "channel"))
-    return verdicts.where(F.col("ts") >= F.lit(first)).join(channels, "metric").select(*VERDICT_SCHEMA.fieldNames())
+    return verdicts.where(F.col("ts") >= ts_lit(first)).join(channels, "metric").select(*VERDICT_SCHEMA.fieldNames())
 
 
 def alert_charts(alerts: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def deliver_closed_buckets(spark: SparkSession, closed: DataFrame, rules: DataFr
 
     # What is sent follows the stored verdicts, also if the rules changed before a repeated run.
     stored = read_keyed(spark, f"{root}/verdicts", VERDICT_SCHEMA, stored_months(spark, f"{root}/verdicts", first, last))
-    alerts = stored.where((F.col("alert") == 1) & F.col("ts").between(F.lit(first), F.lit(last))).checkpoint()
+    alerts = stored.where((F.col("alert") == 1) & F.col("ts").between(ts_lit(first), ts_lit(last))).checkpoint()
     if not alerts.isEmpty():
         merge_outbox(spark, alert_messages(alerts.drop("channel"), alerts.select("metric", "channel").distinct()), f"{root}/outbox")
         store_charts(spark, alert_charts(alerts, stored), f"{root}/charts")

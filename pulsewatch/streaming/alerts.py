@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulsewatch.functions import ts_lit
 from pulsewatch.operators import anomaly, buckets, text
 from pulsewatch.sources.outbox import merge_keyed, merge_outbox, outbox_messages, read_keyed
 from pulsewatch.sources.storage import job_root
@@ -43,8 +44,8 @@ def judge_new_buckets(stored: DataFrame, new_ts: DataFrame, a: float = 2.0, n: i
         return stored.sparkSession.createDataFrame([], ALERT_SCHEMA)
     lo, hi = bounds["lo"], bounds["hi"]
     lookback = n + n // 2
-    prior = stored.where(F.col("ts") < F.lit(lo)).orderBy(F.col("ts").desc()).limit(lookback)
-    current = stored.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") <= F.lit(hi)))
+    prior = stored.where(F.col("ts") < ts_lit(lo)).orderBy(F.col("ts").desc()).limit(lookback)
+    current = stored.where((F.col("ts") >= ts_lit(lo)) & (F.col("ts") <= ts_lit(hi)))
     series = buckets.metric_series_long(prior.unionByName(current))
     verdicts = anomaly.replay_verdicts(series, a, n)
     return verdicts.join(new_ts, "ts", "left_semi").where(F.col("alert") == 1).select(*ALERT_SCHEMA.fieldNames())

@@ -80,8 +80,13 @@ def start_stream_metrics(
     With ``every`` (such as ``"1 minute"``) the stream keeps running and picks up new log
     files at that interval; without it, it processes what is available and stops.
     """
+    return store_closed_buckets(stream_logs(spark, tables_dir, max_files), out_root, delay_minutes, every)
+
+
+def store_closed_buckets(activity: DataFrame, out_root: str, delay_minutes: int = 15, every: str | None = None):
+    """Append each closed bucket of a streaming activity frame to a sink; returns the running query."""
     writer = (
-        streamed_bucket_metrics(stream_logs(spark, tables_dir, max_files), delay_minutes)
+        streamed_bucket_metrics(activity, delay_minutes)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", f"{out_root}/buckets")

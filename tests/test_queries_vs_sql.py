@@ -53,9 +53,12 @@ CASES = [
     ("alert_replay_history", alerts.alert_replay_history, alerts.ALERT_REPLAY_HISTORY_SQL),
     ("alert_counts_daily", alerts.alert_counts_daily, alerts.ALERT_COUNTS_DAILY_SQL),
     ("alert_segment_breakdown", alerts.alert_segment_breakdown, alerts.ALERT_SEGMENT_BREAKDOWN_SQL),
+    ("alert_cause_combinations", alerts.alert_cause_combinations, alerts.ALERT_CAUSE_COMBINATIONS_SQL),
+    ("time_of_day_alerts", alerts.time_of_day_alerts, alerts.TIME_OF_DAY_ALERTS_SQL),
     ("late_arrivals_by_bucket", alerts.late_arrivals_by_bucket, alerts.LATE_ARRIVALS_BY_BUCKET_SQL),
     ("activity_quality_report", ingest.activity_quality_report, ingest.ACTIVITY_QUALITY_REPORT_SQL),
     ("active_users_rolling", engagement.active_users_rolling, engagement.ACTIVE_USERS_ROLLING_SQL),
+    ("audience_any_range", engagement.audience_any_range, engagement.AUDIENCE_ANY_RANGE_SQL),
     ("user_flow_weekly", engagement.user_flow_weekly, engagement.USER_FLOW_WEEKLY_SQL),
     ("history_from_maintained_tables", history.history_from_maintained_tables, history.DAILY_HISTORY_SQL),
     ("report_restatement_history", history.report_restatement_history, history.REPORT_RESTATEMENT_HISTORY_SQL),
