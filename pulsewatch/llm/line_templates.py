@@ -1,17 +1,18 @@
-"""Removal of lines that recur across documents, found by their log template.
-
-Tokens with a digit are variable fields, as long as several other tokens, and most of the line,
-are fixed; otherwise only exact repeats of the line count. To find fields without digits, lines
-are sorted by their number of tokens and cut into parts. Lines that agree in all but a few parts
-follow one template, if what they share is most of the line. A template seen in several
-documents, or with such free fields in a share of all documents, is boilerplate: it stays in the
-document with the smallest id and goes from all others.
+"""Removal of lines that recur across documents, found by a tree of log templates.
+
+A line that stands in two documents word for word is boilerplate. Lines can also follow a template
+whose fields vary, such as a name or a date. To find these, all lines are sorted into a tree of
+fixed depth: by their number of tokens, then by their leading tokens. Within a leaf, tokens that
+many lines share at the same position are fixed and all others are fields. A template followed in
+many documents is boilerplate too; a line that differs from a few others in a number or a name is
+not, since what differs may be just what it says.
+
+Boilerplate stays in the document with the smallest id and goes from all others.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,121 +22,109 @@ from pulsewatch.llm.common import checkpointed, join_small
 #: Shorter lines, such as headings and closing brackets, are left alone.
 LEAST_TOKENS = 4
 
+#: Tokens that lead to a leaf of the tree, after the number of tokens.
+LEADING_TOKENS = 2
+
 #: A template holds at least so many fixed tokens, and they are more than half of the line.
 LEAST_FIXED_TOKENS = 3
 
-#: Parts of a line, and the sets of parts that may hold its free fields. Each set leaves one of
-#: the pairs (0, 1), (2, 3) and (4, 5) whole.
-PARTS = 6
-FREE_PARTS = list(combinations(range(PARTS), 2))
+#: Besides tokens in many lines, those in this share of a leaf are tried alone: where one field
+#: takes few values, each of them is frequent.
+LEAF_SHARE = 0.25
+
+#: Recurring lines that are looked up apart, so that no line fills a task of its own.
+FREQUENT_LINES = 10_000
 
 #: Stands for a variable field.
 FIELD = "\x01"
 
-#: A whole token with a digit in it, and white space that isn't a single blank or line feed.
-VARIABLE = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9]*[0-9])[^\x20\x09-\x0D]+"
+#: A token with a digit in it, and white space that isn't a single blank or line feed.
+WITH_DIGIT = r"[^ ]*[0-9][^ ]*"
 ODD_SPACE = r"[\x20\x09\x0B-\x0D]*[\x09\x0B-\x0D][\x20\x09\x0B-\x0D]*|\x20{2,}"
 
 
-def _times(text: Column, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character), F.lit("")))
-
-
-def _tokens(line: Column, count: Column) -> Column:
-    """The first tokens of a line, or the last ones if ``count`` is negative."""
-    return F.call_function("substring_index", line, F.lit(" "), count)
-
-
-def _enough(fixed: Column, tokens: Column) -> Column:
-    return (fixed >= LEAST_FIXED_TOKENS) & (fixed * 2 > tokens)
-
+def _spaced_lines(text: Column) -> Column:
+    """The lines, with single blanks between tokens and none around them."""
+    return F.transform(F.split(F.regexp_replace(text, ODD_SPACE, " "), "\n"), lambda line: F.trim(line))
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
 
+def _tokens(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
-def _masked_lines(text: Column) -> Column:
-    """The lines with single blanks between tokens, and variable fields masked where enough is fixed."""
-    spaced = F.regexp_replace(text, ODD_SPACE, " ")
 
-    def choose(masked: Column, line: Column) -> Column:
-        tokens = _times(F.trim(masked), " ") + 1
-        return F.trim(F.when(_enough(tokens - _times(masked, FIELD), tokens), masked).otherwise(line))
+def _leaf(line: Column) -> Column:
+    """Place of a line in the tree. A leading token with a digit counts as a field."""
+    leading = F.call_function("substring_index", line, F.lit(" "), F.lit(LEADING_TOKENS))
+    return F.xxhash64(_tokens(line), F.regexp_replace(leading, WITH_DIGIT, FIELD))
 
-    masked = F.zip_with(_lines(F.regexp_replace(spaced, VARIABLE, FIELD)), _lines(spaced), choose)
-    return F.when(text.rlike("[0-9]"), masked).otherwise(F.transform(_lines(spaced), lambda line: F.trim(line)))
 
+def _long_lines(text: Column) -> Column:
+    return F.filter(F.array_distinct(_spaced_lines(text)), lambda line: _tokens(line) >= LEAST_TOKENS)
 
-def _parted(line: Column) -> Column:
-    """``key`` of a masked line, its number of ``tokens`` and its ``parts``: hashes whose last 16 bits count fixed tokens."""
 
-    def cut(named: Column) -> Column:
-        tokens, parts = named["tokens"], []
-        for k in range(PARTS):
-            start, end = (F.floor(tokens * n / PARTS).cast("int") for n in (k, k + 1))
-            part = _tokens(_tokens(line, end), start - end)
-            fixed = F.least(end - start - _times(part, FIELD), F.lit(0xFFFF))
-            parts.append(F.shiftleft(F.xxhash64(F.lit(k), tokens, part), 16).bitwiseOR(fixed.cast("long")))
-        return F.struct(F.xxhash64(line).alias("key"), tokens.alias("tokens"), F.array(*parts).alias("parts"))
+def _in_later_documents(lines: DataFrame, key: str, recurring: DataFrame) -> DataFrame:
+    """The ``lines`` whose ``key`` recurs, but for those of its ``first`` document.
 
-    # A one-element transform names the count, so that it is taken once.
-    return F.transform(F.array(F.struct((_times(line, " ") + 1).alias("tokens"))), cut)[0]
-
-
-def _templates_with_free_fields(line: Column) -> Column:
-    """Hashes of the templates that a parted line follows if some of its parts are free."""
-    found = []
-    for free in FREE_PARTS:
-        kept = [line["parts"][k] for k in range(PARTS) if k not in free]
-        fixed = sum((part.bitwiseAND(F.lit(0xFFFF)) for part in kept), F.lit(0))
-        found.append(F.when(_enough(fixed, line["tokens"]), F.xxhash64(F.lit(str(free)), *kept)))
-    return F.array_compact(F.array(*found))
-
-
-def _repeated_with_free_fields(lines: DataFrame, least_documents: int) -> DataFrame:
-    """``doc_id`` and ``key`` of lines whose template with free fields recurs, but for its first document."""
-    pairs = F.array(*(F.xxhash64(F.col("line.parts")[k], F.col("line.parts")[k + 1]) for k in range(0, PARTS, 2)))
-    # Where a template recurs, so does one of its pairs of parts; few lines have such a pair.
-    frequent = checkpointed(lines.select(F.explode(pairs).alias("pair")).groupBy("pair").count().where(F.col("count") >= least_documents).select("pair"))
-    likely = join_small(lines.select("doc_id", "line", F.explode(pairs).alias("pair")), frequent, "pair")
-    follows = checkpointed(likely.select("doc_id", F.col("line.key").alias("key"), F.explode(_templates_with_free_fields(F.col("line"))).alias("template")).distinct())
-    recurring = (
-        follows.select("doc_id", "template").distinct().groupBy("template").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"))
-        .where(F.col("documents") >= least_documents)
-    )
-    return follows.join(recurring, "template").where("doc_id <> first").select("doc_id", "key")
-
-
-def drop_recurring_lines(
-    documents: DataFrame, least_documents: int = 2, least_documents_with_free_fields: int = 5, least_share_with_free_fields: float = 0.001
-) -> DataFrame:
-    """The documents without lines whose template recurs; ``text`` changes, nothing else.
-
-    A template without free fields recurs from ``least_documents`` documents on, one with free
-    fields from the larger number and from that share of the documents on. Lines come back in
-    their order; a document that loses all of them keeps an empty text. Of exact copies the one
-    with the smallest id keeps its lines. Repeats within one document stay. A null text stays
-    null. Rows that share an id count as one document; rows without an id keep all lines. An
-    empty table gives no rows.
+    The most frequent keys meet their lines by broadcast; any other key is rare enough for one task.
+    """
+    frequent = recurring.orderBy(F.desc("documents"), key).limit(FREQUENT_LINES).select(key, F.col("first").alias("early"))
+    marked = lines.join(F.broadcast(frequent), key, "left")
+    rest = marked.where("early is null").join(recurring.select(key, "first"), key).where("doc_id <> first")
+    return marked.where("doc_id <> early").select(*lines.columns).unionByName(rest.select(*lines.columns))
+
+
+def _recurring(lines: DataFrame, key: str, least_documents: int) -> DataFrame:
+    """``key``, number of ``documents`` and the ``first`` of them, for keys in enough documents."""
+    found = lines.groupBy(key).agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return found.where((F.col("documents") >= least_documents) & (F.col("first") < F.col("last"))).drop("last")
+
+
+def _following_templates(known: DataFrame, leaves: DataFrame, least_documents: int) -> DataFrame:
+    """``doc_id``, ``key`` and ``template`` of the lines in the given ``leaves``, for each way to tell fields."""
+    parsed = known.select("doc_id", F.explode(_long_lines(F.col("text"))).alias("line")).withColumn("leaf", _leaf(F.col("line")))
+    lines = checkpointed(join_small(parsed, leaves, "leaf").select("doc_id", "leaf", "lines_in_leaf", F.xxhash64("line").alias("key"), F.split("line", " ").alias("tokens")))
+    placed = lines.select("leaf", "lines_in_leaf", F.posexplode("tokens").alias("place", "token"))
+    shared = placed.groupBy("leaf", "place", F.xxhash64("place", "token").alias("token")).agg(F.count("*").alias("lines"), F.first("lines_in_leaf").alias("of"))
+    shared = shared.where(F.col("lines") >= least_documents)
+    often = F.col("lines") >= LEAF_SHARE * F.col("of")
+    fixed = shared.groupBy("leaf").agg(F.collect_list("token").alias("known"), F.collect_list(F.when(often, F.col("token"))).alias("usual"))
+
+    def template(tokens: Column, fixed: Column) -> Column:
+        masked = F.transform(tokens, lambda token, place: F.when(F.array_contains(fixed, F.xxhash64(place, token)), token))
+        count = F.size(F.array_compact(masked))
+        enough = (count >= LEAST_FIXED_TOKENS) & (count * 2 > F.size(tokens))
+        return F.when(enough, F.xxhash64("leaf", F.array_join(masked, " ", FIELD)))
+
+    templates = F.array_distinct(F.array_compact(F.array(*[template(F.col("tokens"), F.col(name)) for name in ("known", "usual")])))
+    return join_small(lines, fixed, "leaf").select("doc_id", "key", F.explode(templates).alias("template"))
+
+
+def drop_recurring_lines(documents: DataFrame, least_documents: int = 2, least_documents_of_template: int = 10, least_share_of_template: float = 0.001) -> DataFrame:
+    """The documents without lines that recur; ``text`` changes, nothing else.
+
+    A line recurs if it stands in ``least_documents`` documents, white space aside, or if its template
+    does in ``least_documents_of_template`` and also in that share of all documents (0 leaves the
+    fixed number alone). Lines come back in their order; a document that loses all of them keeps an
+    empty text. Of exact copies the one with the smallest id keeps its lines. Repeats within one
+    document stay. A null text stays null. Rows that share an id count as one document; rows
+    without an id keep all lines. An empty table gives no rows.
     """
-    known = documents.where("doc_id is not null and text is not null")
-    long_lines = F.filter(F.array_distinct(_masked_lines(F.col("text"))), lambda line: _times(line, " ") + 1 >= LEAST_TOKENS)
-    seen = checkpointed(known.select("doc_id", F.transform(long_lines, _parted).alias("lines")))
-    lines = seen.select("doc_id", F.explode("lines").alias("line"))
-    keys = lines.select("doc_id", F.col("line.key").alias("key"))
-    recurring = (
-        keys.groupBy("key").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"), F.max("doc_id").alias("other"))
-        .where((F.col("documents") >= least_documents) & (F.col("first") < F.col("other"))).select("key", "first")
-    )
-    needed = max(least_documents_with_free_fields, math.ceil(least_share_with_free_fields * seen.count()))
-    unwanted = (
-        keys.join(recurring, "key").where("doc_id <> first").select("doc_id", "key")
-        .unionByName(_repeated_with_free_fields(lines, needed))
-        .groupBy(F.col("doc_id").alias("changed_id")).agg(F.collect_set("key").alias("unwanted"))
-    )
+    known = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
+    parsed = F.transform(_long_lines(F.col("text")), lambda line: F.struct(F.xxhash64(line).alias("key"), _leaf(line).alias("leaf")))
+    seen = checkpointed(known.select("doc_id", parsed.alias("lines")))
+    lines = seen.select("doc_id", F.inline("lines"))
+
+    repeated = _in_later_documents(lines.select("doc_id", "key"), "key", _recurring(lines, "key", least_documents))
+    needed = max(least_documents_of_template, math.ceil(least_share_of_template * seen.count()))
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines_in_leaf")).where(F.col("lines_in_leaf") >= needed)
+    follow = checkpointed(_following_templates(known, checkpointed(leaves), needed))
+    recurring = _recurring(follow.select("doc_id", "template").distinct(), "template", needed)
+    alike = _in_later_documents(follow, "template", checkpointed(recurring)).select("doc_id", "key")
+
+    unwanted = repeated.unionByName(alike).groupBy(F.col("doc_id").alias("changed_id")).agg(F.collect_set("key").alias("unwanted"))
     rows = documents.select("doc_id", "text", F.struct("*").alias("document"))
     joined = rows.join(unwanted, F.col("doc_id") == F.col("changed_id"), "left")
-    pairs = F.arrays_zip(_lines(F.col("text")).alias("line"), _masked_lines(F.col("text")).alias("masked"))
-    wanted = F.filter(pairs, lambda p: ~F.array_contains(F.col("unwanted"), F.xxhash64(p["masked"])))
+    pairs = F.arrays_zip(F.split("text", "\n").alias("line"), _spaced_lines(F.col("text")).alias("spaced"))
+    wanted = F.filter(pairs, lambda p: ~F.array_contains(F.col("unwanted"), F.xxhash64(p["spaced"])))
     text = F.when(F.col("unwanted").isNull(), F.col("text")).otherwise(F.array_join(F.transform(wanted, lambda p: p["line"]), "\n"))
     return joined.select(F.col("document").withField("text", text).alias("document")).select("document.*")

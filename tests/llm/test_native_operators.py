@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -87,17 +88,68 @@ def test_recurring_lines_stay_in_the_first_document(spark):
     assert result.schema == table.schema
     found = {k: r["text"] for k, r in by_id(result).items()}
     assert found == {
-        4: "Four has its own words here.\nThe", 2: rows[1][1], 3: rows[2][1], 9: None, 8: "", None: f"{head}\nrest", 7: "The\n",
+        4: rows[0][1], 2: rows[1][1], 3: rows[2][1], 9: None, 8: "", None: f"{head}\nrest", 7: "The\n",
     }
 
 
-def test_free_fields_need_more_documents(spark):
-    line = "your order for {} has left our store and will arrive at your door within days"
-    names = ["Ann", "Bob", "Cid", "Dee", "Eve", "Fay"]
-    few = drop_recurring_lines(documents(spark, [(k, line.format(n)) for k, n in enumerate(names[:3])]))
-    assert all(r["text"] for r in few.collect())
-    many = by_id(drop_recurring_lines(documents(spark, [(k, line.format(n)) for k, n in enumerate(names)])))
-    assert [bool(many[k]["text"]) for k in range(6)] == [True, False, False, False, False, False]
+def test_unique_facts_stay_and_templates_go(spark):
+    profit = "The company earned a profit of {} million euros."
+    few = [(k, profit.format(35 + k)) for k in range(5)]
+    assert {k: r["text"] for k, r in by_id(drop_recurring_lines(documents(spark, few))).items()} == dict(few)
+    order = "your order for {} has left our store and will arrive at your door within {} days"
+    many = [(k, order.format("abcdefghijkl"[k] * 3, k) + f"\nown words number {k} of this text") for k in range(12)]
+    found = by_id(drop_recurring_lines(documents(spark, many)))
+    assert found[0]["text"] == many[0][1]
+    assert not any("your order" in found[k]["text"] for k in range(1, 12))
+    rare = many + [(k, "") for k in range(20, 200)]
+    assert all(by_id(drop_recurring_lines(documents(spark, rare), least_share_of_template=0.1))[k]["text"] == many[k][1] for k in range(12))
+
+
+def kept_by_hand(rows, needed):
+    """The texts without recurring lines, from plain counts over all lines."""
+    def parse(line):
+        return " ".join(re.split("[ \t]+", line)).strip(" ")
+
+    def leaf(tokens):
+        return len(tokens), *("#" if re.search("[0-9]", t) else t for t in tokens[:2])
+
+    lines = {(k, parse(line)) for k, text in rows for line in text.split("\n") if len(parse(line).split(" ")) >= 4}
+    leaves, places = Counter(), Counter()
+    for _, line in lines:
+        tokens = line.split(" ")
+        leaves[leaf(tokens)] += 1
+        places.update((leaf(tokens), *place) for place in enumerate(tokens))
+    followers = {}
+    for k, line in lines:
+        followers.setdefault(("line", line), set()).add(k)
+        tokens = line.split(" ")
+        for least in (needed, max(needed, leaves[leaf(tokens)] / 4)):
+            masked = tuple(t if places[leaf(tokens), n, t] >= least else None for n, t in enumerate(tokens))
+            fixed = len(tokens) - masked.count(None)
+            if fixed >= 3 and 2 * fixed > len(tokens):
+                followers.setdefault((leaf(tokens), masked), set()).add(k)
+                followers.setdefault(("of", k, line), set()).add((leaf(tokens), masked))
+
+    def goes(k, line):
+        keys = [("line", line), *followers.get(("of", k, line), ())]
+        return any(len(followers[key]) >= (2 if key[0] == "line" else needed) and min(followers[key]) < k for key in keys)
+
+    return {k: "\n".join(line for line in text.split("\n") if (k, parse(line)) not in lines or not goes(k, parse(line))) for k, text in rows}
+
+
+def test_recurring_lines_match_plain_counts(spark):
+    draw = random.Random(8)
+    frames = ["posted by {} in {} news today", "page {} of {} pages", "{} items left in stock now", "seen on {} the {} of May {}", "a {} b {} c {}"]
+    words = ["Ann", "Bob", "7", "12", "x1", "red", "blue", "old", "sea", "sky"]
+
+    def line():
+        if draw.random() < 0.4:
+            return " ".join(draw.choices(words, k=draw.randint(1, 7)))
+        return draw.choice([" ", "", "\t"]) + draw.choice(frames).format(*draw.choices(words, k=3))
+
+    rows = [(k, "\n".join(line() for _ in range(draw.randint(0, 6)))) for k in range(150)]
+    found = drop_recurring_lines(documents(spark, rows).repartition(4), least_documents_of_template=12, least_share_of_template=0)
+    assert {k: r["text"] for k, r in by_id(found).items()} == kept_by_hand(rows, 12)
 
 
 def test_lines_that_share_little_keep_their_text(spark):
@@ -105,11 +157,8 @@ def test_lines_that_share_little_keep_their_text(spark):
     found = {k: r["text"] for k, r in by_id(drop_recurring_lines(documents(spark, tables))).items()}
     assert found == {**dict(tables), 2: "3 5 8 9"}
     opening = "at the end of the day "
-    own = [(k, opening + " ".join(f"{w}{'abcdefg'[k]}" for w in ("our", "team", "won", "every", "single", "game"))) for k in range(7)]
+    own = [(k, opening + " ".join(f"{w}{'abcdefghijklmn'[k]}" for w in ("our", "team", "won", "every", "single", "game"))) for k in range(14)]
     assert {k: r["text"] for k, r in by_id(drop_recurring_lines(documents(spark, own))).items()} == dict(own)
-    line = "your order for {} has left our store and will arrive at your door within days"
-    rare = [(k, line.format("abcdefg"[k])) for k in range(7)] + [(k, "") for k in range(7, 80)]
-    assert all(by_id(drop_recurring_lines(documents(spark, rare), least_share_with_free_fields=0.1))[k]["text"] for k in range(7))
 
 
 @pytest.mark.parametrize("line", ["Posted by {0} in {1} news", "Thanks to {0} again", "The parcel that {0} sent to you last week has come to {1} and waits there"])
