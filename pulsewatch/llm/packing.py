@@ -20,16 +20,19 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsewatch.llm.common import checkpointed
-
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: The id that ends every document.
 END_ID = 0
 
-#: Sequences that one task packs; it leaves at most a few of them partly filled.
+#: The vocabulary's one special token. Its id follows those of the byte sequences.
+SPECIAL = "<|endoftext|>"
+
+#: Sequences that one task packs; it leaves at most a few of them partly filled. Many of their
+#: pieces may be tiny, so these are bounded too.
 SEQUENCES_PER_TASK = 30_000
+PIECES_PER_TASK = 1_000_000
 
 _ENCODINGS: dict[str, tiktoken.Encoding] = {}
 
@@ -39,7 +42,7 @@ def encoding(vocabulary: str) -> tiktoken.Encoding:
     if vocabulary not in _ENCODINGS:
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _ENCODINGS[vocabulary] = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        _ENCODINGS[vocabulary] = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
     return _ENCODINGS[vocabulary]
 
 
@@ -57,7 +60,7 @@ def token_pieces(documents: DataFrame, capacity: int, vocabulary: str) -> DataFr
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit numbers). Of a longer document the
     first piece takes the remainder and all others are full. A null or empty text is one end
-    mark. Markup of special tokens within a text is ordinary text. Repeated rows count each.
+    mark. A special token spelled out within a text is that token. Repeated rows count each.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoding(vocabulary)
@@ -65,7 +68,7 @@ def token_pieces(documents: DataFrame, capacity: int, vocabulary: str) -> DataFr
         for batch in batches:
             rows, piece, start, length, ids = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                whole = tokenizer.encode_to_numpy(text.as_py() or "").astype("<u4").tobytes() + end
+                whole = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
                 total = len(whole) // 4
                 count = -(-total // capacity)
                 for k in range(count):
@@ -148,17 +151,17 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, sequences_per_task: int = SEQUENCES_PER_TASK) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     The pieces are dealt at random to as many tasks as the total length asks for, so a task's
     memory is bounded at any size of the input, and each packs its share. Sequences have no
     gaps: each piece starts where the one before it ends. ``pieces`` may have more columns, which
-    travel along, and is computed once.
+    travel along; if they are large, lower ``sequences_per_task``. ``pieces`` is computed twice, so
+    store it first if it is small but costly.
     """
-    pieces = checkpointed(pieces)
-    total = pieces.agg(F.sum("length")).first()[0] or 0
-    tasks = max(1, math.ceil(total / capacity / SEQUENCES_PER_TASK))
+    total, count = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count("*")).first()
+    tasks = max(1, math.ceil(total / capacity / sequences_per_task), math.ceil(count / PIECES_PER_TASK))
 
     def packed(share: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = best_fit(share["length"].to_numpy(dtype=np.int64), capacity)

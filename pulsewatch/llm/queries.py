@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsewatch.llm import (
     fill_in_middle, fingerprints, language, line_templates, mixing, near_vectors, packing, personal_data, sharding, top_scores, toxicity, whitening,
 )
-from pulsewatch.llm.common import read_table
+from pulsewatch.llm.common import checkpointed, read_table
 
 #: Length of the training sequences, in tokens.
 SEQUENCE_TOKENS = 2048
@@ -28,7 +28,7 @@ SHARDS = 24
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token pieces, each with its place in a training sequence."""
     pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), SEQUENCE_TOKENS, packing.vocabulary_path())
-    return packing.pack(packing.summarised(pieces), SEQUENCE_TOKENS)
+    return packing.pack(checkpointed(packing.summarised(pieces)), SEQUENCE_TOKENS)
 
 
 def quality_weights(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,13 +13,12 @@ from pulsewatch.llm.packing import best_fit, pack, summarised, token_pieces, voc
 from tests.llm.helpers import documents
 
 TEXTS = [
-    "One two three.", "", None, " ", "a  b\n\n c\t d ", "word " * 900, "é½ 日本語 😀 x", "<|endoftext|> it's", "x" * 30_000, "One two three.",
+    "One two three.", "", None, " ", "a  b\n\n c\t d ", "word " * 900, "é½ 日本語 😀 x", "<|endoftext|> it's<|endoftext|>", "a <|endoftext|>  <|endoftext |> b", "x" * 30_000, "One two three.",
 ]
 
 
 def ids_of(text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 

@@ -26,6 +26,7 @@ def test_stages_keep_the_columns_and_most_documents(spark, tables, scratch_dir):
             kept = docs
         docs = after
     assert docs.select("doc_id").distinct().join(kept, "doc_id", "left_anti").isEmpty()
+    assert docs.where("octet_length(ids) <> 4 * length").isEmpty()
     assert docs.groupBy("sequence_id").agg(F.sum("length").alias("tokens")).where("tokens > 2048").isEmpty()
 
 
