@@ -16,6 +16,9 @@ from pulsewatch.sources.storage import job_root, new_batch_id
 #: Documents are rejected only if two languages need the same bytes to within about 1 %.
 LEAST_LANGUAGE_SCORE = 0.05
 
+#: Sequences that one task fills with token ids: about 40 MB.
+SEQUENCES_PER_TASK = 5_000
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: no letters, or too narrow a margin."""
@@ -41,9 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into token pieces and lay them out in training sequences."""
+    """Cut the documents into token pieces, ids included, and lay them out in training sequences."""
     pieces = packing.token_pieces(docs, queries.SEQUENCE_TOKENS, packing.vocabulary_path())
-    return packing.pack(packing.summarised(pieces), queries.SEQUENCE_TOKENS)
+    return packing.pack(pieces, queries.SEQUENCE_TOKENS, SEQUENCES_PER_TASK)
 
 
 STAGES = [
