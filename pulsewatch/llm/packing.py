@@ -34,6 +34,9 @@ SPECIAL = "<|endoftext|>"
 SEQUENCES_PER_TASK = 30_000
 PIECES_PER_TASK = 1_000_000
 
+#: Documents whose ids a worker holds at a time.
+ROWS_AT_ONCE = 500
+
 _ENCODINGS: dict[str, tiktoken.Encoding] = {}
 
 
@@ -65,7 +68,7 @@ def token_pieces(documents: DataFrame, capacity: int, vocabulary: str) -> DataFr
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoding(vocabulary)
         end = np.array([END_ID], dtype="<u4").tobytes()
-        for batch in batches:
+        for batch in (whole.slice(k, ROWS_AT_ONCE) for whole in batches for k in range(0, whole.num_rows, ROWS_AT_ONCE)):
             rows, piece, start, length, ids = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 whole = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
