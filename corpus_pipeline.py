@@ -16,8 +16,8 @@ from pulsewatch.sources.storage import job_root, new_batch_id
 #: Documents are rejected only if two languages need the same bytes to within about 1 %.
 LEAST_LANGUAGE_SCORE = 0.05
 
-#: Sequences that one task fills with token ids: about 40 MB.
-SEQUENCES_PER_TASK = 5_000
+#: Sequences that one task fills with token ids: about 8 MB.
+SEQUENCES_PER_TASK = 1_000
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
