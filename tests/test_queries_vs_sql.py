@@ -11,7 +11,7 @@ import pytest
 
 import os
 
-from pulsewatch.plans import alerts, app_report, engagement, feed_report, history, ingest
+from pulsewatch.plans import alerts, app_report, engagement, feed_report, history, ingest, posts
 from tests.conftest import as_multiset
 
 CASES = [
@@ -59,6 +59,7 @@ CASES = [
     ("activity_quality_report", ingest.activity_quality_report, ingest.ACTIVITY_QUALITY_REPORT_SQL),
     ("active_users_rolling", engagement.active_users_rolling, engagement.ACTIVE_USERS_ROLLING_SQL),
     ("audience_any_range", engagement.audience_any_range, engagement.AUDIENCE_ANY_RANGE_SQL),
+    ("top_posts_daily", posts.top_posts_daily, posts.TOP_POSTS_DAILY_SQL),
     ("user_flow_weekly", engagement.user_flow_weekly, engagement.USER_FLOW_WEEKLY_SQL),
     ("history_from_maintained_tables", history.history_from_maintained_tables, history.DAILY_HISTORY_SQL),
     ("report_restatement_history", history.report_restatement_history, history.REPORT_RESTATEMENT_HISTORY_SQL),
