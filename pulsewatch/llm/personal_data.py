@@ -1,22 +1,23 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, context scores them.
 
-Everything is built from SQL functions. Positions come without a loop over the text: the
-match that follows a given end is the first occurrence of its own string from there on,
-because a pattern without lookaround would match any earlier occurrence as well.
+Everything is built from SQL functions. A text is split at its matches once, and the lengths of the
+pieces add up to the positions, so a text of many matches takes time in proportion to its length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The kinds of spans in the order in which they are listed, and their patterns. A run of
 #: characters that may begin a match is only tried from its start or from the end of the last
 #: match, and repeats are possessive, so the time is linear in the text. Neither changes what
-#: the plain patterns match.
+#: the plain patterns match. A number of fewer than 13 digits is no card, so none is proposed.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+CARD = r"(?<![0-9]|[0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IBAN = r"[A-Z]{2}[0-9]{2}(?:(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?|[A-Z0-9]{11,30})"
 KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE, "iban": IBAN}
@@ -39,6 +40,10 @@ CONTEXT_WORDS = {
 NEAR = 40
 CONFIRMED, SHAPED, CONTEXT_BONUS = 0.8, 0.6, 0.2
 
+#: Matches whose positions are added up together. A list is copied whenever it grows, so each
+#: block of matches gets a short one of its own.
+BLOCK = 256
+
 
 def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
@@ -79,37 +84,58 @@ def _confirmed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _pieces(text: Column, kind: str) -> Column:
+    """The matches of a text in order, each with the text between the match before and itself."""
+    pattern = F.lit(KINDS[kind])
+    between, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, F.lit(0))
+    # The text after the last match has no match beside it.
+    pieces = F.filter(F.arrays_zip(between.alias("between"), matches.alias("match")), lambda p: p["match"].isNotNull())
+    return F.when(text.rlike(SIGNS[kind]), pieces).otherwise(F.array().cast("array<struct<between:string,match:string>>"))
+
+
+def _placed(pieces: Column) -> Column:
+    """``match``, ``start`` and the ``NEAR`` characters ``before`` it for every piece, in blocks."""
+    span = "struct<match:string,start:int,before:string>"
+
+    def state(end: Column, tail: Column, found: Column) -> Column:
+        return F.struct(end.alias("end"), tail.alias("tail"), found.alias("found"))
+
+    def place(so_far: Column, piece: Column) -> Column:
+        start = so_far["end"] + F.length(piece["between"])
+        before = F.right(F.concat(so_far["tail"], piece["between"]), F.lit(NEAR))
+        found = F.struct(piece["match"].alias("match"), start.alias("start"), before.alias("before"))
+        tail = F.right(F.concat(before, piece["match"]), F.lit(NEAR))
+        return state(start + F.length(piece["match"]), tail, F.array_append(so_far["found"], found))
+
+    def place_block(so_far: Column, block: Column) -> Column:
+        begin = state(so_far["end"], so_far["tail"], F.array().cast(f"array<{span}>"))
+        return _with(F.aggregate(block, begin, place), lambda b: state(b["end"], b["tail"], F.array_append(so_far["found"], b["found"])))
+
+    blocks = _with(pieces, lambda p: F.transform(F.sequence(F.lit(0), F.floor(F.size(p) / BLOCK).cast("int")), lambda k: F.slice(p, k * BLOCK + 1, BLOCK)))
+    return F.flatten(F.aggregate(blocks, state(F.lit(0), F.lit(""), F.array().cast(f"array<array<{span}>>")), place_block)["found"])
+
+
 def spans_of_kind(text: Column, kind: str) -> Column:
     """Confirmed spans of one kind in a text that isn't null, in order.
 
     Each has ``kind``, ``start`` and ``end`` (code points, end exclusive) and ``score``. Matches
     are taken from left to right without overlap; one that fails its check is dropped.
     """
-    nothing = F.array().cast("array<string>")
-    matches = F.when(text.rlike(SIGNS[kind]), F.regexp_extract_all(text, F.lit(KINDS[kind]), F.lit(0))).otherwise(nothing)
-    if kind == "card":
-        # Shorter numbers can neither be a card nor hold one, so their places don't matter.
-        matches = F.filter(matches, lambda m: F.length(m) >= 13)
-
-    def place(state: Column, match: Column) -> Column:
-        start = F.position(match, text, state["end"] + 1) - 1
-        span = F.struct(match.alias("match"), start.alias("start"))
-        return F.struct((start + F.length(match)).alias("end"), F.array_append(state["found"], span).alias("found"))
-
-    none_yet = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<match:string,start:int>>").alias("found"))
-    placed = F.filter(F.aggregate(matches, none_yet, place)["found"], lambda s: _confirmed(kind, s["match"]))
     base = CONFIRMED if kind in ("card", "iban") else SHAPED
 
     def scored(span: Column) -> Column:
-        start = span["start"]
-        before = F.substr(text, F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))
-        bonus = F.when(before.rlike(rf"(?i)\b(?:{CONTEXT_WORDS[kind]})\b"), CONTEXT_BONUS).otherwise(0.0)
+        bonus = F.when(span["before"].rlike(rf"(?i)\b(?:{CONTEXT_WORDS[kind]})\b"), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(span["match"])).alias("end"),
+            F.lit(kind).alias("kind"), span["start"].alias("start"), (span["start"] + F.length(span["match"])).alias("end"),
             (F.lit(base) + bonus).alias("score"),
         )
 
-    return F.transform(placed, scored)
+    return F.transform(F.filter(_placed(_pieces(text, kind)), lambda s: _confirmed(kind, s["match"])), scored)
 
 
 def personal_data(documents: DataFrame) -> DataFrame:

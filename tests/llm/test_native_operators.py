@@ -207,3 +207,17 @@ def test_account_numbers_and_context(spark):
     assert [tuple(s)[:3] for s in found[1]["spans"] if s["kind"] == "iban"] == [("iban", 17, 44)]
     assert not [s for k in (2, 3) for s in found[k]["spans"] if s["kind"] == "iban"]
     assert found[1]["spans"][-1]["score"] > found[4]["spans"][-1]["score"]
+
+
+def test_text_of_many_matches(spark):
+    # A made-up server log in one text; positions are right to its end.
+    text = "".join(f"login {k} from 10.0.{k % 256}.{k % 199} by user{k}@example.org; " for k in range(100_000))
+    (row,) = personal_data(documents(spark, [(1, text)])).collect()
+    for kind in ("email", "ip"):
+        wanted = [(m.start(), m.end()) for m in re.finditer(PLAIN[kind], text)]
+        assert [(s["start"], s["end"]) for s in row["spans"] if s["kind"] == kind] == wanted
+
+
+def test_personal_data_of_nothing(spark):
+    assert personal_data(documents(spark, [])).count() == 0
+    assert [r["spans"] for r in personal_data(documents(spark, [(1, None), (1, None), (2, "")])).collect()] == [[], [], []]
