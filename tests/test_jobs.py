@@ -12,7 +12,7 @@ from pulsewatch.plans.common import load_activity
 from pulsewatch.sources.logs import SchemaMismatch
 from pulsewatch.sources.outbox import OUTBOX_SCHEMA, merge_outbox, outbox_messages, read_keyed, read_outbox
 from pulsewatch.sources.storage import append_batch, committed_batches, list_children, work_dir
-from tests.conftest import as_multiset, data_dir
+from tests.conftest import as_multiset, data_dir, write_logs
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +111,20 @@ def test_increments_merge_to_the_one_shot_result(spark, small, scratch_dir):
     assert as_multiset(merged) == as_multiset(maintenance.merge_user_first_seen(spark, act, f"{scratch_dir}/ufs_once").collect())
 
 
+def test_increments_cut_between_rows_that_land_together(spark, scratch_dir):
+    # Made-up rows; four of them land at the same moment, two in each increment.
+    rows = [{"user_id": u, "time": "2026-12-01 10:00:00", "ingested_at": f"2026-12-01 10:0{m}:00"} for u, m in ((1, 0), (1, 5), (2, 5), (2, 5), (3, 5), (4, 9))]
+    act = load_activity(spark, write_logs(spark, f"{scratch_dir}/tables", rows, []))
+    first = act.where("user_id = 1 OR (user_id = 2)")
+    second = act.where("user_id = 3")
+    for name, merge in {"daily": maintenance.merge_user_daily_activity, "first": maintenance.merge_user_first_seen}.items():
+        root = f"{scratch_dir}/{name}"
+        for increment in (first, first, second, second, first, act, act):
+            table = merge(spark, increment, root)
+        assert as_multiset(table.collect()) == as_multiset(merge(spark, act, f"{root}-once").collect())
+        assert len(committed_batches(spark, root)) == 3
+
+
 def test_metric_buckets_restate_changed_buckets(spark, small, scratch_dir):
     from pulsewatch.operators import buckets
     from pulsewatch.functions import resolve_as_of, to_datetime, HISTORY_START
