@@ -11,7 +11,7 @@ import pytest
 
 import os
 
-from pulsewatch.plans import alerts, app_report, engagement, feed_report, history, ingest, posts
+from pulsewatch.plans import alerts, app_report, audience_sources, engagement, feed_report, history, ingest, posts, visits
 from tests.conftest import as_multiset
 
 CASES = [
@@ -60,6 +60,10 @@ CASES = [
     ("active_users_rolling", engagement.active_users_rolling, engagement.ACTIVE_USERS_ROLLING_SQL),
     ("audience_any_range", engagement.audience_any_range, engagement.AUDIENCE_ANY_RANGE_SQL),
     ("top_posts_daily", posts.top_posts_daily, posts.TOP_POSTS_DAILY_SQL),
+    ("messenger_invites", audience_sources.messenger_invites, audience_sources.MESSENGER_INVITES_SQL),
+    ("dominant_accounts_daily", audience_sources.dominant_accounts_daily, audience_sources.DOMINANT_ACCOUNTS_DAILY_SQL),
+    ("experiment_report_job", audience_sources.experiment_report_job, audience_sources.EXPERIMENT_REPORT_SQL),
+    ("user_sessions_upsert", visits.user_sessions_upsert, visits.USER_SESSIONS_SQL),
     ("user_flow_weekly", engagement.user_flow_weekly, engagement.USER_FLOW_WEEKLY_SQL),
     ("history_from_maintained_tables", history.history_from_maintained_tables, history.DAILY_HISTORY_SQL),
     ("report_restatement_history", history.report_restatement_history, history.REPORT_RESTATEMENT_HISTORY_SQL),
