@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 from pulsewatch.functions import HISTORY_START, to_datetime
 from pulsewatch.operators import visits
 from pulsewatch.plans.common import load_activity
-from pulsewatch.plans.maintenance import merge_new_rows
-from pulsewatch.sources.storage import job_root, read_batches
+from pulsewatch.plans.maintenance import merge_new_rows, read_live_batches
+from pulsewatch.sources.storage import job_root
 
 VISITS_SCHEMA = T.StructType(
     [
@@ -41,8 +41,12 @@ def merge_user_sessions(spark: SparkSession, activity: DataFrame, root: str, gap
     """
     start = to_datetime(history_start)
     table = f"{root}/gap={gap_minutes}m-since={start:%Y%m%dT%H%M%S}"
-    merge_new_rows(spark, activity, lambda rows: visits.visits(rows, gap_minutes, start), table)
-    return visits.join_visits(read_batches(spark, table, VISITS_SCHEMA), gap_minutes)
+
+    def read(spark: SparkSession, root: str) -> DataFrame:
+        return visits.join_visits(read_live_batches(spark, root, VISITS_SCHEMA), gap_minutes)
+
+    merge_new_rows(spark, activity, lambda rows: visits.visits(rows, gap_minutes, start), table, read)
+    return read(spark, table)
 
 
 def user_sessions_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None, gap_minutes: int = 30) -> DataFrame:

@@ -125,6 +125,20 @@ def test_increments_cut_between_rows_that_land_together(spark, scratch_dir):
         assert len(committed_batches(spark, root)) == 3
 
 
+def test_many_increments_are_compacted(spark, small, scratch_dir, monkeypatch):
+    monkeypatch.setattr(maintenance, "MOST_BATCHES", 2)
+    act, root = load_activity(spark, small), f"{scratch_dir}/daily"
+    unknown = f"{scratch_dir}/unknown"
+    for cut in ("2026-12-01", "2026-12-05", "2026-12-12", "2026-12-20", "2027-02-01", "2027-02-02"):
+        increment = act.where(F.col("ingested_at") < cut)
+        table = maintenance.merge_user_daily_activity(spark, increment, root)
+        counts = maintenance.merge_unknown_user_events(spark, increment, unknown)
+        assert len(maintenance.live_batches(spark, root)) <= 2
+    assert len(committed_batches(spark, root)) == 5 and len(committed_batches(spark, root, "compacted=")) == 2
+    assert as_multiset(table.collect()) == as_multiset(maintenance.merge_user_daily_activity(spark, act, f"{root}-once").collect())
+    assert as_multiset(counts.collect()) == as_multiset(maintenance.merge_unknown_user_events(spark, act, f"{unknown}-once").collect())
+
+
 def test_metric_buckets_restate_changed_buckets(spark, small, scratch_dir):
     from pulsewatch.operators import buckets
     from pulsewatch.functions import resolve_as_of, to_datetime, HISTORY_START
