@@ -7,6 +7,8 @@ import tempfile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsewatch.sources.storage import NoWorkFolder
+
 #: Rows that may be sent to every executor: about 20 MB of keys.
 BROADCAST_ROWS = 500_000
 
@@ -21,14 +23,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder.
 
-    The folder is the session's ``spark.checkpoint.dir``. Only a session that names none
-    (a local one) gets a temporary folder.
+    The folder is the session's ``spark.checkpoint.dir``. If that is unset, a local session gets a
+    temporary folder; on a cluster, whose executors couldn't share one, it is an error.
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(
-            spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-")
-        )
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not spark.sparkContext.master.startswith("local"):
+            raise NoWorkFolder("set spark.checkpoint.dir to a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
     return df.checkpoint()
 
 
