@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from pulsewatch.llm.near_vectors import audited_recall, close_balls, linked_vectors, pruned_neighbours, search_recall
+from pulsewatch.llm import near_vectors
+from pulsewatch.llm.near_vectors import LowRecall, audited, close_balls, linked_vectors, pruned_neighbours
 from pulsewatch.llm.top_scores import top_scores
 
 VECTOR = "vec_id long, embedding array<float>, label string"
@@ -46,7 +47,11 @@ def test_links_match_brute_force(spark, clustered):
         assert tuple(found[k])[1:] == (links[k], component[k], k == component[k])
     for k in range(len(odd)):
         assert tuple(found[1000 + k])[1:] == (0, 1000 + k, True)
-    assert audited_recall(table, result, 0.9, queries=50) == 1.0
+
+
+def balls_of(spark, units):
+    rows = [(k, u.tobytes(), k, u.tobytes(), 0.0, 1) for k, u in enumerate(units)]
+    return spark.createDataFrame(rows, "vec_id long, unit binary, ball long, centre binary, radius double, members long").repartition(8).cache()
 
 
 def test_links_near_the_limit_are_found_across_many_shards(spark):
@@ -55,15 +60,52 @@ def test_links_near_the_limit_are_found_across_many_shards(spark):
     one /= np.linalg.norm(one, axis=1, keepdims=True)
     other -= (other * one).sum(axis=1, keepdims=True) * one
     other /= np.linalg.norm(other, axis=1, keepdims=True)
-    units = np.concatenate([one, 0.905 * one + np.sqrt(1 - 0.905**2) * other])
-    table = spark.createDataFrame([(k, u.tobytes(), k, u.tobytes(), 0.0) for k, u in enumerate(units)], "vec_id long, unit binary, ball long, centre binary, radius double")
-    pairs = close_balls(table, 0.9, shard_balls=60).cache()
-    found = {(r["a"], r["b"]) for r in pairs.collect()}
-    part = sum((k, k + 1500) in found for k in range(1500)) / 1500
-    assert part > 0.98
-    assert search_recall(table, pairs, 0.9) == pytest.approx((part, part), abs=0.02)
-    half = pairs.where("least(a, b) % 2 = 0")
-    assert search_recall(table, half, 0.9)[1] == pytest.approx(part / 2, abs=0.06)
+    table = balls_of(spark, np.concatenate([one, 0.905 * one + np.sqrt(1 - 0.905**2) * other]))
+    found = close_balls(table, 0.9, shard_balls=60).groupBy("a").agg({"links": "sum"}).toDF("vec_id", "n_links").cache()
+    assert found.agg({"n_links": "max"}).first()[0] == 1
+    assert found.where("n_links = 1").count() > 0.97 * 3000
+    (links, there), (shares, vectors) = audited(table, found, 0.9)
+    assert there == vectors == 1000 and links == shares > 960
+    (links, there), _ = audited(table, found.where("vec_id % 2 = 0"), 0.9)
+    assert links == there < 600
+
+
+def loose_group(rng, count, cosine, width=64):
+    """Vectors that all have about this cosine with each other."""
+    middle, away = rng.standard_normal(width), rng.standard_normal((count, width))
+    middle /= np.linalg.norm(middle)
+    away -= (away @ middle)[:, None] * middle
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    return np.sqrt(cosine) * middle + np.sqrt(1 - cosine) * away
+
+
+def test_large_loose_group_is_complete(spark):
+    rng = np.random.default_rng(5)
+    units = np.concatenate([loose_group(rng, 3000, 0.93), loose_group(rng, 1500, 0.9), rng.standard_normal((1500, 64))])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    links, component = brute_links(units, 0.9)
+    found = close_balls(balls_of(spark, units), 0.9, shard_balls=200, part_balls=700).cache()
+    assert found.count() < 20 * len(units)  # no row per link
+    counts = np.zeros(len(units))
+    for r in found.groupBy("a").agg({"links": "sum"}).collect():
+        counts[r[0]] = r[1]
+    assert (counts <= links).all() and counts.sum() > 0.99 * links.sum()
+    table = spark.createDataFrame([(k, u.tolist(), None) for k, u in enumerate(units)], "vec_id long, embedding array<double>, label string")
+    rows = linked_vectors(table).collect()
+    assert [r["component_id"] for r in sorted(rows)] == component.tolist()
+
+
+def test_repeated_ids_give_one_row(spark):
+    rows = [(1, [1.0, 0.0], "a"), (1, [1.0, 0.0], "a"), (1, None, "b"), (2, [1.0, 0.1], None), (3, [0.0, 1.0], None), (None, [1.0, 0.0], None), (None, None, None)]
+    found = {r["vec_id"]: tuple(r)[1:] for r in linked_vectors(spark.createDataFrame(rows, VECTOR)).collect()}
+    assert found == {1: (1, 1, True), 2: (1, 1, False), 3: (0, 3, True), None: (0, None, None)}
+
+
+def test_too_low_a_recall_is_an_error(spark, monkeypatch, clustered):
+    monkeypatch.setattr(near_vectors, "audited", lambda *a: [(50.0, 100), (10.0, 10)])
+    monkeypatch.setattr(near_vectors, "MOST_OVERLAP", near_vectors.OVERLAP)
+    with pytest.raises(LowRecall):
+        linked_vectors(spark.createDataFrame([(k, v.tolist(), None) for k, v in enumerate(clustered)], VECTOR))
 
 
 def test_no_vectors(spark):
