@@ -3,8 +3,8 @@
 Ingestion reads the log files it has not stored yet with their declared schemas (a missing or
 retyped column fails the run), tags every row good or rejected with a reason, and writes both
 outcomes in one job partitioned by ``status`` and event ``day``: one scan of the new files, and day
-partitions that later report queries prune. A rerun over unchanged input writes nothing; when a
-file was removed or rewritten, a new snapshot of all files takes the table's place.
+partitions that later report queries prune. A rerun over unchanged input writes nothing, and rows
+stay when their log file is deleted.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from pulsewatch.functions import to_datetime
 from pulsewatch.operators import quality
-from pulsewatch.sources.inputs import input_files, mark_stored, open_snapshot, paths_by_log, stored_rows
-from pulsewatch.sources.logs import FEED_ACTIONS_SCHEMA, MESSAGE_ACTIONS_SCHEMA, read_feed_actions, read_message_actions, table_path
-from pulsewatch.sources.storage import append_batch, job_root, new_batch_id
+from pulsewatch.sources.logs import FEED_ACTIONS_SCHEMA, MESSAGE_ACTIONS_SCHEMA, read_feed_actions, read_message_actions
+from pulsewatch.sources.storage import append_batch, committed_batches, job_root, new_batch_id
+from pulsewatch.streaming.new_rows import handle_new_rows
 
 ACTIVITY_TABLE_COLUMNS = ["service", "user_id", "time", "day", "action", "source", "os", "ingested_at"]
 RAW_ONLY_COLUMNS = ["post_id", "receiver_id", "country", "city", "age", "exp_group"]
@@ -74,28 +74,26 @@ def tagged_for_storage(feed_actions: DataFrame, message_actions: DataFrame) -> D
 
 
 def ingest_activity(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> str:
-    """Store the rows of all files that the activity table lacks; returns its snapshot folder."""
-    root = out_root or job_root(spark, tables_dir, "activity")
-    logs = ("feed_actions", "message_actions")
-    snapshot, pending = open_snapshot(spark, root, input_files(spark, {log: table_path(tables_dir, log) for log in logs}))
-    pending = pending.checkpoint()
-    new = paths_by_log(pending)
-    if new:
-        feed, msg = read_feed_actions(spark, tables_dir, new.get(logs[0], [])), read_message_actions(spark, tables_dir, new.get(logs[1], []))
+    """Store the rows of all log files that the activity table lacks; returns its folder."""
+    table = f"{out_root or job_root(spark, tables_dir, 'activity')}/table"
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        name = f"{batch_id:09d}"
+        if committed_batches(spark, f"{table}/rows", f"batch={name}-"):
+            return  # stored by a run that stopped right after
         # Rebalancing by the partition columns lets adaptive execution write evenly sized files
         # per day (a hot day is split, small days are merged) instead of one file per task and day.
-        rows = tagged_for_storage(feed, msg).hint("rebalance", "status", "day")
-        batch = new_batch_id()
-        append_batch(rows, f"{snapshot}/rows", ["status", "day"], batch)
-        mark_stored(pending, snapshot, batch)
-    return snapshot
+        append_batch(rows.hint("rebalance", "status", "day"), f"{table}/rows", ["status", "day"], f"{name}-{new_batch_id()}")
+
+    handle_new_rows(spark, tables_dir, f"{table}/_checkpoint", tagged_for_storage, store)
+    return table
 
 
-def read_ingested(spark: SparkSession, snapshot: str, status: str = "good") -> DataFrame:
-    """The activity rows (``good``) or the quarantined rows of a snapshot."""
+def read_ingested(spark: SparkSession, table: str, status: str = "good") -> DataFrame:
+    """The activity rows (``good``) or the quarantined rows of the table in this folder."""
     empty = tagged_for_storage(spark.createDataFrame([], FEED_ACTIONS_SCHEMA), spark.createDataFrame([], MESSAGE_ACTIONS_SCHEMA))
-    batches = stored_rows(spark, snapshot)
-    df = spark.read.option("basePath", f"{snapshot}/rows").schema(empty.schema).parquet(*batches) if batches else empty
+    batches = committed_batches(spark, f"{table}/rows")
+    df = spark.read.option("basePath", f"{table}/rows").schema(empty.schema).parquet(*batches) if batches else empty
     df = df.where(F.col("status") == status).drop("status")
     return df.select(*ACTIVITY_TABLE_COLUMNS) if status == "good" else df
 

@@ -86,28 +86,20 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, path: str, declared: T.StructType, name: str, files: list[str] | None = None) -> DataFrame:
-    """Read a Parquet table, check it against ``declared`` and keep the declared columns.
-
-    ``files`` limits the read to these files of the table (none: no rows).
-    """
-    if files is not None and not files:
-        return spark.createDataFrame([], declared)
-    if files is None or is_file(spark, path):
-        df = spark.read.parquet(path)
-    else:
-        df = spark.read.option("basePath", path).parquet(*files)
+def read_table(spark: SparkSession, path: str, declared: T.StructType, name: str) -> DataFrame:
+    """Read a Parquet table, check it against ``declared`` and keep the declared columns."""
+    df = spark.read.parquet(path)
     check_schema(df.schema, declared, name)
     return df.select(*[f.name for f in declared.fields])
 
 
-def read_feed_actions(spark: SparkSession, tables_dir: str, files: list[str] | None = None) -> DataFrame:
-    return read_table(spark, table_path(tables_dir, "feed_actions"), FEED_ACTIONS_SCHEMA, "feed_actions", files)
+def read_feed_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, table_path(tables_dir, "feed_actions"), FEED_ACTIONS_SCHEMA, "feed_actions")
 
 
-def read_message_actions(spark: SparkSession, tables_dir: str, files: list[str] | None = None) -> DataFrame:
+def read_message_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(
-        spark, table_path(tables_dir, "message_actions"), MESSAGE_ACTIONS_SCHEMA, "message_actions", files
+        spark, table_path(tables_dir, "message_actions"), MESSAGE_ACTIONS_SCHEMA, "message_actions"
     )
 
 
@@ -118,7 +110,7 @@ def read_metric_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, path: str, declared: T.StructType, name: str, max_files: int | None = None) -> DataFrame:
     """Read a Parquet table as a stream with the declared schema, after checking the stored one.
 
-    ``path`` may be a folder, whose new files later micro-batches pick up, or a single file.
+    ``path`` may be a folder, whose new files at any depth later micro-batches pick up, or a single file.
     """
     check_schema(spark.read.parquet(path).schema, declared, name)
     reader = spark.readStream.schema(declared).format("parquet")
@@ -127,4 +119,4 @@ def stream_table(spark: SparkSession, path: str, declared: T.StructType, name: s
     if is_file(spark, path):
         parent, _, leaf = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", leaf).load(parent)
-    return reader.load(path)
+    return reader.option("recursiveFileLookup", "true").load(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -358,13 +359,25 @@ def test_new_files_are_added_without_rewriting(spark, small, scratch_dir):
     assert set(ingest.activity_ingest(spark, source, root).inputFiles()) == set(table.inputFiles())
 
 
-def test_a_rewritten_file_replaces_the_table(spark, small, scratch_dir):
+def test_rows_stay_when_their_log_file_is_deleted(spark, small, scratch_dir):
     source, root = f"{scratch_dir}/in", f"{scratch_dir}/out"
     split_by_landing(spark, small, source, "2026-12-20 13:00:00", late=False)
     ingest.activity_ingest(spark, source, root)
-    spark.read.parquet(f"{small}/feed_actions.parquet").limit(10).coalesce(1).write.mode("overwrite").parquet(f"{source}/feed_actions.parquet")
-    got = ingest.activity_ingest(spark, source, root).collect()
-    assert as_multiset(got) == as_multiset(ingest.activity_ingest(spark, source, f"{scratch_dir}/once").collect())
+    expired = [f for log in ("feed_actions", "message_actions") for f in Path(f"{source}/{log}.parquet").glob("*.parquet")]
+    split_by_landing(spark, small, source, "2026-12-20 13:00:00", late=True)
+    for file in expired:
+        file.unlink()
+    table = ingest.activity_ingest(spark, source, root)
+    assert as_multiset(table.collect()) == as_multiset(ingest.activity_ingest(spark, small, f"{scratch_dir}/once").collect())
+    assert len(committed_batches(spark, f"{root}/table/rows")) == 2
+
+
+def test_a_repeated_batch_is_stored_once(spark, small, scratch_dir):
+    root = f"{scratch_dir}/out"
+    table = ingest.activity_ingest(spark, small, root)
+    for commit in Path(f"{root}/table/_checkpoint/commits").glob("*0*"):
+        commit.unlink()  # as if the run had stopped between storing the rows and noting it
+    assert set(ingest.activity_ingest(spark, small, root).inputFiles()) == set(table.inputFiles())
 
 
 def test_late_files_restate_only_their_buckets(spark, small, scratch_dir):
