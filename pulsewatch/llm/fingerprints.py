@@ -104,7 +104,8 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
         F.col("node").alias("b"), F.col("fingerprint").alias("y"), "part", "half", F.explode("errors").alias("error")
     ).select("b", "y", "part", F.col("half").bitwiseXOR(F.col("error")).alias("anchor"))
     apart = F.bit_count(F.col("x").bitwiseXOR(F.col("y")))
-    return home.join(near, ["part", "anchor"]).where((F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b").distinct()
+    # Spark doesn't see how many rows explode() makes. Unless told, it may take them for few and broadcast them.
+    return home.join(near.hint("merge"), ["part", "anchor"]).where((F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b").distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, words_in_shingle: int = 3, max_bits: int = 3) -> DataFrame:

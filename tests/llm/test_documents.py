@@ -66,6 +66,13 @@ def plain_fingerprint(text):
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def test_anchors_are_never_broadcast(spark):
+    # Each fingerprint meets up to 34 anchors, far more than Spark's estimate of the join's sides tells.
+    pairs = fp.close_pairs(spark.range(2).selectExpr("id as node", "id as fingerprint"), 3)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("max_bits", [0, 1, 2, 3])
 def test_anchors_find_all_close_pairs(spark, max_bits):
     draw = random.Random(max_bits)
