@@ -10,6 +10,7 @@ from pulsewatch.functions.columns import (
     in_time_range,
     round_half_even,
     safe_div,
+    spread,
     ts_lit,
 )
 from pulsewatch.functions.timing import (
@@ -36,6 +37,7 @@ __all__ = [
     "resolve_as_of",
     "round_half_even",
     "safe_div",
+    "spread",
     "to_datetime",
     "ts_lit",
 ]

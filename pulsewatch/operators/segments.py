@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsewatch.functions import bucket_start, safe_div
+from pulsewatch.functions import bucket_start, safe_div, spread
 from pulsewatch.operators.anomaly import COMPARE_DIGITS, DIP, PEAK
 from pulsewatch.operators.buckets import BUCKET_MINUTES
 from pulsewatch.operators.feed import LIKE, VIEW
@@ -26,11 +26,12 @@ def _segment_counts(rows: DataFrame, bucket_starts: DataFrame, counts: dict) ->
     """``ts, dimension, segment, users`` and the sums of ``counts`` in the listed buckets.
 
     Rows are first counted per user and combination of segments, so that each event is read once
-    for all dimensions and only these partial counts are repeated per dimension.
+    for all dimensions and only these partial counts are repeated per dimension. All rows of a user
+    in a bucket lie in one task, so the repeated counts are added up where they are made.
     """
     rows = rows.withColumn("ts", bucket_start("time", BUCKET_MINUTES))
     # At most 96 rows a calendar day.
-    rows = rows.join(F.broadcast(bucket_starts), "ts", "left_semi")
+    rows = spread(rows.join(F.broadcast(bucket_starts), "ts", "left_semi"), "ts", "user_id")
     per_user = rows.groupBy("ts", "user_id", *DIMENSIONS).agg(*[F.count_if(cond).alias(name) for name, cond in counts.items()])
     segments = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("segment")) for d in DIMENSIONS])
     return (
@@ -91,7 +92,7 @@ def _combination_counts(rows: DataFrame, bucket_starts: DataFrame, counts: dict)
     """
     rows = rows.withColumn("ts", bucket_start("time", BUCKET_MINUTES))
     # At most 96 rows a calendar day.
-    rows = rows.join(F.broadcast(bucket_starts), "ts", "left_semi")
+    rows = spread(rows.join(F.broadcast(bucket_starts), "ts", "left_semi"), "ts", "user_id")
     per_user = rows.groupBy("ts", "user_id", *CAUSE_DIMENSIONS).agg(*[F.count_if(cond).alias(name) for name, cond in counts.items()])
     causes = [
         F.struct(
