@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsewatch.functions import bucket_start, in_time_range
+from pulsewatch.functions import bucket_start, in_time_range, spread
 from pulsewatch.operators.activity import MSG
 from pulsewatch.operators.feed import LIKE, VIEW
 
@@ -28,7 +28,7 @@ def join_visits(visits: DataFrame, gap_minutes: int) -> DataFrame:
     reached = F.max("ended").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     begins = reached.isNull() | (F.col("started") > reached + F.make_dt_interval(mins=F.lit(gap_minutes)))
     return (
-        visits.withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+        spread(visits, "user_id").withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("user_id", "visit").agg(*_spanning([F.sum(c).alias(c) for c in COUNTS]))
         .drop("visit")
     )
@@ -46,5 +46,6 @@ def visits(activity: DataFrame, gap_minutes: int, history_start: datetime) -> Da
         F.count("*").alias("events"), F.count_if(feed & (F.col("action") == VIEW)).alias("views"),
         F.count_if(feed & (F.col("action") == LIKE)).alias("likes"), F.count_if(~feed).alias("messages"),
     ]
-    slots = rows.select("*", F.col("time").alias("started"), F.col("time").alias("ended")).groupBy("user_id", bucket_start("time", gap_minutes).alias("slot"))
-    return join_visits(slots.agg(*_spanning(counts)).drop("slot"), gap_minutes)
+    rows = rows.select("*", F.col("time").alias("started"), F.col("time").alias("ended"), bucket_start("time", gap_minutes).alias("slot"))
+    slots = spread(rows, "user_id", "slot").groupBy("user_id", "slot").agg(*_spanning(counts))
+    return join_visits(slots.drop("slot"), gap_minutes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from pulsewatch.operators import segments
+from pulsewatch.operators import segments, visits
 from tests.conftest import ts
 
 
@@ -18,3 +18,11 @@ def test_segments_of_alerts_are_counted_in_all_tasks(spark):
         plan = counted._jdf.queryExecution().executedPlan().toString()
         final = plan.partition("Initial Plan")[2] or plan
         assert "REPARTITION_BY_NUM" in final and final.count("Exchange hashpartitioning") == 2
+
+
+def test_visits_are_joined_in_all_tasks(spark):
+    found = visits.join_visits(spark.range(100).selectExpr(
+        "id AS user_id", "TIMESTAMP_NTZ'2026-12-01 10:00:00' AS started", "TIMESTAMP_NTZ'2026-12-01 10:10:00' AS ended", *[f"1L AS {c}" for c in visits.COUNTS]
+    ), 30)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert found.count() == 100
