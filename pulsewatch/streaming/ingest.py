@@ -17,10 +17,15 @@ from pulsewatch.sources.logs import FEED_ACTIONS_SCHEMA, MESSAGE_ACTIONS_SCHEMA,
 from pulsewatch.sources.storage import job_root
 
 
-def run_stream_ingest(spark: SparkSession, tables_dir: str, out_root: str, max_files: int | None = None) -> str:
-    """Ingest every available row; returns the sink folder."""
-    feed = stream_table(spark, table_path(tables_dir, "feed_actions"), FEED_ACTIONS_SCHEMA, "feed_actions", max_files)
-    msg = stream_table(spark, table_path(tables_dir, "message_actions"), MESSAGE_ACTIONS_SCHEMA, "message_actions", max_files)
+#: Stored size of what a micro-batch takes of each log. The sink sorts the rows of a task by day, so
+#: this bounds the memory of a task however much has landed.
+BATCH_BYTES = 256 << 20
+
+
+def run_stream_ingest(spark: SparkSession, tables_dir: str, out_root: str, max_files: int | None = None, max_bytes: int = BATCH_BYTES) -> str:
+    """Ingest every available row, in as many micro-batches as it takes; returns the sink folder."""
+    feed = stream_table(spark, table_path(tables_dir, "feed_actions"), FEED_ACTIONS_SCHEMA, "feed_actions", max_files, max_bytes)
+    msg = stream_table(spark, table_path(tables_dir, "message_actions"), MESSAGE_ACTIONS_SCHEMA, "message_actions", max_files, max_bytes)
     sink = f"{out_root}/table"
     query = (
         tagged_for_storage(feed, msg)

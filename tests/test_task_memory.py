@@ -1,11 +1,14 @@
-"""Groups of many users are dealt to all of a session's tasks."""
+"""Many users' groups are dealt to all of a session's tasks, and a stream takes a long backlog in parts."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from pulsewatch.operators import segments, visits
-from tests.conftest import ts
+from pulsewatch.streaming import ingest
+from tests.conftest import data_dir, ts
 
 
 def test_segments_of_alerts_are_counted_in_all_tasks(spark):
@@ -26,3 +29,13 @@ def test_visits_are_joined_in_all_tasks(spark):
     ), 30)
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert found.count() == 100
+
+
+def test_a_stream_takes_a_backlog_in_parts(spark, scratch_dir):
+    folder = f"{scratch_dir}/logs"
+    for name in ("feed_actions", "message_actions"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    sink = ingest.run_stream_ingest(spark, folder, f"{scratch_dir}/out", max_bytes=1)
+    assert len([name for name in os.listdir(f"{scratch_dir}/out/_checkpoint/commits") if name.isdigit()]) == 3
+    stored = sum(ingest.read_stream_ingested(spark, sink, status).count() for status in ("good", "quarantine"))
+    assert stored == sum(spark.read.parquet(f"{folder}/{name}.parquet").count() for name in ("feed_actions", "message_actions"))
