@@ -21,6 +21,9 @@ from pulsewatch.sources.storage import job_root
 
 BUCKET = "15 minutes"
 
+#: Most partitions of the stream's state. Each writes its own files in every micro-batch, however few users it holds.
+STATE_PARTITIONS = 32
+
 
 def stream_logs(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """Both logs as one streaming activity frame (declared schemas, stored order)."""
@@ -93,7 +96,14 @@ def store_closed_buckets(activity: DataFrame, out_root: str, delay_minutes: int
         .option("checkpointLocation", f"{out_root}/_checkpoint")
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
+    # A stream takes the session's settings over as it starts, and keeps this one for good.
+    conf, name = activity.sparkSession.conf, "spark.sql.shuffle.partitions"
+    partitions = conf.get(name)
+    conf.set(name, min(int(partitions), STATE_PARTITIONS))
+    try:
+        return writer.start()
+    finally:
+        conf.set(name, partitions)
 
 
 def run_stream_metrics(spark: SparkSession, tables_dir: str, out_root: str, delay_minutes: int = 15, max_files: int | None = None) -> str:

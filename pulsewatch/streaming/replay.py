@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsewatch.functions import day_start, in_time_range
+from pulsewatch.functions import date_lit, day_start, in_time_range
 from pulsewatch.operators import buckets
 from pulsewatch.plans.common import load_activity
 from pulsewatch.plans.maintenance import metric_buckets_upsert
@@ -46,15 +46,18 @@ def lay_out_landing_days(spark: SparkSession, activity: DataFrame, root: str, fi
     stored = [datetime.strptime(path.rpartition("=")[2], STAMP) for path in committed_batches(spark, root)]
     done = max(stored, default=None)
     first, last = activity.where(in_time_range(landed, done, None)).agg(F.min(landed), F.max(landed)).first()
-    if first is None:
+    if first is None or first == last:
         return
+    # The logs are read once; each day then reads its own rows alone.
+    new = activity.where(in_time_range(landed, first, last)).select(*REPLAY_SCHEMA.fieldNames(), "ingested_at", F.to_date(landed).alias("landed_on"))
+    by_day = spark.read.parquet(append_batch(new.hint("rebalance", "landed_on"), f"{root}_by_day", ["landed_on"]))
     # An empty row in each file keeps Spark from leaving out files of a quiet day.
     fillers = spark.range(files_per_day).select(F.col("id").cast("int").alias("file"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in REPLAY_SCHEMA])
     day: date = first.date()
     while day <= last.date():
         start, end = max(day_start(day), done or first), min(day_start(day + timedelta(days=1)), last)
         if end > start:
-            rows = activity.where(in_time_range(landed, start, end)).select(*REPLAY_SCHEMA.fieldNames())
+            rows = by_day.where(F.col("landed_on") == date_lit(day)).where(in_time_range(landed, start, end)).select(*REPLAY_SCHEMA.fieldNames())
             spread = F.pmod(F.xxhash64("service", "user_id", "time"), F.lit(files_per_day)).cast("int")
             rows = rows.withColumn("file", spread).unionByName(fillers).repartitionById(files_per_day, "file").drop("file")
             append_batch(rows, root, batch_id=end.strftime(STAMP))

@@ -1,4 +1,4 @@
-"""Many users' groups are dealt to all of a session's tasks, and a stream takes a long backlog in parts."""
+"""Many users' groups are dealt to all of a session's tasks, and streams take a long backlog in parts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from pulsewatch.operators import segments, visits
-from pulsewatch.streaming import ingest
+from pulsewatch.streaming import ingest, replay
 from tests.conftest import data_dir, ts
 
 
@@ -39,3 +39,19 @@ def test_a_stream_takes_a_backlog_in_parts(spark, scratch_dir):
     assert len([name for name in os.listdir(f"{scratch_dir}/out/_checkpoint/commits") if name.isdigit()]) == 3
     stored = sum(ingest.read_stream_ingested(spark, sink, status).count() for status in ("good", "quarantine"))
     assert stored == sum(spark.read.parquet(f"{folder}/{name}.parquet").count() for name in ("feed_actions", "message_actions"))
+
+
+def test_landing_days_are_laid_out_in_one_pass_over_the_logs(spark, scratch_dir):
+    landed = [f"2026-12-0{day} 10:00:00" for day in (1, 2, 3, 4)]
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(service):
+        reads.add(1)
+        return service
+
+    rows = spark.createDataFrame([("feed", k, "view", ts(t), ts(t)) for k, t in enumerate(landed)], "service string, user_id long, action string, time timestamp_ntz, ingested_at timestamp_ntz")
+    replay.lay_out_landing_days(spark, rows.withColumn("service", read("service")), f"{scratch_dir}/landed", files_per_day=2)
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/landed").where("time is not null")
+    assert sorted(r.user_id for r in stored.collect()) == [0, 1, 2]  # the last moment waits
+    assert os.path.isdir(f"{scratch_dir}/landed_by_day") and reads.value == 3
