@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsewatch.llm.common import checkpointed, connected_components, join_small
+from pulsewatch.llm.common import checkpointed, connected_components, join_large, join_small
 
 HASH_SEED = 42
 
@@ -104,8 +104,7 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
         F.col("node").alias("b"), F.col("fingerprint").alias("y"), "part", "half", F.explode("errors").alias("error")
     ).select("b", "y", "part", F.col("half").bitwiseXOR(F.col("error")).alias("anchor"))
     apart = F.bit_count(F.col("x").bitwiseXOR(F.col("y")))
-    # Spark doesn't see how many rows explode() makes. Unless told, it may take them for few and broadcast them.
-    return home.join(near.hint("merge"), ["part", "anchor"]).where((F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b").distinct()
+    return join_large(home, near, ["part", "anchor"]).where((F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b").distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, words_in_shingle: int = 3, max_bits: int = 3) -> DataFrame:
@@ -125,11 +124,11 @@ def near_duplicate_groups(documents: DataFrame, words_in_shingle: int = 3, max_b
     repeated = known.groupBy("doc_id").agg(F.min("fingerprint").alias("p"), F.max("fingerprint").alias("q")).where("p <> q")
     if not repeated.isEmpty():
         # An id with several fingerprints links the documents that stand for each of them.
-        several = known.join(repeated, "doc_id", "left_semi").join(nodes, "fingerprint")
+        several = join_large(join_large(known, repeated, "doc_id", "left_semi"), nodes, "fingerprint")
         links = links.unionByName(several.select(F.col("doc_id").alias("a"), F.col("node").alias("b")))
     components = connected_components(links)
-    grouped = nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component_id", "node").alias("component_id"))
-    return found.join(grouped, "fingerprint", "left").select(
+    grouped = join_large(nodes, components, "node", "left").select("fingerprint", F.coalesce("component_id", "node").alias("component_id"))
+    return join_large(found, grouped, "fingerprint", "left").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),

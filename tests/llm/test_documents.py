@@ -116,6 +116,16 @@ def test_ids_with_several_texts_join_their_groups(spark):
     assert found == {(5, 3), (3, 3), (4, 3), (9, 9)}
 
 
+def test_groups_are_joined_without_broadcasts(spark, monkeypatch):
+    # Fingerprints and groups grow with the corpus, so none may be gathered in the driver.
+    frames = []
+    monkeypatch.setattr(fp, "connected_components", lambda links: frames.append(links) or connected_components(links))
+    rows = [(5, "a b c d e f"), (5, "q r s t u v"), (3, "a b c d e f"), (4, "q r s t u v"), (9, "k l m n o p")]
+    frames.append(fp.near_duplicate_groups(documents(spark, rows)))
+    plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in frames]
+    assert len(plans) == 2 and all("SortMergeJoin" in plan and "Broadcast" not in plan for plan in plans)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(7, k) for k in range(200, 300)] + [(8, 8), (None, 3), (300, 7)]
     found = {r["node"]: r["component_id"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
