@@ -38,9 +38,10 @@ FREQUENT_LINES = 10_000
 #: Stands for a variable field.
 FIELD = "\x01"
 
-#: A token with a digit in it, and white space that isn't a single blank or line feed.
+#: A token with a digit in it, and white space that isn't a single blank or line feed. The latter is
+#: sought in every text, so its pattern starts with one character class, which most characters fail at once.
 WITH_DIGIT = r"[^ ]*[0-9][^ ]*"
-ODD_SPACE = r"[\x20\x09\x0B-\x0D]*[\x09\x0B-\x0D][\x20\x09\x0B-\x0D]*|\x20{2,}"
+ODD_SPACE = r"[\x20\x09\x0B-\x0D](?:[\x20\x09\x0B-\x0D]+|(?<=[\x09\x0B-\x0D]))"
 
 
 def _spaced_lines(text: Column) -> Column:
@@ -82,22 +83,23 @@ def _recurring(lines: DataFrame, key: str, least_documents: int) -> DataFrame:
 def _following_templates(known: DataFrame, leaves: DataFrame, least_documents: int) -> DataFrame:
     """``doc_id``, ``key`` and ``template`` of the lines in the given ``leaves``, for each way to tell fields."""
     parsed = known.select("doc_id", F.explode(_long_lines(F.col("text"))).alias("line")).withColumn("leaf", _leaf(F.col("line")))
-    lines = checkpointed(join_small(parsed, leaves, "leaf").select("doc_id", "leaf", "lines_in_leaf", F.xxhash64("line").alias("key"), F.split("line", " ").alias("tokens")))
-    placed = lines.select("leaf", "lines_in_leaf", F.posexplode("tokens").alias("place", "token"))
-    shared = placed.groupBy("leaf", "place", F.xxhash64("place", "token").alias("token")).agg(F.count("*").alias("lines"), F.first("lines_in_leaf").alias("of"))
+    # A token stands for its place and text.
+    tokens = F.transform(F.split("line", " "), lambda token, place: F.xxhash64(place, token))
+    lines = checkpointed(join_small(parsed, leaves, "leaf").select("doc_id", "leaf", "lines_in_leaf", F.xxhash64("line").alias("key"), tokens.alias("tokens")))
+    placed = lines.select("leaf", "lines_in_leaf", F.explode("tokens").alias("token"))
+    shared = placed.groupBy("leaf", "token").agg(F.count("*").alias("lines"), F.first("lines_in_leaf").alias("of"))
     shared = shared.where(F.col("lines") >= least_documents)
     often = F.col("lines") >= LEAF_SHARE * F.col("of")
     fixed = shared.groupBy("leaf").agg(F.collect_list("token").alias("known"), F.collect_list(F.when(often, F.col("token"))).alias("usual"))
 
-    def template(tokens: Column, fixed: Column) -> Column:
-        masked = F.transform(tokens, lambda token, place: F.when(F.array_contains(fixed, F.xxhash64(place, token)), token))
-        count = F.size(F.array_compact(masked))
-        enough = (count >= LEAST_FIXED_TOKENS) & (count * 2 > F.size(tokens))
-        return F.when(enough, F.xxhash64("leaf", F.array_join(masked, " ", FIELD)))
+    def template(kept: Column) -> Column:
+        enough = (F.size(kept) >= LEAST_FIXED_TOKENS) & (F.size(kept) * 2 > F.size("tokens"))
+        return F.when(enough, F.xxhash64("leaf", kept))
 
-    templates = F.array_distinct(F.array_compact(F.array(*[template(F.col("tokens"), F.col(name)) for name in ("known", "usual")])))
     # The fixed tokens of a leaf may be many, so Spark decides by their size whether to broadcast them.
-    return lines.join(fixed, "leaf").select("doc_id", "key", F.explode(templates).alias("template"))
+    kept = lines.join(fixed, "leaf").withColumns({name: F.array_intersect("tokens", name) for name in ("known", "usual")})
+    templates = F.array_distinct(F.array_compact(F.array(template(F.col("known")), template(F.col("usual")))))
+    return kept.select("doc_id", "key", F.explode(templates).alias("template"))
 
 
 def drop_recurring_lines(documents: DataFrame, least_documents: int = 2, least_documents_of_template: int = 6, least_share_of_template: float = 0.0) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pulsewatch.llm.line_templates import drop_recurring_lines
+from pulsewatch.llm.line_templates import _spaced_lines, drop_recurring_lines
 from pulsewatch.llm.mixing import mixed_documents, words_taken
 from pulsewatch.llm.personal_data import personal_data
 from tests.llm.helpers import by_id, documents
@@ -153,6 +153,14 @@ def test_recurring_lines_match_plain_counts(spark):
     assert {k: r["text"] for k, r in by_id(found).items()} == kept_by_hand(rows, 12)
 
 
+def test_white_space_of_any_kind_becomes_single_blanks(spark):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices(" \t\r\v\f\na\u00a0", [6, 1, 1, 1, 1, 1, 4, 1], k=draw.randint(0, 30))) for _ in range(2000)]
+    found = documents(spark, list(enumerate(texts))).select("doc_id", _spaced_lines(F.col("text")).alias("lines"))
+    wanted = {k: [re.sub("[ \t\r\v\f]+", " ", line).strip(" ") for line in text.split("\n")] for k, text in enumerate(texts)}
+    assert {r["doc_id"]: r["lines"] for r in found.collect()} == wanted
+
+
 def test_lines_that_share_little_keep_their_text(spark):
     tables = [(1, "12 14 19 22\n7 8 9 10"), (2, "3 5 8 9\n7 8 9 10"), (3, "Total 4 5 6 7"), (4, "Total 1 2 3 9")]
     found = {k: r["text"] for k, r in by_id(drop_recurring_lines(documents(spark, tables))).items()}
